@@ -14,6 +14,8 @@ second exchange carries one row per group and map task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,14 +116,16 @@ def dm_customer_rollup(customer: DataFrame) -> DataFrame:
     """
     dev = device_level(with_age_range(customer), CUBE_DIMS)
     dims = ", ".join(CUBE_DIMS)
-    dev.createOrReplaceTempView("_adw_rollup_input")
+    view = f"_adw_rollup_{uuid.uuid4().hex[:12]}"
+    dev.createOrReplaceTempView(view)
+    # bdp_day is never rolled up, so its bit (2^6) is always 0.
     out = dev.sparkSession.sql(f"""
         SELECT {dims},
-               CAST(grouping_id({dims}) AS BIGINT) AS grouping_id,
+               CAST(grouping_id({DAY}, {dims}) AS BIGINT) AS grouping_id,
                CAST(count(DISTINCT {DEVICE}) AS BIGINT) AS user_count,
                CAST(sum(events) AS BIGINT) AS total_count,
                {DAY}
-        FROM _adw_rollup_input
+        FROM {view}
         GROUP BY {DAY}, CUBE({dims})
     """)
     return out

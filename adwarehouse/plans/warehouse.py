@@ -55,13 +55,14 @@ class Warehouse:
     def name(self, key: str) -> str:
         return f"{self.database}.{key}"
 
-    def table(self, key: str, schema: T.StructType | None = None) -> str:
+    def table(self, key: str, schema: T.StructType | None = None,
+              partition_by: str | None = S.DAY) -> str:
         """Qualified name of table ``key``, created on first use."""
         name = self.name(key)
         if key not in self._ready:
             tables.ensure_table(
                 self.spark, name, schema or TABLE_SCHEMAS[key],
-                f"{self.root}/{key}" if self.root else None,
+                f"{self.root}/{key}" if self.root else None, partition_by,
             )
             self._ready.add(key)
         return name

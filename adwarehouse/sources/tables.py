@@ -33,7 +33,7 @@ def ensure_table(
     name: str,
     schema: T.StructType,
     location: str | None = None,
-    partition_by: str = DAY,
+    partition_by: str | None = DAY,
 ) -> None:
     """Create a day-partitioned Parquet table unless it exists.
 
@@ -43,12 +43,12 @@ def ensure_table(
     if spark.catalog.tableExists(name):
         return
     loc = f" LOCATION '{location}'" if location else ""
+    parts = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
-        f"PARTITIONED BY ({partition_by}){loc} "
-        "OPTIONS ('partitionOverwriteMode'='dynamic')"
+        f"{parts}{loc} OPTIONS ('partitionOverwriteMode'='dynamic')"
     )
-    if location and path_exists(spark, location):
+    if location and partition_by and path_exists(spark, location):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
