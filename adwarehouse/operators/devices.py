@@ -8,11 +8,14 @@ function says otherwise. Most operators first reduce rows to distinct
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwarehouse.functions.clock import day_date
 from adwarehouse.functions.payload import payload_field
+from adwarehouse.operators.subjects import (
+    CUSTOMER_ROWS_SQL, CUSTOMER_WITH_BAND_SQL, PAYLOAD_TEXT_SQL, payload_key_sql,
+)
 from adwarehouse.schema import CLICK, CUSTOMER, CUBE_DIMS, DAY, DEVICE, EXPOSURE, SESSION, STATUS
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,14 +31,20 @@ def daily_active_devices(log: DataFrame) -> DataFrame:
     Reduced to one row per (day, device) with stage flags, so the four
     distinct counts need one shuffle instead of a 4-way expansion.
     """
-    per_device = _with_device(log).groupBy(DAY, DEVICE).agg(
+    # NULL devices keep a group of their own so that a day without any device still shows.
+    per_device = log.groupBy(DAY, DEVICE).agg(
         *[F.max((F.col(STATUS) == code).cast("int")).alias(f"s{code}")
           for code in (CUSTOMER, EXPOSURE, CLICK)])
+    known = F.col(DEVICE).isNotNull()
+
+    def devices_with(flag: str) -> Column:
+        return F.coalesce(F.sum(F.when(known, F.col(flag))), F.lit(0)).cast("bigint")
+
     return per_device.groupBy(DAY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("active_devices"),
-        F.coalesce(F.sum(f"s{CUSTOMER}"), F.lit(0)).cast("bigint").alias("customer_devices"),
-        F.coalesce(F.sum(f"s{EXPOSURE}"), F.lit(0)).cast("bigint").alias("exposed_devices"),
-        F.coalesce(F.sum(f"s{CLICK}"), F.lit(0)).cast("bigint").alias("clicking_devices"),
+        F.count(DEVICE).cast("bigint").alias("active_devices"),
+        devices_with(f"s{CUSTOMER}").alias("customer_devices"),
+        devices_with(f"s{EXPOSURE}").alias("exposed_devices"),
+        devices_with(f"s{CLICK}").alias("clicking_devices"),
     )
 
 
@@ -149,3 +158,89 @@ def device_sessions_histogram(log: DataFrame) -> DataFrame:
         "sessions", "devices",
         (F.sum("devices").over(w) / F.sum("devices").over(Window.partitionBy())).cast("double")
         .alias("cumulative_share"))
+
+
+# Reference SQL (DuckDB) over a view named delivery_log.
+DAILY_ACTIVE_DEVICES_SQL = """
+SELECT bdp_day, CAST(count(DISTINCT device_num) AS BIGINT) AS active_devices,
+       CAST(count(DISTINCT CASE WHEN delivery_status = '01' THEN device_num END) AS BIGINT) AS customer_devices,
+       CAST(count(DISTINCT CASE WHEN delivery_status = '03' THEN device_num END) AS BIGINT) AS exposed_devices,
+       CAST(count(DISTINCT CASE WHEN delivery_status = '04' THEN device_num END) AS BIGINT) AS clicking_devices
+FROM delivery_log GROUP BY bdp_day
+"""
+
+NEW_DEVICES_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT device_num, bdp_day, sources FROM delivery_log WHERE device_num IS NOT NULL),
+     f AS (SELECT device_num, min(bdp_day) AS first_day FROM d GROUP BY device_num)
+SELECT bdp_day, sources,
+       CAST(count(DISTINCT CASE WHEN bdp_day = first_day THEN device_num END) AS BIGINT) AS new_devices,
+       CAST(count(DISTINCT CASE WHEN bdp_day > first_day THEN device_num END) AS BIGINT) AS returning_devices
+FROM d JOIN f USING (device_num) GROUP BY bdp_day, sources
+"""
+
+DEVICE_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT device_num, try_strptime(bdp_day, '%Y%m%d') AS t, bdp_day
+           FROM delivery_log WHERE device_num IS NOT NULL),
+     f AS (SELECT device_num, min(bdp_day) AS cohort_day FROM d GROUP BY device_num),
+     x AS (SELECT f.device_num, f.cohort_day,
+                  max(CASE WHEN date_diff('day', try_strptime(f.cohort_day, '%Y%m%d'), d.t) = 1 THEN 1 ELSE 0 END) AS r1,
+                  max(CASE WHEN date_diff('day', try_strptime(f.cohort_day, '%Y%m%d'), d.t) = 7 THEN 1 ELSE 0 END) AS r7,
+                  max(CASE WHEN date_diff('day', try_strptime(f.cohort_day, '%Y%m%d'), d.t) = 14 THEN 1 ELSE 0 END) AS r14
+           FROM f JOIN d USING (device_num) GROUP BY f.device_num, f.cohort_day),
+     last AS (SELECT try_strptime(max(bdp_day), '%Y%m%d') AS last_t FROM delivery_log)
+SELECT cohort_day, CAST(count(*) AS BIGINT) AS cohort,
+       CAST(CASE WHEN try_strptime(cohort_day, '%Y%m%d') + INTERVAL 1 DAY <= any_value(last_t) THEN sum(r1) END AS BIGINT) AS d1,
+       CAST(CASE WHEN try_strptime(cohort_day, '%Y%m%d') + INTERVAL 7 DAY <= any_value(last_t) THEN sum(r7) END AS BIGINT) AS d7,
+       CAST(CASE WHEN try_strptime(cohort_day, '%Y%m%d') + INTERVAL 14 DAY <= any_value(last_t) THEN sum(r14) END AS BIGINT) AS d14
+FROM x, last GROUP BY cohort_day
+"""
+
+DEVICE_ID_VARIANTS_SQL = """
+WITH p AS (SELECT device_num, CAST(count(*) AS BIGINT) AS rows,
+                  translate(regexp_replace(device_num, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS canonical
+           FROM delivery_log WHERE device_num IS NOT NULL AND device_num <> '' GROUP BY device_num),
+     c AS (SELECT *, CAST(count(*) OVER (PARTITION BY canonical) AS BIGINT) AS spellings FROM p)
+SELECT canonical, device_num, rows, spellings FROM c WHERE spellings >= 2
+"""
+
+DEVICE_SESSIONS_HISTOGRAM_SQL = """
+WITH p AS (SELECT device_num, CAST(count(DISTINCT delivery_session) AS BIGINT) AS sessions
+           FROM delivery_log WHERE device_num IS NOT NULL GROUP BY device_num),
+     h AS (SELECT sessions, CAST(count(*) AS BIGINT) AS devices FROM p GROUP BY sessions)
+SELECT sessions, devices,
+       CAST(sum(devices) OVER (ORDER BY sessions ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / sum(devices) OVER () AS cumulative_share
+FROM h
+"""
+
+ROLLING_7DAY_REACH_SQL = f"""
+WITH c AS (SELECT DISTINCT device_num, sources, bdp_day FROM ({CUSTOMER_ROWS_SQL}) WHERE device_num IS NOT NULL),
+     days AS (SELECT DISTINCT bdp_day FROM delivery_log)
+SELECT days.bdp_day, c.sources,
+       CAST(count(DISTINCT CASE WHEN c.bdp_day = days.bdp_day THEN c.device_num END) AS BIGINT) AS devices_1d,
+       CAST(count(DISTINCT c.device_num) AS BIGINT) AS devices_7d
+FROM days JOIN c
+  ON date_diff('day', try_strptime(c.bdp_day, '%Y%m%d'), try_strptime(days.bdp_day, '%Y%m%d')) BETWEEN 0 AND 6
+GROUP BY days.bdp_day, c.sources
+"""
+
+TOP_DEVICES_BY_ROWS_SQL = f"""
+WITH j AS (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log),
+     p AS (SELECT device_num, CAST(count(*) AS BIGINT) AS rows,
+                  CAST(count(DISTINCT delivery_session) AS BIGINT) AS sessions,
+                  CAST(count(DISTINCT bdp_day) AS BIGINT) AS days,
+                  CAST(count(DISTINCT CASE WHEN delivery_status = '01' THEN {payload_key_sql('idcard')} END) AS BIGINT) AS idcards
+           FROM j WHERE device_num IS NOT NULL GROUP BY device_num)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, device_num) AS INTEGER) AS rank, device_num, rows, sessions,
+       days, idcards, rows / (SELECT count(*) FROM delivery_log)::DOUBLE AS share
+FROM p ORDER BY rows DESC, device_num LIMIT 20
+"""
+
+DEVICES_IN_MANY_GROUPS_SQL = f"""
+SELECT bdp_day, device_num,
+       CAST(count(DISTINCT (sources, channels, device_type, age_range, gender, area_code)) AS BIGINT) AS groups,
+       CAST(count(DISTINCT idcard) AS BIGINT) AS idcards, CAST(count(*) AS BIGINT) AS rows
+FROM ({CUSTOMER_WITH_BAND_SQL}) WHERE device_num IS NOT NULL
+GROUP BY bdp_day, device_num HAVING count(DISTINCT (sources, channels, device_type, age_range, gender, area_code)) > 1
+"""

@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwarehouse.functions.payload import payload_field
-from adwarehouse.operators.subjects import of_stage, with_age_range
+from adwarehouse.operators.subjects import (
+    CUSTOMER_ROWS_SQL, CUSTOMER_WITH_BAND_SQL, PAYLOAD_TEXT_SQL, of_stage, payload_key_sql,
+    with_age_range,
+)
 from adwarehouse.schema import (
     CLICK, CUBE_DIMS, CUBE_MART_COLUMNS, DAY, DEVICE, EXPOSURE, REGISTER,
     SOURCE_MART_COLUMNS, TRAFFIC_DIMS,
@@ -149,3 +152,35 @@ def dm_register_sources(log: DataFrame) -> DataFrame:
         count_distinct_devices(), count_device_events(),
         F.count_distinct(account).cast("bigint").alias("account_count"),
     ).select(*TRAFFIC_DIMS, "user_count", "total_count", "account_count", DAY)
+
+
+# Reference SQL (DuckDB) over a view named delivery_log.
+
+_MART_SQL = """
+SELECT {dims}, CAST(count(DISTINCT device_num) AS BIGINT) AS user_count,
+       CAST(count(device_num) AS BIGINT) AS total_count, bdp_day
+FROM ({rows}) GROUP BY bdp_day, {dims}
+"""
+CUSTOMER_SOURCES_SQL = _MART_SQL.format(dims="sources, channels, device_type", rows=CUSTOMER_ROWS_SQL)
+CUSTOMER_CUBE_SQL = _MART_SQL.format(
+    dims="sources, channels, device_type, age_range, gender, area_code", rows=CUSTOMER_WITH_BAND_SQL)
+EXPOSURE_SOURCES_SQL = _MART_SQL.format(
+    dims="sources, channels, device_type", rows="SELECT * FROM delivery_log WHERE delivery_status = '03'")
+CLICK_SOURCES_SQL = _MART_SQL.format(
+    dims="sources, channels, device_type", rows="SELECT * FROM delivery_log WHERE delivery_status = '04'")
+REGISTER_SOURCES_SQL = f"""
+SELECT sources, channels, device_type, CAST(count(DISTINCT device_num) AS BIGINT) AS user_count,
+       CAST(count(device_num) AS BIGINT) AS total_count,
+       CAST(count(DISTINCT NULLIF({payload_key_sql('user_register')}, '')) AS BIGINT) AS account_count,
+       bdp_day
+FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '06')
+GROUP BY bdp_day, sources, channels, device_type
+"""
+CUSTOMER_ROLLUP_SQL = f"""
+SELECT sources, channels, device_type, age_range, gender, area_code,
+       CAST(grouping(sources, channels, device_type, age_range, gender, area_code) AS BIGINT) AS grouping_id,
+       CAST(count(DISTINCT device_num) AS BIGINT) AS user_count,
+       CAST(count(device_num) AS BIGINT) AS total_count, bdp_day
+FROM ({CUSTOMER_WITH_BAND_SQL})
+GROUP BY bdp_day, CUBE(sources, channels, device_type, age_range, gender, area_code)
+"""

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from adwarehouse.functions.bands import band_label
 from adwarehouse.functions.clock import day_date, local_hour
 from adwarehouse.functions.payload import payload_field
+from adwarehouse.operators.subjects import (
+    AGE_BAND_CASE_SQL, CUSTOMER_ROWS_SQL, CUSTOMER_WITH_BAND_SQL, PAYLOAD_TEXT_SQL, payload_key_sql,
+)
 from adwarehouse.schema import (
     BID, CLICK, CUSTOMER, DAY, DEVICE, EXPOSURE, KNOWN_STAGES, REGISTER, STATUS,
 )
@@ -223,3 +226,139 @@ def stage_code_report(log: DataFrame, codes: DataFrame) -> DataFrame:
                           F.lit(True).alias("_known"))
     return per.join(listed, STATUS, "left").select(
         STATUS, "label", "subject", F.coalesce("_known", F.lit(False)).alias("known"), "rows", "days")
+
+
+# Reference SQL (DuckDB) over views named delivery_log, stage_codes and age_bands.
+_DEC = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+
+def _decimal_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_DEC}) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+BID_PRICE_DAILY_SQL = f"""
+WITH b AS (SELECT bdp_day, sources, {_decimal_sql(payload_key_sql('bid_price'))} AS price
+           FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '02'))
+SELECT bdp_day, sources, CAST(count(*) AS BIGINT) AS bids, CAST(count(price) AS BIGINT) AS priced,
+       sum(price)::DOUBLE AS price_sum, avg(price)::DOUBLE AS price_mean, max(price)::DOUBLE AS price_max
+FROM b GROUP BY bdp_day, sources
+"""
+
+CREATIVE_DAILY_PERFORMANCE_SQL = f"""
+WITH r AS (SELECT bdp_day, delivery_status, {payload_key_sql('matter_id')} AS matter_id
+           FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log
+                 WHERE delivery_status IN ('01', '03', '04', '06')))
+SELECT bdp_day, matter_id,
+       CAST(count(*) FILTER (WHERE delivery_status = '01') AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE delivery_status = '03') AS BIGINT) AS exposures,
+       CAST(count(*) FILTER (WHERE delivery_status = '04') AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE delivery_status = '06') AS BIGINT) AS registrations,
+       CASE WHEN count(*) FILTER (WHERE delivery_status = '03') > 0 THEN
+         count(*) FILTER (WHERE delivery_status = '04') / (count(*) FILTER (WHERE delivery_status = '03'))::DOUBLE END
+         AS click_rate
+FROM r WHERE matter_id IS NOT NULL AND matter_id <> '' GROUP BY bdp_day, matter_id
+"""
+
+ADVERTISER_DAILY_REACH_SQL = f"""
+WITH r AS (SELECT bdp_day, delivery_status, device_num, {payload_key_sql('aid')} AS aid
+           FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status IN ('03', '04')))
+SELECT bdp_day, aid,
+       CAST(count(DISTINCT CASE WHEN delivery_status = '03' THEN device_num END) AS BIGINT) AS exposed_devices,
+       CAST(count(DISTINCT CASE WHEN delivery_status = '04' THEN device_num END) AS BIGINT) AS clicking_devices,
+       CAST(count(*) FILTER (WHERE delivery_status = '03') AS BIGINT) AS exposures,
+       CAST(count(*) FILTER (WHERE delivery_status = '04') AS BIGINT) AS clicks
+FROM r WHERE aid IS NOT NULL AND aid <> '' GROUP BY bdp_day, aid
+"""
+
+AREA_DAILY_REACH_SQL = f"""
+SELECT bdp_day, area_code, CAST(count(DISTINCT device_num) AS BIGINT) AS devices, CAST(count(*) AS BIGINT) AS rows
+FROM ({CUSTOMER_ROWS_SQL}) GROUP BY bdp_day, area_code
+"""
+
+GEO_GRID_REACH_SQL = f"""
+WITH c AS (SELECT device_num, bdp_day, {_decimal_sql('longitude')} AS lon, {_decimal_sql('latitude')} AS lat
+           FROM ({CUSTOMER_ROWS_SQL}))
+SELECT floor(lon * 10) / 10 AS lon_cell, floor(lat * 10) / 10 AS lat_cell,
+       CAST(count(DISTINCT device_num) AS BIGINT) AS devices, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT bdp_day) AS BIGINT) AS days
+FROM c WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 GROUP BY 1, 2
+"""
+
+CUSTOMER_GEO_OUTLIERS_SQL = f"""
+WITH c AS (SELECT delivery_session, device_num, area_code, {_decimal_sql('longitude')} AS lon,
+                  {_decimal_sql('latitude')} AS lat FROM ({CUSTOMER_ROWS_SQL})),
+     v AS (SELECT * FROM c WHERE area_code IS NOT NULL AND area_code <> '' AND lon IS NOT NULL AND lat IS NOT NULL),
+     m AS (SELECT area_code, median(lon) AS median_longitude, median(lat) AS median_latitude FROM v GROUP BY area_code)
+SELECT delivery_session, device_num, area_code, lon AS longitude, lat AS latitude,
+       median_longitude::DOUBLE AS median_longitude, median_latitude::DOUBLE AS median_latitude
+FROM v JOIN m USING (area_code)
+WHERE abs(lon - median_longitude) > 1.0 OR abs(lat - median_latitude) > 1.0
+"""
+
+TOP_CHANNELS_DAILY_SQL = f"""
+WITH p AS (SELECT bdp_day, channels, CAST(count(DISTINCT device_num) AS BIGINT) AS devices
+           FROM ({CUSTOMER_ROWS_SQL}) WHERE channels IS NOT NULL GROUP BY bdp_day, channels),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY bdp_day ORDER BY devices DESC, channels) AS INTEGER) AS rank
+           FROM p)
+SELECT bdp_day, rank, channels, devices FROM r WHERE rank <= 10
+"""
+
+SOURCE_CHANNEL_MATRIX_SQL = f"""
+WITH p AS (SELECT sources, channels, CAST(count(*) AS BIGINT) AS rows,
+                  CAST(count(DISTINCT device_num) AS BIGINT) AS devices
+           FROM ({CUSTOMER_ROWS_SQL}) GROUP BY sources, channels)
+SELECT sources, channels, rows, devices, rows / sum(rows) OVER (PARTITION BY sources)::DOUBLE AS share_of_source
+FROM p
+"""
+
+SOURCE_DAY_OVER_DAY_SQL = f"""
+WITH cur AS (SELECT bdp_day, sources, CAST(count(DISTINCT device_num) AS BIGINT) AS devices
+             FROM ({CUSTOMER_ROWS_SQL}) WHERE sources IS NOT NULL GROUP BY bdp_day, sources),
+     f AS (SELECT min(bdp_day) AS first_day FROM delivery_log),
+     j AS (SELECT cur.bdp_day, cur.sources, cur.devices,
+                  CASE WHEN cur.bdp_day = f.first_day THEN NULL ELSE coalesce(p.devices, 0) END AS prev_devices
+           FROM cur CROSS JOIN f LEFT JOIN cur p
+             ON p.sources = cur.sources
+            AND strftime(try_strptime(p.bdp_day, '%Y%m%d') + INTERVAL 1 DAY, '%Y%m%d') = cur.bdp_day)
+SELECT bdp_day, sources, devices, CAST(prev_devices AS BIGINT) AS prev_devices,
+       CAST(devices - prev_devices AS BIGINT) AS change,
+       CASE WHEN prev_devices > 0 THEN devices / prev_devices::DOUBLE END AS ratio
+FROM j
+"""
+
+CUSTOMER_DEMOGRAPHICS_DAILY_SQL = f"""
+WITH c AS ({CUSTOMER_WITH_BAND_SQL}),
+     d AS (SELECT bdp_day, count(DISTINCT device_num) AS n FROM c GROUP BY bdp_day)
+SELECT c.bdp_day, age_range, gender, CAST(count(DISTINCT device_num) AS BIGINT) AS devices,
+       CAST(count(*) AS BIGINT) AS rows, count(DISTINCT device_num) / any_value(d.n)::DOUBLE AS share
+FROM c JOIN d USING (bdp_day) GROUP BY c.bdp_day, age_range, gender
+"""
+
+AGE_BAND_REPORT_SQL = f"""
+SELECT age_range, any_value(b.label) AS label, CAST(count(DISTINCT device_num) AS BIGINT) AS devices,
+       CAST(count(*) AS BIGINT) AS rows
+FROM ({CUSTOMER_WITH_BAND_SQL}) c LEFT JOIN age_bands b ON b.band_code = c.age_range
+GROUP BY age_range
+"""
+
+SQL_AGE_BAND_SQL = f"""
+SELECT age, {AGE_BAND_CASE_SQL} AS age_range, rows
+FROM (SELECT age, CAST(count(*) AS BIGINT) AS rows FROM ({CUSTOMER_ROWS_SQL}) GROUP BY age)
+"""
+
+HOURLY_STAGE_PROFILE_SQL = """
+SELECT delivery_status, CAST(((ct + 28800000) // 3600000) % 24 AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT device_num) AS BIGINT) AS devices,
+       CAST(count(DISTINCT bdp_day) AS BIGINT) AS days
+FROM delivery_log
+WHERE ct IS NOT NULL AND delivery_status IN ('00', '01', '02', '03', '04', '05', '06')
+GROUP BY 1, 2
+"""
+
+STAGE_CODE_REPORT_SQL = """
+SELECT l.delivery_status, any_value(c.label) AS label, any_value(c.subject) AS subject,
+       any_value(c.status_code) IS NOT NULL AS known,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT l.bdp_day) AS BIGINT) AS days
+FROM delivery_log l LEFT JOIN stage_codes c ON c.status_code = l.delivery_status
+GROUP BY l.delivery_status
+"""

@@ -117,3 +117,61 @@ def dm_customer_input(customer: DataFrame) -> DataFrame:
 
 def with_age_range(customer: DataFrame) -> DataFrame:
     return customer.withColumn("age_range", age_band("age"))
+
+
+# Reference SQL (DuckDB) over a view named delivery_log. Payloads that are
+# not strict JSON but become strict JSON with single quotes read as double
+# quotes are read that way, as get_json_object does.
+PAYLOAD_TEXT_SQL = (
+    "CASE WHEN json_valid(exts) THEN exts "
+    "WHEN json_valid(replace(exts, '''', '\"')) THEN replace(exts, '''', '\"') END"
+)
+
+
+def payload_key_sql(key: str, text: str = "_j") -> str:
+    return f"json_extract_string({text}, '$.{key}')"
+
+
+def customer_rows_sql(as_of_year: int) -> str:
+    """DuckDB CTE body computing the customer subject of every day."""
+    idc = payload_key_sql("idcard")
+    keys = ", ".join(f"{payload_key_sql(k)} AS {k}" for k in
+                     ["area_code", "longitude", "latitude", "matter_id", "model_code", "model_version", "aid"])
+    return f"""
+    SELECT delivery_session, delivery_status, device_num, device_type, sources, channels,
+           {idc} AS idcard,
+           CAST({as_of_year} - TRY_CAST(NULLIF(regexp_extract({idc}, '[0-9]{{6}}([0-9]{{4}})', 1), '') AS INTEGER) AS INTEGER) AS age,
+           CAST(TRY_CAST(NULLIF(regexp_extract({idc}, '[0-9]{{16}}([0-9])', 1), '') AS INTEGER) % 2 AS INTEGER) AS gender,
+           {keys}, ct, bdp_day
+    FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '01')
+    """
+
+
+AGE_BAND_CASE_SQL = ("CASE WHEN age BETWEEN 1 AND 17 THEN '1' WHEN age BETWEEN 18 AND 25 THEN '2' "
+                     "WHEN age BETWEEN 26 AND 35 THEN '3' WHEN age BETWEEN 36 AND 45 THEN '4' "
+                     "WHEN age BETWEEN 46 AND 100 THEN '5' ELSE '' END")
+
+CUSTOMER_ROWS_SQL = customer_rows_sql(2026)
+CUSTOMER_WITH_BAND_SQL = f"SELECT *, {AGE_BAND_CASE_SQL} AS age_range FROM ({CUSTOMER_ROWS_SQL})"
+
+DW_CUSTOMER_SQL = CUSTOMER_ROWS_SQL
+DW_EXPOSURE_SQL = ("SELECT delivery_session, delivery_status, device_num, device_type, sources, channels, "
+                   "ct, bdp_day FROM delivery_log WHERE delivery_status = '03'")
+DW_CLICK_SQL = ("SELECT delivery_session, delivery_status, device_num, device_type, sources, channels, "
+                "ct, bdp_day FROM delivery_log WHERE delivery_status = '04'")
+DW_REGISTER_SQL = f"""
+SELECT {payload_key_sql('user_register')} AS user_id, delivery_session, delivery_status, device_num,
+       device_type, sources, channels, ct, bdp_day
+FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '06')
+"""
+DW_BID_SUBJECT_SQL = f"""
+SELECT delivery_session, delivery_status, device_num, device_type, sources, channels,
+       {payload_key_sql('matter_id')} AS matter_id, {payload_key_sql('aid')} AS aid,
+       {payload_key_sql('bid_price')} AS bid_price, ct, bdp_day
+FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '02')
+"""
+EXTRACT_PAYLOAD_FIELDS_SQL = f"""
+SELECT delivery_session, delivery_status, bdp_day, ct,
+       {', '.join(f"{payload_key_sql(k)} AS {k}" for k in KNOWN_PAYLOAD_KEYS)}
+FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log)
+"""
