@@ -64,33 +64,36 @@ def approx_rows_per_device_quantiles(log: DataFrame, accuracy: int = 10_000) ->
                                         for i, n in enumerate(["q50", "q90", "q99"])], "max_rows")
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary per day, keeping at most ``k`` counters a day."""
+def _misra_gries(k: int, day_col: str = DAY, device_col: str = DEVICE):
+    """Per-partition Misra-Gries summary per day, keeping at most ``k`` counters a day.
+
+    Everything the summary needs is defined inside this closure, so Python
+    workers receive it by value and need only pandas.
+    """
+
+    def reduce_counters(summary: pd.Series) -> pd.Series:
+        # Subtract each day's (k+1)-th largest counter and drop what falls to zero.
+        parts = []
+        for _, s in summary.groupby(level=0, sort=False):
+            if len(s) > k:
+                cut = s.nlargest(k + 1).iloc[-1]
+                s = s[s > cut] - cut
+            parts.append(s)
+        return pd.concat(parts) if parts else summary
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for pdf in batches:
-            counts = pdf.groupby([DAY, DEVICE], sort=False).size()
+            counts = pdf.groupby([day_col, device_col], sort=False).size()
             summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            summary = _reduce(summary.astype("int64"), k)
+            summary = reduce_counters(summary.astype("int64"))
         if not summary.empty:
             out = summary.rename("n").reset_index()
-            yield out[[DAY, DEVICE, "n"]]
+            yield out[[day_col, device_col, "n"]]
 
     return summarize
 
 
-def _reduce(summary: pd.Series, k: int) -> pd.Series:
-    """Subtract each day's (k+1)-th largest counter and drop what falls to zero."""
-    parts = []
-    for _, s in summary.groupby(level=0, sort=False):
-        if len(s) > k:
-            cut = s.nlargest(k + 1).iloc[-1]
-            s = s[s > cut] - cut
-        parts.append(s)
-    return pd.concat(parts) if parts else summary
-
-
 def approx_heavy_devices(log: DataFrame, share: float = 0.01, k: int = 200) -> DataFrame:
     """Devices carrying at least ``share`` of a day's rows (with a non-NULL device).
 
