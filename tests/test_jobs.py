@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _wh(spark, scratch_dir, name):
 
 
 def _customer(wh):
-    return sorted(tuple(r) for r in wh.read("customer").collect())
+    return Counter(tuple(r) for r in wh.read("customer").collect())
 
 
 def test_rerun_changes_nothing(spark, scratch_dir):
@@ -117,7 +119,7 @@ def test_restart_after_half_written_day(spark, scratch_dir):
     half = subjects.dw_customer(log.where(F.col("bdp_day") == days[10]), 2026).limit(3)
     tables.append_rows(half, wh.table("customer"))
     jobs.daily_warehouse_run(wh, log, days=days, as_of_year=2026, resume=True)
-    expected = sorted(tuple(r) for r in subjects.dw_customer(log, 2026).collect())
+    expected = Counter(tuple(r) for r in subjects.dw_customer(log, 2026).collect())
     assert _customer(wh) == expected
 
 
@@ -162,8 +164,8 @@ def test_device_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     for d in reversed(days):
         maintenance.merge_device_profiles(b, rows.where(F.col("bdp_day") == d))
     maintenance.merge_device_profiles(b, rows.where(F.col("bdp_day") == days[3]))
-    pa = sorted(tuple(r) for r in maintenance.device_profiles(a).collect())
-    pb = sorted(tuple(r) for r in maintenance.device_profiles(b).collect())
+    pa = sorted((tuple(r) for r in maintenance.device_profiles(a).collect()), key=lambda r: r[0])
+    pb = sorted((tuple(r) for r in maintenance.device_profiles(b).collect()), key=lambda r: r[0])
     assert pa == pb
     one = sorted(r.device_num for r in rows.where("device_num IS NOT NULL AND device_num <> ''")
                  .select("device_num").distinct().collect())
