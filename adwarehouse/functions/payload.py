@@ -9,7 +9,7 @@ key case matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD = "exts"
@@ -34,10 +34,30 @@ def payload_field(key: str, payload: str | Column = PAYLOAD) -> Column:
 
 
 def payload_fields(keys: list[str], payload: str | Column = PAYLOAD) -> list[Column]:
-    """One aliased column per key, in the given order."""
+    """One aliased column per key, in the given order (one parse per key)."""
     return [payload_field(k, payload).alias(k) for k in keys]
 
 
+def with_payload_fields(df: DataFrame, keys: list[str], payload: str = PAYLOAD) -> DataFrame:
+    """Add one text column per payload key, parsing each payload once.
+
+    ``json_tuple`` reads all keys in one pass but keeps the last value of a
+    repeated key; rows whose payload repeats a key (found from its key list)
+    are read with ``get_json_object`` instead, so every row gets the first
+    value. Other results are the same as :func:`payload_field`.
+    """
+    if len(keys) == 1:
+        return df.withColumn(keys[0], payload_field(keys[0], payload))
+    tmp = [f"_payload_{i}" for i in range(len(keys))]
+    names = F.json_object_keys(F.col(payload))
+    repeated = F.size(names) != F.size(F.array_distinct(names))
+    parsed = df.select("*", repeated.alias("_payload_repeats"),
+                       F.json_tuple(F.col(payload), *keys).alias(*tmp))
+    fixed = [F.when(F.col("_payload_repeats"), payload_field(k, payload)).otherwise(F.col(c)).alias(k)
+             for k, c in zip(keys, tmp)]
+    return parsed.select(*[F.col(c) for c in df.columns], *fixed)
+
+
 def strict_payload_map(payload: str | Column = PAYLOAD) -> Column:
     """The payload parsed under strict JSON as ``map<string,string>``.
 

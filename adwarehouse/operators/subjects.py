@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from adwarehouse.functions import ids
 from adwarehouse.functions.bands import age_band
 from adwarehouse.functions.days import in_range
-from adwarehouse.functions.payload import payload_field, payload_fields
+from adwarehouse.functions.payload import payload_field, with_payload_fields
 from adwarehouse.schema import (
-    BASE_COLUMNS, CLICK, CUSTOMER, CUSTOMER_COLUMNS, DAY, EXPOSURE,
+    BASE_COLUMNS, CLICK, CUSTOMER, CUSTOMER_PAYLOAD_KEYS, DAY, EXPOSURE,
     KNOWN_PAYLOAD_KEYS, REGISTER, SESSION, STATUS,
 )
 
@@ -51,25 +51,26 @@ def dw_subject(
     return out
 
 
-def customer_columns(as_of_year: int | None = None) -> list[Column]:
-    """The 18 customer columns: base columns, payload fields, age and gender."""
-    idcard = payload_field("idcard")
-    return (
-        [F.col(c) for c in BASE_COLUMNS]
-        + [idcard.alias("idcard"),
-           ids.age(idcard, as_of_year).alias("age"),
-           ids.gender(idcard).alias("gender")]
-        + payload_fields(["area_code", "longitude", "latitude", "matter_id",
-                          "model_code", "model_version", "aid"])
-        + [F.col("ct"), F.col(DAY)]
-    )
+def customer_projection(rows: DataFrame, as_of_year: int | None = None,
+                        keep: list[str] | None = None) -> DataFrame:
+    """The 18 customer columns from stage 01 rows (plus ``keep`` raw columns).
+
+    The payload is parsed once per row for all eight keys; age and gender
+    come from the ID text.
+    """
+    fields = with_payload_fields(rows, CUSTOMER_PAYLOAD_KEYS)
+    return fields.select(
+        *BASE_COLUMNS, "idcard",
+        ids.age("idcard", as_of_year).alias("age"), ids.gender("idcard").alias("gender"),
+        "area_code", "longitude", "latitude", "matter_id", "model_code", "model_version", "aid",
+        "ct", DAY, *(keep or []))
 
 
 def dw_customer(log: DataFrame, as_of_year: int | None = None,
                 begin: str | None = None, end: str | None = None) -> DataFrame:
     """Target-customer subject (stage ``01``) with payload fields, age and gender."""
     rows = of_stage(select_days(log, begin, end), CUSTOMER)
-    return rows.select(*customer_columns(as_of_year)).select(*CUSTOMER_COLUMNS)
+    return customer_projection(rows, as_of_year)
 
 
 def _event_subject(log: DataFrame, stage: str, begin, end) -> DataFrame:
@@ -98,13 +99,13 @@ def dw_subject_for_stage(
 ) -> DataFrame:
     """Subject of any stage code with a caller's payload keys as extra text columns."""
     rows = of_stage(select_days(log, begin, end), stage)
-    return rows.select(*BASE_COLUMNS, *payload_fields(keys), "ct", DAY)
+    return with_payload_fields(rows, keys).select(*BASE_COLUMNS, *keys, "ct", DAY)
 
 
 def extract_payload_fields(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every log row with one text column per known payload key."""
     keys = keys or KNOWN_PAYLOAD_KEYS
-    return log.select(SESSION, STATUS, DAY, "ct", *payload_fields(keys))
+    return with_payload_fields(log, keys).select(SESSION, STATUS, DAY, "ct", *keys)
 
 
 def dm_customer_input(customer: DataFrame) -> DataFrame:

@@ -131,8 +131,7 @@ def merge_device_profiles(wh: Warehouse, customer_rows: DataFrame,
 
 def customer_rows_with_payload(log: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Customer subject rows that keep the payload text (it breaks ordering ties)."""
-    return subjects.of_stage(log, S.CUSTOMER).select(
-        *subjects.customer_columns(as_of_year), F.col("exts"))
+    return subjects.customer_projection(subjects.of_stage(log, S.CUSTOMER), as_of_year, keep=["exts"])
 
 
 def build_device_profiles(wh: Warehouse, log: DataFrame, as_of_year: int | None = None,
