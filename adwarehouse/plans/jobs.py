@@ -62,17 +62,18 @@ def _written_days(counts: list, subject: str) -> list[str]:
 
 
 def _record(wh: Warehouse, job: str, table_key: str, days: list[str]) -> None:
-    """Note in the run ledger that ``table_key`` finished for ``days``."""
+    """Note in the run ledger that ``table_key`` finished for ``days`` (one small file)."""
     spark = wh.spark
+    name = wh.table("run_ledger", partition_by=None)
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     rows = [(job, table_key, now, d) for d in days]
-    df = spark.createDataFrame(rows, wh.read("run_ledger").schema)
-    tables.append_rows(df, wh.table("run_ledger"))
+    df = spark.createDataFrame(rows, spark.table(name).schema).coalesce(1)
+    tables.append_rows(df, name)
 
 
 def finished(wh: Warehouse, job: str, table_key: str, days: list[str]) -> bool:
     """Whether the ledger shows ``table_key`` finished for all ``days`` under ``job``."""
-    done = (wh.read("run_ledger")
+    done = (wh.spark.table(wh.table("run_ledger", partition_by=None))
             .where((F.col("job") == job) & (F.col("table_name") == table_key)
                    & F.col(S.DAY).isin(days))
             .select(S.DAY).distinct().count())
@@ -154,8 +155,9 @@ def generic_subject_job(wh: Warehouse, log: DataFrame, table_key: str, stage: st
 def refresh_marts(wh: Warehouse, days: DaySet, job: str | None = None) -> None:
     """Rebuild both customer marts for ``days`` from one read of the stored customer table."""
     customer = days.apply(wh.read("customer"))
-    written = [r[0] for r in customer.select(S.DAY).distinct().collect()]
     with CustomerMarts(customer) as marts:
+        # Days with customer rows, read from the persisted device-level rows.
+        written = [r[0] for r in marts.device_level.select(S.DAY).distinct().collect()]
         tables.overwrite_days(marts.sources, wh.table("customer_sources"), days.days, written)
         tables.overwrite_days(marts.cube, wh.table("customer_cube"), days.days, written)
     if job:
