@@ -8,6 +8,7 @@ logistic regression on one-hot features; later sessions are scored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -48,16 +49,20 @@ def _pipeline() -> Pipeline:
                         outputCols=[f"{f}_v" for f in FEATURES], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{f}_v" for f in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.01,
-                            elasticNetParam=0.0, maxIter=50)
+                            elasticNetParam=0.0, maxIter=30)
     return Pipeline(stages=idx + [ohe, vec, lr])
 
 
 def train_and_score(examples: DataFrame, train_until: str) -> DataFrame:
     """Fit on sessions first seen up to ``train_until``; score the others in [0, 1]."""
     ex = examples.withColumn("_y", F.col("label").cast("double"))
-    train = ex.where(F.col("first_day") <= train_until)
+    # Every pipeline stage passes over the training rows; keep them for the fit only.
+    train = ex.where(F.col("first_day") <= train_until).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _pipeline().fit(train)
+    finally:
+        train.unpersist()
     test = ex.where(F.col("first_day") > train_until)
-    model = _pipeline().fit(train)
     scored = model.transform(test)
     return scored.select(SESSION, vector_to_array("probability")[1].cast("double").alias("score"),
                          "label")
