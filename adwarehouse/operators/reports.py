@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adwarehouse.functions.bands import band_label
 from adwarehouse.functions.clock import day_date, local_hour
 from adwarehouse.functions.payload import payload_field
+from adwarehouse.operators import quantiles
 from adwarehouse.operators.subjects import (
     AGE_BAND_CASE_SQL, CUSTOMER_ROWS_SQL, CUSTOMER_WITH_BAND_SQL, PAYLOAD_TEXT_SQL, payload_key_sql,
 )
@@ -95,8 +96,8 @@ def customer_geo_outliers(customer: DataFrame, limit_degrees: float = 1.0) -> Da
     c = _coordinates(customer).where(
         F.col("area_code").isNotNull() & (F.col("area_code") != "")
         & F.col("_lon").isNotNull() & F.col("_lat").isNotNull())
-    medians = c.groupBy("area_code").agg(
-        F.median("_lon").alias("median_longitude"), F.median("_lat").alias("median_latitude"))
+    medians = (quantiles.median(c, ["area_code"], "_lon", "median_longitude")
+               .join(quantiles.median(c, ["area_code"], "_lat", "median_latitude"), "area_code"))
     j = c.join(medians, "area_code")
     far = ((F.abs(F.col("_lon") - F.col("median_longitude")) > limit_degrees)
            | (F.abs(F.col("_lat") - F.col("median_latitude")) > limit_degrees))

@@ -103,3 +103,45 @@ def test_device_profiles_match_direct_computation(spark, scratch_dir):
         return tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in t)
 
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in expected.items()}
+
+
+def test_exact_quantiles_on_skewed_groups(spark):
+    from adwarehouse.operators import quantiles
+    import random
+    rnd = random.Random(5)
+    # Made-up values: one group with most rows and many ties, small groups, one single row.
+    rows = [("big", float(rnd.randint(0, 500))) for _ in range(20000)]
+    rows += [("small", float(v)) for v in (5, 1, 3, 3)] + [("one", 7.0)] + [("even", 1.0), ("even", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got_med = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
+    got_p90 = {r.g: r.q for r in quantiles.discrete_percentile(df, ["g"], "v", 0.9, "q").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    for g, s in pdf.groupby("g").v:
+        vals = sorted(s)
+        n = len(vals)
+        assert got_med[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
+        assert got_p90[g] == vals[math.ceil(0.9 * n) - 1]
+
+
+def test_exact_quantiles_keep_null_group(spark):
+    from adwarehouse.operators import quantiles
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
+    got = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
+    assert got == {None: 2.0, "a": 2.0}
+
+
+def test_geo_outliers_found(spark):
+    from adwarehouse.operators import reports, subjects
+    from tests.logdata import small_log
+
+    def row(i, area, lon, lat):
+        # Made-up customer payloads with coordinates.
+        exts = f'{{"area_code":"{area}","longitude":"{lon}","latitude":{lat}}}'
+        return (f"s{i}", "01", f"d{i}", "1", "a", "c", exts, i, "20240101")
+
+    rows = [row(1, "A", 100.0, 20.0), row(2, "A", 100.2, 20.1), row(3, "A", 103.0, 20.0),
+            row(4, "A", 100.1, 20.0), row(5, "B", 50.0, 10.0), row(6, "B", 50.0, 12.5),
+            row(7, "", 0.0, 0.0), row(8, "B", "x", 10.0)]
+    out = reports.customer_geo_outliers(subjects.dw_customer(small_log(spark, rows), 2024))
+    got = sorted((r.delivery_session, r.median_longitude, r.median_latitude) for r in out.collect())
+    assert got == [("s3", 100.15, 20.0), ("s5", 50.0, 11.25), ("s6", 50.0, 11.25)]
