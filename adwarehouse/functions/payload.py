@@ -51,8 +51,10 @@ def with_payload_fields(df: DataFrame, keys: list[str], payload: str = PAYLOAD)
     tmp = [f"_payload_{i}" for i in range(len(keys))]
     names = F.json_object_keys(F.col(payload))
     repeated = F.size(names) != F.size(F.array_distinct(names))
-    parsed = df.select("*", repeated.alias("_payload_repeats"),
-                       F.json_tuple(F.col(payload), *keys).alias(*tmp))
+    # The flag is computed below the generator, so a later filter refers to it
+    # as a column instead of inlining the key-list parse once per use.
+    flagged = df.withColumn("_payload_repeats", repeated)
+    parsed = flagged.select("*", F.json_tuple(F.col(payload), *keys).alias(*tmp))
     fixed = [F.when(F.col("_payload_repeats"), payload_field(k, payload)).otherwise(F.col(c)).alias(k)
              for k, c in zip(keys, tmp)]
     return parsed.select(*[F.col(c) for c in df.columns], *fixed)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adwarehouse.functions.payload import payload_field
 from adwarehouse.schema import DEVICE, REGISTER, STATUS
+from adwarehouse.sources.checkpoints import materialize
 
 
 def registration_links(log: DataFrame) -> DataFrame:
@@ -18,16 +19,6 @@ def registration_links(log: DataFrame) -> DataFrame:
     return rows.where(ok).distinct()
 
 
-def require_checkpoint_dir(spark) -> None:
-    """Reliable checkpoints go to the folder the session names in spark.checkpoint.dir."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running")
-        sc.setCheckpointDir(configured)
-
-
 def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Least device of each device's component in the device-account graph.
 
@@ -36,17 +27,14 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
     round is checkpointed to cut the growing lineage; skewed devices or
     accounts are handled by partial aggregation before each shuffle.
     """
-    spark = links.sparkSession
-    require_checkpoint_dir(spark)
-    links = links.select(DEVICE, "account").checkpoint()
-    labels = links.select(DEVICE).distinct().withColumn("label", F.col(DEVICE)).checkpoint()
+    links = materialize(links.select(DEVICE, "account"))
+    labels = materialize(links.select(DEVICE).distinct().withColumn("label", F.col(DEVICE)))
     for _ in range(max_iterations):
         acc = links.join(labels, DEVICE).groupBy("account").agg(F.min("label").alias("label"))
         back = links.join(acc, "account").groupBy(DEVICE).agg(F.min("label").alias("_new"))
-        nxt = (labels.join(back, DEVICE, "left")
-               .select(DEVICE, F.least("label", F.coalesce("_new", "label")).alias("label"),
-                       (F.coalesce("_new", "label") < F.col("label")).alias("_changed"))
-               .checkpoint())
+        nxt = materialize(labels.join(back, DEVICE, "left")
+                          .select(DEVICE, F.least("label", F.coalesce("_new", "label")).alias("label"),
+                                  (F.coalesce("_new", "label") < F.col("label")).alias("_changed")))
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.select(DEVICE, "label")
         if changed == 0:

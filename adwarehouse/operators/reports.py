@@ -9,6 +9,7 @@ from adwarehouse.functions.bands import band_label
 from adwarehouse.functions.clock import day_date, local_hour
 from adwarehouse.functions.payload import payload_field
 from adwarehouse.operators import quantiles
+from adwarehouse.sources.checkpoints import materialize
 from adwarehouse.operators.subjects import (
     AGE_BAND_CASE_SQL, CUSTOMER_ROWS_SQL, CUSTOMER_WITH_BAND_SQL, PAYLOAD_TEXT_SQL, payload_key_sql,
 )
@@ -93,9 +94,10 @@ def geo_grid_reach(customer: DataFrame, cell: float = 0.1) -> DataFrame:
 
 def customer_geo_outliers(customer: DataFrame, limit_degrees: float = 1.0) -> DataFrame:
     """Customer rows more than ``limit_degrees`` away from their area's median position."""
-    c = _coordinates(customer).where(
+    c = materialize(_coordinates(customer).where(
         F.col("area_code").isNotNull() & (F.col("area_code") != "")
-        & F.col("_lon").isNotNull() & F.col("_lat").isNotNull())
+        & F.col("_lon").isNotNull() & F.col("_lat").isNotNull()
+    ).select("delivery_session", DEVICE, "area_code", "_lon", "_lat"))
     medians = (quantiles.median(c, ["area_code"], "_lon", "median_longitude")
                .join(quantiles.median(c, ["area_code"], "_lat", "median_latitude"), "area_code"))
     j = c.join(medians, "area_code")

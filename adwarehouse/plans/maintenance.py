@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from adwarehouse import schema as S
 from adwarehouse.functions.bands import age_band
 from adwarehouse.operators import approx, quality, subjects
-from adwarehouse.operators.graph import require_checkpoint_dir
+from adwarehouse.sources.checkpoints import materialize
 from adwarehouse.plans import jobs
 from adwarehouse.plans.warehouse import SUBJECT_TABLES, Warehouse
 from adwarehouse.sources import tables
@@ -110,7 +110,6 @@ def merge_device_profiles(wh: Warehouse, customer_rows: DataFrame,
     checkpoint folder before it replaces the table it was read from.
     """
     spark = wh.spark
-    require_checkpoint_dir(spark)
     name = wh.table(table_key, PROFILE_SCHEMA, partition_by=None)
     old = spark.table(name)
     new = _day_profiles(customer_rows)
@@ -120,12 +119,12 @@ def merge_device_profiles(wh: Warehouse, customer_rows: DataFrame,
     merged = both.groupBy(S.DEVICE).agg(
         F.max_by("_a", "_order").alias("_a"), F.max("_order").alias("_order"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_days")))).alias("seen_days"))
-    out = merged.select(
+    out = materialize(merged.select(
         S.DEVICE, *[F.col(f"_a.{a}").alias(a) for a in _ATTRS],
         F.element_at("seen_days", 1).alias("first_day"),
         F.element_at("seen_days", -1).alias("last_day"),
         F.size("seen_days").cast("bigint").alias("days"),
-        "seen_days", "_order").checkpoint()
+        "seen_days", "_order"))
     out.select(*[f.name for f in PROFILE_SCHEMA.fields]).write.insertInto(name, overwrite=True)
 
 

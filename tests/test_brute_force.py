@@ -105,8 +105,10 @@ def test_device_profiles_match_direct_computation(spark, scratch_dir):
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in expected.items()}
 
 
-def test_exact_quantiles_on_skewed_groups(spark):
+def test_exact_quantiles_on_skewed_groups(spark, monkeypatch):
     from adwarehouse.operators import quantiles
+    # Force the bracketing path used for groups too large for one task.
+    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", 100)
     import random
     rnd = random.Random(5)
     # Made-up values: one group with most rows and many ties, small groups, one single row.
@@ -123,11 +125,14 @@ def test_exact_quantiles_on_skewed_groups(spark):
         assert got_p90[g] == vals[math.ceil(0.9 * n) - 1]
 
 
-def test_exact_quantiles_keep_null_group(spark):
+def test_exact_quantiles_keep_null_group(spark, monkeypatch):
     from adwarehouse.operators import quantiles
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
     got = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
     assert got == {None: 2.0, "a": 2.0}
+    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", 0)
+    got = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
+    assert got == {None: 2.0, "a": 2.0}
 
 
 def test_geo_outliers_found(spark):
