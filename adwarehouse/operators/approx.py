@@ -37,9 +37,12 @@ def daily_reach_sketches(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One mergeable distinct-device sketch per (day, source) of stage 01 rows,
     with the exact distinct count of that day alongside."""
     rows = log.where((F.col(STATUS) == CUSTOMER) & F.col(DEVICE).isNotNull())
-    return rows.groupBy(DAY, "sources").agg(
+    # Distinct (day, source, device) first: the exact count is then a plain count,
+    # and no distinct-aggregate rewrite has to carry the sketches.
+    distinct = rows.select(DAY, "sources", DEVICE).distinct()
+    return distinct.groupBy(DAY, "sources").agg(
         F.hll_sketch_agg(DEVICE, lg_k).alias("sketch"),
-        F.count_distinct(DEVICE).cast("bigint").alias("devices"))
+        F.count(F.lit(1)).cast("bigint").alias("devices"))
 
 
 def period_reach(sketches: DataFrame) -> DataFrame:

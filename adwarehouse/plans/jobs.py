@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adwarehouse import schema as S
 from adwarehouse.functions.days import in_range, range_days, validate_range
 from adwarehouse.operators import subjects
-from adwarehouse.operators.marts import CustomerMarts
+from adwarehouse.operators.marts import CustomerMarts, group_counts
 from adwarehouse.plans.warehouse import MART_TABLES, SUBJECT_TABLES, Warehouse
 from adwarehouse.sources import tables
 
@@ -165,6 +165,22 @@ def refresh_marts(wh: Warehouse, days: DaySet, job: str | None = None) -> None:
             _record(wh, job, key, days.days)
 
 
+def event_mart_job(wh: Warehouse, log: DataFrame, table_key: str, stage: str,
+                   days: DaySet | None = None) -> DataFrame:
+    """Write the daily mart of one stage (devices and device rows by source,
+    channel and device type) for ``days`` (all days when None); returns the
+    mart rows of those days."""
+    rows = subjects.of_stage(days.apply(log) if days else log, stage)
+    out = group_counts(rows, S.TRAFFIC_DIMS, S.SOURCE_MART_COLUMNS)
+    name = wh.table(table_key, S.SOURCE_MART_SCHEMA)
+    if days is None:
+        tables.overwrite_days(out, name)
+        return wh.read(table_key)
+    counts = stage_day_counts(log, days, {table_key: stage}).collect()
+    tables.overwrite_days(out, name, days.days, _written_days(counts, table_key))
+    return days.apply(wh.read(table_key))
+
+
 def customer_marts_job(wh: Warehouse, begin: str, end: str) -> DataFrame:
     """Refresh both marts for a range; returns the demographic mart rows of the range."""
     days = DaySet(begin, end)

@@ -201,11 +201,17 @@ def dm_customer_rollup(spark, data_dir):
 
 
 def dm_exposure_sources(spark, data_dir):
-    return marts.dm_exposure_sources(delivery_log(spark, data_dir))
+    """Exposure mart written per day for the full range; returns the written rows."""
+    log = delivery_log(spark, data_dir)
+    return jobs.event_mart_job(new_warehouse(spark), log, "exposure_sources", S.EXPOSURE,
+                               jobs.DaySet(*_full_range(log)))
 
 
 def dm_click_sources(spark, data_dir):
-    return marts.dm_click_sources(delivery_log(spark, data_dir))
+    """Click mart written per day for the full range; returns the written rows."""
+    log = delivery_log(spark, data_dir)
+    return jobs.event_mart_job(new_warehouse(spark), log, "click_sources", S.CLICK,
+                               jobs.DaySet(*_full_range(log)))
 
 
 def dm_register_sources(spark, data_dir):
@@ -320,9 +326,7 @@ def device_profile_upsert(spark, data_dir):
 
 def approx_period_reach(spark, data_dir):
     wh = new_warehouse(spark)
-    log = delivery_log(spark, data_dir)
-    for day in log_days(log):
-        maintenance.store_daily_sketches(wh, log, [day])
+    maintenance.store_daily_sketches(wh, delivery_log(spark, data_dir))
     return maintenance.period_reach_from_store(wh)
 
 
