@@ -98,11 +98,14 @@ def build_subject(log: DataFrame, subject: str, days: DaySet,
 def write_subjects(
     wh: Warehouse, log: DataFrame, days: DaySet, which: list[str],
     as_of_year: int | None = None, job: str | None = None, resume: bool = False,
+    rebalance: bool = True,
 ) -> list:
     """Rebuild the chosen subject tables for ``days``; returns rows per (day, subject).
 
     One plan per subject over all days. With ``resume`` a subject the ledger
-    shows as finished for this job is skipped.
+    shows as finished for this job is skipped. ``rebalance`` shuffles rows by
+    day before writing to bound the files per day; pass False when the log is
+    laid out by day (see :func:`adwarehouse.sources.log.laid_out_by_day`).
     """
     counts = stage_day_counts(log, days, {s: SUBJECT_STAGES[s] for s in which}).collect()
     for subject in which:
@@ -111,6 +114,7 @@ def write_subjects(
         tables.overwrite_days(
             build_subject(log, subject, days, as_of_year), wh.table(subject),
             requested_days=days.days, written_days=_written_days(counts, subject),
+            rebalance=rebalance,
         )
         if job:
             _record(wh, job, subject, days.days)
@@ -118,10 +122,10 @@ def write_subjects(
 
 
 def subject_job(wh: Warehouse, log: DataFrame, subject: str, begin: str, end: str,
-                as_of_year: int | None = None) -> DataFrame:
+                as_of_year: int | None = None, rebalance: bool = True) -> DataFrame:
     """Build one subject table for a day range and return its rows for that range."""
     days = DaySet(begin, end)
-    write_subjects(wh, log, days, [subject], as_of_year)
+    write_subjects(wh, log, days, [subject], as_of_year, rebalance=rebalance)
     return days.apply(wh.read(subject))
 
 
@@ -190,7 +194,8 @@ def customer_marts_job(wh: Warehouse, begin: str, end: str) -> DataFrame:
 
 def daily_warehouse_run(wh: Warehouse, log: DataFrame, begin: str | None = None,
                         end: str | None = None, as_of_year: int | None = None,
-                        days: list[str] | None = None, resume: bool = False) -> DataFrame:
+                        days: list[str] | None = None, resume: bool = False,
+                        rebalance: bool = True) -> DataFrame:
     """Split the log into the four subjects, then refresh both marts from the
     stored customer table. Returns the source mart rows of the run's days.
 
@@ -199,16 +204,17 @@ def daily_warehouse_run(wh: Warehouse, log: DataFrame, begin: str | None = None,
     """
     dayset = DaySet(begin, end, days)
     job = f"warehouse:{dayset.key}:{as_of_year}"
-    write_subjects(wh, log, dayset, SUBJECT_TABLES, as_of_year, job=job, resume=resume)
+    write_subjects(wh, log, dayset, SUBJECT_TABLES, as_of_year, job=job, resume=resume,
+                   rebalance=rebalance)
     refresh_marts(wh, dayset, job=job)
     return dayset.apply(wh.read("customer_sources"))
 
 
 def backfill_subjects(wh: Warehouse, log: DataFrame, begin: str, end: str,
-                      as_of_year: int | None = None) -> DataFrame:
+                      as_of_year: int | None = None, rebalance: bool = True) -> DataFrame:
     """Rebuild all four subject tables for a long range; returns rows per (day, subject)."""
     days = DaySet(begin, end)
-    write_subjects(wh, log, days, SUBJECT_TABLES, as_of_year)
+    write_subjects(wh, log, days, SUBJECT_TABLES, as_of_year, rebalance=rebalance)
     return written_row_counts(wh, days, SUBJECT_TABLES)
 
 

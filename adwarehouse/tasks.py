@@ -43,6 +43,11 @@ def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logsrc.read_log(spark, table_path(data_dir, "delivery_log"))
 
 
+def log_needs_rebalance(spark: SparkSession, data_dir: str) -> bool:
+    """Subjects are shuffled by day before writing unless the log is laid out by day."""
+    return not logsrc.laid_out_by_day(spark, table_path(data_dir, "delivery_log"))
+
+
 def redelivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logsrc.read_log(spark, table_path(data_dir, "delivery_log_redo"))
 
@@ -267,13 +272,15 @@ def customer_marts_job(spark, data_dir):
 def daily_warehouse_run(spark, data_dir):
     log = delivery_log(spark, data_dir)
     begin, end = _full_range(log)
-    return jobs.daily_warehouse_run(new_warehouse(spark), log, begin, end, AS_OF_YEAR)
+    return jobs.daily_warehouse_run(new_warehouse(spark), log, begin, end, AS_OF_YEAR,
+                                    rebalance=log_needs_rebalance(spark, data_dir))
 
 
 def backfill_subjects(spark, data_dir):
     log = delivery_log(spark, data_dir)
     begin, end = _full_range(log)
-    return jobs.backfill_subjects(new_warehouse(spark), log, begin, end, AS_OF_YEAR)
+    return jobs.backfill_subjects(new_warehouse(spark), log, begin, end, AS_OF_YEAR,
+                                  rebalance=log_needs_rebalance(spark, data_dir))
 
 
 def refresh_marts(spark, data_dir):
