@@ -43,8 +43,8 @@ def idcard_form(idcard: str | Column) -> Column:
     return (
         F.when(c.isNull(), "missing")
         .when(c == "", "empty")
-        .when(c.rlike(r"^[0-9]{17}[0-9Xx]$"), "id18")
-        .when(c.rlike(r"^[0-9]{15}$"), "id15")
+        .when(c.rlike(r"\A[0-9]{17}[0-9Xx]\z"), "id18")
+        .when(c.rlike(r"\A[0-9]{15}\z"), "id15")
         .otherwise("other")
     )
 

@@ -17,7 +17,7 @@ from adwarehouse.schema import (
     BID, CLICK, CUSTOMER, DAY, DEVICE, EXPOSURE, KNOWN_STAGES, REGISTER, STATUS,
 )
 
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def decimal_text(c: Column) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adwarehouse import schema as S
 from adwarehouse.functions.clock import day_date, local_date
@@ -169,9 +170,8 @@ def stream_registrations(spark: SparkSession, source: str, table: str, checkpoin
 def register_rows(spark: SparkSession, table: str) -> DataFrame:
     """Register subject rows written by :func:`stream_registrations`."""
     path = f"{table}/register"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], S.REGISTER_SCHEMA)
-    return spark.read.parquet(path).select(*S.REGISTER_COLUMNS)
+    schema = T.StructType(S.REGISTER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    return _read_or_empty(spark, path, schema).select(*S.REGISTER_COLUMNS)
 
 
 # --- stateful streaming aggregates ------------------------------------------

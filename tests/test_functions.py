@@ -114,3 +114,13 @@ def test_stage_codes(spark):
     rows = df.select(stage_label("c").alias("l"), is_known_stage("c").alias("k")).collect()
     assert [r.l for r in rows] == ["target customer", None, None, "registration", None, None]
     assert [r.k for r in rows] == [True, False, False, True, False, False]
+
+
+def test_idcard_forms(spark):
+    # Made-up ID texts, including a trailing newline and full-width digits.
+    cases = [(None, "missing"), ("", "empty"), ("99000119900101001X", "id18"), ("990001199001010011", "id18"),
+             ("99000119900101001x", "id18"), ("990001900101001", "id15"), ("99000119900101001X\n", "other"),
+             (" 99000119900101001X", "other"), ("ID:99000119900101001X", "other"), ("９９０００１９００１０１００１", "other")]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "idcard string")
+    got = [r.f for r in df.select(ids.idcard_form("idcard").alias("f")).collect()]
+    assert got == [f for _, f in cases]

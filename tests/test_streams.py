@@ -69,3 +69,33 @@ def test_stream_hourly_counts_match_batch(spark, scratch_dir):
              .groupBy((F.floor(F.col("ct") / 3600000) * 3600000).alias("window_start"), "delivery_status")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("device_num").alias("devices")))
     assert _rows(out.select("window_start", "delivery_status", "rows", "devices")) == _rows(batch)
+
+
+def test_stream_late_monitor_matches_batch(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from adwarehouse.functions.clock import day_date, local_date
+    src = _log_folder(scratch_dir)
+    out = streams.stream_late_row_monitor(spark, src, os.path.join(scratch_dir, "late"),
+                                          os.path.join(scratch_dir, "c"))
+    log = read_log(spark, src)
+    lag = F.datediff(day_date("bdp_day"), local_date("ct"))
+    batch = log.groupBy("bdp_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((F.col("ct").isNotNull() & (lag > 0)).cast("int")).alias("late"),
+        F.sum(F.col("ct").isNull().cast("int")).alias("null_ct"),
+        F.coalesce(F.max(F.when(F.col("ct").isNotNull(), F.greatest(lag, F.lit(0)))), F.lit(0)).alias("m"))
+    assert _rows(out) == _rows(batch)
+
+
+def test_stream_registrations_match_batch(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    src = _log_folder(scratch_dir)
+    table = os.path.join(scratch_dir, "reg")
+    out = streams.stream_registrations(spark, src, table, os.path.join(scratch_dir, "c"))
+    reg = subjects.dw_register(read_log(spark, src))
+    linked = reg.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
+    batch = linked.groupBy("sources").agg(
+        F.count(F.lit(1)).alias("registrations"), F.count_distinct("user_id").alias("accounts"),
+        F.count_distinct("delivery_session").alias("sessions"))
+    assert _rows(out) == _rows(batch)
+    assert _rows(streams.register_rows(spark, table)) == _rows(reg)
