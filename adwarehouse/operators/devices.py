@@ -160,7 +160,7 @@ def device_sessions_histogram(log: DataFrame) -> DataFrame:
         .alias("cumulative_share"))
 
 
-# Reference SQL (DuckDB) over a view named delivery_log.
+# Expected results as DuckDB SQL over a view named delivery_log.
 DAILY_ACTIVE_DEVICES_SQL = """
 SELECT bdp_day, CAST(count(DISTINCT device_num) AS BIGINT) AS active_devices,
        CAST(count(DISTINCT CASE WHEN delivery_status = '01' THEN device_num END) AS BIGINT) AS customer_devices,

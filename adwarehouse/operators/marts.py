@@ -154,7 +154,7 @@ def dm_register_sources(log: DataFrame) -> DataFrame:
     ).select(*TRAFFIC_DIMS, "user_count", "total_count", "account_count", DAY)
 
 
-# Reference SQL (DuckDB) over a view named delivery_log.
+# Expected results as DuckDB SQL over a view named delivery_log.
 
 _MART_SQL = """
 SELECT {dims}, CAST(count(DISTINCT device_num) AS BIGINT) AS user_count,

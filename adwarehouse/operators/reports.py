@@ -231,7 +231,7 @@ def stage_code_report(log: DataFrame, codes: DataFrame) -> DataFrame:
         STATUS, "label", "subject", F.coalesce("_known", F.lit(False)).alias("known"), "rows", "days")
 
 
-# Reference SQL (DuckDB) over views named delivery_log, stage_codes and age_bands.
+# Expected results as DuckDB SQL over views named delivery_log, stage_codes and age_bands.
 _DEC = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
 
 

@@ -120,7 +120,7 @@ def with_age_range(customer: DataFrame) -> DataFrame:
     return customer.withColumn("age_range", age_band("age"))
 
 
-# Reference SQL (DuckDB) over a view named delivery_log. Payloads that are
+# Expected results as DuckDB SQL over a view named delivery_log. Payloads that are
 # not strict JSON but become strict JSON with single quotes read as double
 # quotes are read that way, as get_json_object does.
 PAYLOAD_TEXT_SQL = (

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with the rows DuckDB SQL expects, as multisets."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def _norm(v, digits: int = 9):
 
 
 def multiset_diff(spark_cols, spark_rows, ref_cols, ref_rows, digits: int = 9):
-    """(only in spark, only in reference) as Counters over rows with columns in spark order."""
+    """(only in Spark, only in DuckDB) as Counters over rows with columns in spark order."""
     idx = [ref_cols.index(c) for c in spark_cols]
     a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
     b = Counter(tuple(_norm(r[i], digits) for i in idx) for r in ref_rows)

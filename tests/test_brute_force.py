@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the same rows."""
+"""Queries without DuckDB SQL for their rows, checked against plain Python over the same rows."""
 
 from __future__ import annotations
 
