@@ -22,19 +22,24 @@ def registration_links(log: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Least device of each device's component in the device-account graph.
 
-    Min-label propagation: accounts take the least label of their devices,
-    devices the least label of their accounts, until nothing changes. Each
-    round is checkpointed to cut the growing lineage; skewed devices or
-    accounts are handled by partial aggregation before each shuffle.
+    Min-label propagation with pointer jumping: accounts take the least label
+    of their devices, devices the least label of their accounts, then every
+    device also takes its label's own label (labels are device ids), which
+    shortens long chains to about log-many rounds. Each round is checkpointed
+    to cut the growing lineage; a label shared by a huge component is a
+    skewed join key that adaptive execution splits.
     """
     links = materialize(links.select(DEVICE, "account"))
     labels = materialize(links.select(DEVICE).distinct().withColumn("label", F.col(DEVICE)))
     for _ in range(max_iterations):
         acc = links.join(labels, DEVICE).groupBy("account").agg(F.min("label").alias("label"))
         back = links.join(acc, "account").groupBy(DEVICE).agg(F.min("label").alias("_new"))
-        nxt = materialize(labels.join(back, DEVICE, "left")
-                          .select(DEVICE, F.least("label", F.coalesce("_new", "label")).alias("label"),
-                                  (F.coalesce("_new", "label") < F.col("label")).alias("_changed")))
+        prop = labels.join(back, DEVICE, "left").select(
+            DEVICE, F.col("label").alias("_old"), F.least("label", F.coalesce("_new", "label")).alias("label"))
+        hop = labels.select(F.col(DEVICE).alias("_via"), F.col("label").alias("_hop"))
+        jumped = prop.join(hop, prop["label"] == hop["_via"], "left").select(
+            DEVICE, "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+        nxt = materialize(jumped.select(DEVICE, "label", (F.col("label") < F.col("_old")).alias("_changed")))
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.select(DEVICE, "label")
         if changed == 0:

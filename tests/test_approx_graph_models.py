@@ -146,3 +146,15 @@ def test_click_model_held_out_quality(spark):
         assert auc >= 0.60
     else:
         assert auc is None or auc >= 0.5
+
+
+def test_identity_clusters_long_chain(spark):
+    # Made-up chain of 40 devices linked through shared accounts, ids in reverse order.
+    n = 40
+    links = []
+    for i in range(n - 1):
+        links += [(f"d{n - i:03d}", f"u{i}"), (f"d{n - i - 1:03d}", f"u{i}")]
+    rows = [("s", "06", d, "1", "a", "c", f'{{"user_register":"{a}"}}', 1, "20240101") for d, a in links]
+    got = {r.device_num: (r.cluster_id, r.devices, r.accounts)
+           for r in graph.identity_clusters(small_log(spark, rows)).collect()}
+    assert got == {f"d{i:03d}": ("d001", n, n - 1) for i in range(1, n + 1)}
