@@ -150,3 +150,17 @@ def test_geo_outliers_found(spark):
     out = reports.customer_geo_outliers(subjects.dw_customer(small_log(spark, rows), 2024))
     got = sorted((r.delivery_session, r.median_longitude, r.median_latitude) for r in out.collect())
     assert got == [("s3", 100.15, 20.0), ("s5", 50.0, 11.25), ("s6", 50.0, 11.25)]
+
+
+def test_late_rows_keep_rows_without_a_lag(spark):
+    from adwarehouse.operators import quality
+    from tests.logdata import small_log
+    day_ms = 86_400_000
+    # Made-up rows: on time, two days late, no event time, and a load day that is not a date.
+    base = 1_704_067_200_000 - 8 * 3_600_000  # 2024-01-01 00:00 at UTC+08:00
+    rows = [("s1", "01", "d", "1", "a", "c", None, base, "20240101"),
+            ("s2", "01", "d", "1", "a", "c", None, base, "20240103"),
+            ("s3", "01", "d", "1", "a", "c", None, None, "20240103"),
+            ("s4", "01", "d", "1", "a", "c", None, base + day_ms, "2024013x")]
+    got = {(r.bdp_day, r.lag_days): (r.rows, r.sessions) for r in quality.late_rows_report(small_log(spark, rows)).collect()}
+    assert got == {("20240103", 2): (1, 1), ("20240103", None): (1, 1), ("2024013x", None): (1, 1)}
