@@ -170,3 +170,23 @@ def test_device_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     one = sorted(r.device_num for r in rows.where("device_num IS NOT NULL AND device_num <> ''")
                  .select("device_num").distinct().collect())
     assert [r[0] for r in pa] == one
+
+
+def test_run_over_day_partitioned_log_without_rebalance(spark, scratch_dir):
+    import os
+    from adwarehouse.operators import marts, subjects
+    from adwarehouse.sources.log import laid_out_by_day
+    src = read_log(spark, data("sf0.001/delivery_log.parquet"))
+    path = f"{scratch_dir}/log_by_day"
+    src.write.partitionBy("bdp_day").parquet(path)
+    assert laid_out_by_day(spark, path)
+    log = read_log(spark, path)
+    wh = _wh(spark, scratch_dir, "byday")
+    out = jobs.daily_warehouse_run(wh, log, "20260302", "20260401", 2026, rebalance=False)
+    expected = {tuple(r) for r in marts.dm_customer_sources(subjects.dw_customer(src, 2026)).collect()}
+    assert {tuple(r) for r in out.collect()} == expected
+    root = f"{scratch_dir}/byday/customer"
+    for day_dir in os.listdir(root):
+        if day_dir.startswith("bdp_day="):
+            files = [f for f in os.listdir(os.path.join(root, day_dir)) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 2
