@@ -88,13 +88,15 @@ PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields if f.name not in ("seen
 _ATTRS = ["sources", "channels", "device_type", "area_code", "age_range", "gender"]
 
 
-def _day_profiles(customer_rows: DataFrame) -> DataFrame:
-    """Per device, the day's latest attributes (by day, ct, session, payload) and its days."""
+def _day_profiles(customer_rows: DataFrame, by_day: bool = False) -> DataFrame:
+    """Per device (and day, with ``by_day``): the latest attributes by
+    (day, ct, session, payload) and the days seen."""
     c = (customer_rows.where(F.col(S.DEVICE).isNotNull() & (F.col(S.DEVICE) != ""))
          .withColumn("age_range", age_band("age")))
     order = F.struct(F.col(S.DAY), F.col("ct"), F.col(S.SESSION), F.col("exts"))
     attrs = F.struct(*[F.col(a) for a in _ATTRS])
-    return c.groupBy(S.DEVICE).agg(
+    keys = [S.DEVICE, S.DAY] if by_day else [S.DEVICE]
+    return c.groupBy(*keys).agg(
         F.max_by(attrs, order).alias("_a"), F.max(order).alias("_order"),
         F.array_sort(F.collect_set(S.DAY)).alias("seen_days"))
 
@@ -106,16 +108,24 @@ def merge_device_profiles(wh: Warehouse, customer_rows: DataFrame,
     New devices are inserted, known ones updated: the latest row wins by
     (day, ct, session, payload), first and last days widen, and seen days are
     kept as a set, so merging a day twice or days out of order gives the
-    same table. The merged result is checkpointed to the session's
-    checkpoint folder before it replaces the table it was read from.
+    same table.
+    """
+    merge_day_profiles(wh, _day_profiles(customer_rows), table_key)
+
+
+def merge_day_profiles(wh: Warehouse, day_profiles: DataFrame,
+                       table_key: str = "device_profile") -> None:
+    """Merge per-device summaries (``device_num, _a, _order, seen_days``) into the table.
+
+    The merged result is checkpointed to the session's checkpoint folder
+    before it replaces the table it was read from.
     """
     spark = wh.spark
     name = wh.table(table_key, PROFILE_SCHEMA, partition_by=None)
     old = spark.table(name)
-    new = _day_profiles(customer_rows)
     both = old.select(
         S.DEVICE, F.struct(*[F.col(a) for a in _ATTRS]).alias("_a"), "_order", "seen_days"
-    ).unionByName(new)
+    ).unionByName(day_profiles.select(S.DEVICE, "_a", "_order", "seen_days"))
     merged = both.groupBy(S.DEVICE).agg(
         F.max_by("_a", "_order").alias("_a"), F.max("_order").alias("_order"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_days")))).alias("seen_days"))
@@ -135,11 +145,15 @@ def customer_rows_with_payload(log: DataFrame, as_of_year: int | None = None) ->
 
 def build_device_profiles(wh: Warehouse, log: DataFrame, as_of_year: int | None = None,
                           table_key: str = "device_profile") -> DataFrame:
-    """Merge the customer rows into the profile table one load day at a time, in day order."""
-    rows = customer_rows_with_payload(log, as_of_year)
-    days = sorted(r[0] for r in rows.select(S.DAY).distinct().collect())
+    """Merge the customer rows into the profile table one load day at a time, in day order.
+
+    Each device's latest row per day is found once for all days (and
+    checkpointed); the daily merges then read only those small summaries.
+    """
+    per_day = materialize(_day_profiles(customer_rows_with_payload(log, as_of_year), by_day=True))
+    days = sorted(r[0] for r in per_day.select(S.DAY).distinct().collect())
     for day in days:
-        merge_device_profiles(wh, rows.where(F.col(S.DAY) == day), table_key)
+        merge_day_profiles(wh, per_day.where(F.col(S.DAY) == day), table_key)
     return device_profiles(wh, table_key)
 
 
