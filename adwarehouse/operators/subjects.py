@@ -133,7 +133,7 @@ def payload_key_sql(key: str, text: str = "_j") -> str:
     return f"json_extract_string({text}, '$.{key}')"
 
 
-def customer_rows_sql(as_of_year: int) -> str:
+def customer_rows_sql(as_of_year: int, keep_payload: bool = False) -> str:
     """DuckDB CTE body computing the customer subject of every day."""
     idc = payload_key_sql("idcard")
     keys = ", ".join(f"{payload_key_sql(k)} AS {k}" for k in
@@ -143,7 +143,7 @@ def customer_rows_sql(as_of_year: int) -> str:
            {idc} AS idcard,
            CAST({as_of_year} - TRY_CAST(NULLIF(regexp_extract({idc}, '[0-9]{{6}}([0-9]{{4}})', 1), '') AS INTEGER) AS INTEGER) AS age,
            CAST(TRY_CAST(NULLIF(regexp_extract({idc}, '[0-9]{{16}}([0-9])', 1), '') AS INTEGER) % 2 AS INTEGER) AS gender,
-           {keys}, ct, bdp_day
+           {keys}, ct, bdp_day{', exts' if keep_payload else ''}
     FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '01')
     """
 
@@ -176,3 +176,33 @@ SELECT delivery_session, delivery_status, bdp_day, ct,
        {', '.join(f"{payload_key_sql(k)} AS {k}" for k in KNOWN_PAYLOAD_KEYS)}
 FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log)
 """
+
+DM_CUSTOMER_INPUT_SQL = f"""
+SELECT delivery_session, delivery_status, device_num, device_type, sources, channels, idcard, age,
+       {AGE_BAND_CASE_SQL} AS age_range, gender, area_code, ct, bdp_day
+FROM ({CUSTOMER_ROWS_SQL})
+"""
+SCAN_TABLE_PROJECTION_SQL = f"""
+SELECT delivery_session, delivery_status, device_num, {payload_key_sql('idcard')} AS idcard, ct, bdp_day
+FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log)
+"""
+FILTER_DAY_SQL = "SELECT * FROM delivery_log WHERE bdp_day = (SELECT min(bdp_day) FROM delivery_log)"
+FILTER_DAY_STAGE_SQL = (FILTER_DAY_SQL + " AND delivery_status = '01'")
+FILTER_DAY_RANGE_SQL = "SELECT * FROM delivery_log WHERE try_strptime(bdp_day, '%Y%m%d') IS NOT NULL"
+DERIVE_AGE_SQL = f"SELECT idcard, any_value(age) AS age, CAST(count(*) AS BIGINT) AS rows FROM ({CUSTOMER_ROWS_SQL}) GROUP BY idcard"
+DERIVE_GENDER_SQL = f"SELECT idcard, any_value(gender) AS gender, CAST(count(*) AS BIGINT) AS rows FROM ({CUSTOMER_ROWS_SQL}) GROUP BY idcard"
+DERIVE_AGE_BAND_SQL = f"""
+SELECT age, {AGE_BAND_CASE_SQL} AS age_range, rows
+FROM (SELECT age, CAST(count(*) AS BIGINT) AS rows FROM ({CUSTOMER_ROWS_SQL}) GROUP BY age)
+"""
+COUNT_DISTINCT_DEVICES_SQL = f"SELECT bdp_day, CAST(count(DISTINCT device_num) AS BIGINT) AS user_count FROM ({CUSTOMER_ROWS_SQL}) GROUP BY bdp_day"
+COUNT_DEVICE_EVENTS_SQL = f"SELECT bdp_day, CAST(count(device_num) AS BIGINT) AS total_count FROM ({CUSTOMER_ROWS_SQL}) GROUP BY bdp_day"
+DECODE_CODES_SQL = """
+SELECT delivery_status,
+       CASE delivery_status WHEN '00' THEN 'non-target' WHEN '01' THEN 'target customer' WHEN '02' THEN 'bid'
+            WHEN '03' THEN 'exposure' WHEN '04' THEN 'click' WHEN '05' THEN 'arrival'
+            WHEN '06' THEN 'registration' END AS label,
+       coalesce(delivery_status IN ('00', '01', '02', '03', '04', '05', '06'), false) AS known,
+       CAST(count(*) AS BIGINT) AS rows
+FROM delivery_log GROUP BY delivery_status
+"""

@@ -227,3 +227,13 @@ def written_row_counts(wh: Warehouse, days: DaySet, keys: list[str]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Expected results as DuckDB SQL over a view named delivery_log.
+BACKFILL_SUBJECTS_SQL = """
+SELECT bdp_day,
+       CASE delivery_status WHEN '01' THEN 'customer' WHEN '03' THEN 'exposure'
+            WHEN '04' THEN 'click' WHEN '06' THEN 'register' END AS subject,
+       CAST(count(*) AS BIGINT) AS rows
+FROM delivery_log WHERE delivery_status IN ('01', '03', '04', '06') GROUP BY 1, 2
+"""

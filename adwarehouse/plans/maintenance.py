@@ -172,3 +172,44 @@ def store_daily_sketches(wh: Warehouse, log: DataFrame, days: list[str] | None =
 def period_reach_from_store(wh: Warehouse, table_key: str = "reach_sketches") -> DataFrame:
     return approx.period_reach(wh.read(table_key))
 
+
+
+# Expected results as DuckDB SQL over views named delivery_log and delivery_log_redo.
+RESTATED_SOURCE_MART_SQL = """
+WITH effective AS (
+  SELECT * FROM delivery_log WHERE bdp_day NOT IN (SELECT DISTINCT bdp_day FROM delivery_log_redo)
+  UNION ALL SELECT * FROM delivery_log_redo)
+SELECT sources, channels, device_type, CAST(count(DISTINCT device_num) AS BIGINT) AS user_count,
+       CAST(count(device_num) AS BIGINT) AS total_count, bdp_day
+FROM effective WHERE delivery_status = '01' GROUP BY bdp_day, sources, channels, device_type
+"""
+
+LOAD_VALIDATION_SQL = """
+WITH t AS (
+  SELECT bdp_day,
+         CASE WHEN delivery_status IS NULL OR delivery_status NOT IN ('00', '01', '02', '03', '04', '05', '06')
+              THEN 'stage'
+              WHEN NOT regexp_full_match(bdp_day, '[0-9]{8}') OR try_strptime(bdp_day, '%Y%m%d') IS NULL
+              THEN 'day' END AS reason
+  FROM delivery_log),
+     l AS (SELECT bdp_day, count(*) FILTER (WHERE reason IS NULL) AS loaded FROM t GROUP BY bdp_day)
+SELECT t.bdp_day, reason, CAST(count(*) AS BIGINT) AS rejected, CAST(any_value(l.loaded) AS BIGINT) AS loaded
+FROM t JOIN l USING (bdp_day) WHERE reason IS NOT NULL GROUP BY t.bdp_day, reason
+"""
+
+DEVICE_PROFILES_SQL = f"""
+WITH c AS (SELECT *, {subjects.AGE_BAND_CASE_SQL} AS age_range
+           FROM ({subjects.customer_rows_sql(2026, keep_payload=True)})
+           WHERE device_num IS NOT NULL AND device_num <> ''),
+     p AS (SELECT device_num,
+                  arg_max({{'sources': sources, 'channels': channels, 'device_type': device_type,
+                           'area_code': area_code, 'age_range': age_range, 'gender': gender}},
+                          {{'d': bdp_day, 'c': coalesce(ct, -9223372036854775807), 's': delivery_session,
+                           'e': coalesce(exts, '')}}) AS a,
+                  min(bdp_day) AS first_day, max(bdp_day) AS last_day,
+                  CAST(count(DISTINCT bdp_day) AS BIGINT) AS days
+           FROM c GROUP BY device_num)
+SELECT device_num, a.sources, a.channels, a.device_type, a.area_code, a.age_range, a.gender,
+       first_day, last_day, days
+FROM p
+"""

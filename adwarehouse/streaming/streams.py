@@ -239,3 +239,36 @@ def hourly_stage_counts_table(spark: SparkSession, table: str) -> DataFrame:
     return latest.groupBy("window_start", S.STATUS).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count(S.DEVICE).cast("bigint").alias("devices"))
+
+
+# Expected final results as DuckDB SQL over a view named delivery_log.
+STREAM_DEDUP_SQL = ("SELECT DISTINCT delivery_session, delivery_status, device_num, device_type, sources, "
+                    "channels, exts, ct, bdp_day FROM delivery_log")
+
+STREAM_LATE_ROWS_SQL = """
+WITH t AS (SELECT bdp_day, ct,
+                  date_diff('day', CAST(to_timestamp(floor((ct + 28800000) / 86400000) * 86400) AS DATE),
+                            CAST(try_strptime(bdp_day, '%Y%m%d') AS DATE)) AS lag
+           FROM delivery_log)
+SELECT bdp_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE ct IS NOT NULL AND lag > 0) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE ct IS NULL) AS BIGINT) AS null_ct,
+       CAST(coalesce(max(CASE WHEN ct IS NOT NULL THEN greatest(lag, 0) END), 0) AS INTEGER) AS max_lag_days
+FROM t GROUP BY bdp_day
+"""
+
+STREAM_HOURLY_STAGE_COUNTS_SQL = """
+SELECT (ct // 3600000) * 3600000 AS window_start, delivery_status, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT device_num) AS BIGINT) AS devices
+FROM delivery_log
+WHERE ct IS NOT NULL AND delivery_status IN ('00', '01', '02', '03', '04', '05', '06')
+GROUP BY 1, 2
+"""
+
+STREAM_REGISTRATIONS_SQL = f"""
+WITH r AS (SELECT sources, delivery_session, {subjects.payload_key_sql('user_register')} AS account
+           FROM (SELECT *, {subjects.PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '06'))
+SELECT sources, CAST(count(*) AS BIGINT) AS registrations, CAST(count(DISTINCT account) AS BIGINT) AS accounts,
+       CAST(count(DISTINCT delivery_session) AS BIGINT) AS sessions
+FROM r WHERE account IS NOT NULL AND account <> '' GROUP BY sources
+"""
