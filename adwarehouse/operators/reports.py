@@ -365,3 +365,20 @@ SELECT l.delivery_status, any_value(c.label) AS label, any_value(c.subject) AS s
 FROM delivery_log l LEFT JOIN stage_codes c ON c.status_code = l.delivery_status
 GROUP BY l.delivery_status
 """
+
+SOURCE_VOLUME_ANOMALIES_SQL = f"""
+WITH cur AS (SELECT bdp_day, sources, count(DISTINCT device_num) AS devices
+             FROM ({CUSTOMER_ROWS_SQL}) WHERE sources IS NOT NULL GROUP BY bdp_day, sources),
+     src AS (SELECT DISTINCT sources FROM cur),
+     days AS (SELECT DISTINCT bdp_day, try_strptime(bdp_day, '%Y%m%d') AS t FROM delivery_log),
+     judged AS (SELECT d.bdp_day, d.t FROM days d
+                WHERE (SELECT count(*) FROM days p WHERE date_diff('day', p.t, d.t) BETWEEN 1 AND 7) = 7),
+     grid AS (SELECT days.bdp_day, days.t, src.sources, coalesce(cur.devices, 0) AS devices
+              FROM days CROSS JOIN src LEFT JOIN cur ON cur.bdp_day = days.bdp_day AND cur.sources = src.sources),
+     w AS (SELECT j.bdp_day, g.sources, avg(g.devices) AS mean, stddev_samp(g.devices) AS sd
+           FROM judged j JOIN grid g ON date_diff('day', g.t, j.t) BETWEEN 1 AND 7 GROUP BY j.bdp_day, g.sources)
+SELECT w.bdp_day, w.sources, CAST(g.devices AS BIGINT) AS devices, w.mean::DOUBLE AS mean, w.sd::DOUBLE AS stddev,
+       ((g.devices - w.mean) / w.sd)::DOUBLE AS z
+FROM w JOIN grid g ON g.bdp_day = w.bdp_day AND g.sources = w.sources
+WHERE w.sd > 0 AND abs(g.devices - w.mean) > 3 * w.sd
+"""
