@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwarehouse.operators.marts import count_device_events
-from adwarehouse.schema import CUSTOMER, DAY, DEVICE, SOURCE_MART_COLUMNS, STATUS, TRAFFIC_DIMS
+from adwarehouse.schema import CUSTOMER, DAY, DEVICE, STATUS, TRAFFIC_DIMS
 
 # Relative standard deviation of the HyperLogLog++ estimate: 1% keeps a 5%
 # error bound several deviations away.

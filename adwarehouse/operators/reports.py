@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adwarehouse.functions.bands import band_label
 from adwarehouse.functions.clock import day_date, local_hour
 from adwarehouse.functions.payload import payload_field
 from adwarehouse.operators import quantiles

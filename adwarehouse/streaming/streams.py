@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from adwarehouse import schema as S
 from adwarehouse.functions.clock import day_date, local_date
-from adwarehouse.functions.payload import payload_field
 from adwarehouse.operators import subjects
 from adwarehouse.sources.tables import path_exists
 
