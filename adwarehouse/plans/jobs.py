@@ -9,6 +9,8 @@ Day bounds are validated before anything is read.
 from __future__ import annotations
 
 import datetime
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,26 +100,41 @@ def build_subject(log: DataFrame, subject: str, days: DaySet,
 def write_subjects(
     wh: Warehouse, log: DataFrame, days: DaySet, which: list[str],
     as_of_year: int | None = None, job: str | None = None, resume: bool = False,
-    rebalance: bool = True,
+    rebalance: bool = True, parallel: int = 4,
 ) -> list:
     """Rebuild the chosen subject tables for ``days``; returns rows per (day, subject).
 
-    One plan per subject over all days. With ``resume`` a subject the ledger
-    shows as finished for this job is skipped. ``rebalance`` shuffles rows by
-    day before writing to bound the files per day; pass False when the log is
-    laid out by day (see :func:`adwarehouse.sources.log.laid_out_by_day`).
+    One plan per subject over all days; the independent subject writes are
+    submitted as concurrent Spark jobs (up to ``parallel``), so the scheduler
+    can overlap them. With ``resume`` a subject the ledger shows as finished
+    for this job is skipped. ``rebalance`` shuffles rows by day before
+    writing to bound the files per day; pass False when the log is laid out
+    by day (see :func:`adwarehouse.sources.log.laid_out_by_day`). The first
+    failure is raised after the other writes have ended.
     """
     counts = stage_day_counts(log, days, {s: SUBJECT_STAGES[s] for s in which}).collect()
-    for subject in which:
-        if resume and job and finished(wh, job, subject, days.days):
-            continue
+    todo = [s for s in which if not (resume and job and finished(wh, job, s, days.days))]
+    names = {s: wh.table(s) for s in todo}
+    if job:
+        wh.table("run_ledger", partition_by=None)
+    ledger_lock = threading.Lock()
+
+    def write(subject: str) -> None:
         tables.overwrite_days(
-            build_subject(log, subject, days, as_of_year), wh.table(subject),
+            build_subject(log, subject, days, as_of_year), names[subject],
             requested_days=days.days, written_days=_written_days(counts, subject),
             rebalance=rebalance,
         )
         if job:
-            _record(wh, job, subject, days.days)
+            with ledger_lock:
+                _record(wh, job, subject, days.days)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo) or 1))) as pool:
+        futures = [pool.submit(write, s) for s in todo]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
     return counts
 
 
