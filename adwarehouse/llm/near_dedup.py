@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwarehouse.llm.components import components
+from adwarehouse.llm.grouping import Groups
 from adwarehouse.llm.textarrays import LOWER, SPACED, mix, shingle_hashes, text_slices, word_hashes, word_spans
 from adwarehouse.sources.checkpoints import materialize
 
@@ -97,8 +98,8 @@ def _set_rows(size: int):
     return run
 
 
-def similar_groups(sets: np.ndarray, ranges: np.ndarray, percent: int) -> np.ndarray:
-    """A common label for sets joined by pairs with a Jaccard similarity of ``percent`` or more.
+def similar_groups(sets: np.ndarray, ranges: np.ndarray, percent: int) -> Groups:
+    """Sets joined by pairs with a Jaccard similarity of ``percent`` or more.
 
     Counts each set's common shingles with all others through an inverted index.
     """
@@ -109,7 +110,7 @@ def similar_groups(sets: np.ndarray, ranges: np.ndarray, percent: int) -> np.nda
     lengths = np.diff(np.concatenate((starts, [sets.size])))
     postings = np.empty(sets.size, dtype=np.int64)
     postings[order] = np.repeat(np.arange(len(starts)), lengths)
-    label, members = np.arange(n), {}
+    groups = Groups(n)
     for x in range(n):
         lists = postings[ranges[x]:ranges[x + 1]]
         lists = lists[lengths[lists] > 1]
@@ -125,16 +126,8 @@ def similar_groups(sets: np.ndarray, ranges: np.ndarray, percent: int) -> np.nda
         else:
             near, common = np.unique(others, return_counts=True)
         near = near[100 * common >= percent * (sizes[x] + sizes[near] - common)]
-        joined = np.unique(label[near])
-        if joined.size > 1:
-            groups = [members.pop(g, [g]) for g in joined.tolist()]
-            into = max(range(len(groups)), key=lambda i: len(groups[i]))
-            for i, group in enumerate(groups):
-                if i != into:
-                    label[group] = joined[into]
-                    groups[into] += group
-            members[int(joined[into])] = groups[into]
-    return label
+        groups.join(near)
+    return groups
 
 
 def _links(percent: int):
@@ -142,12 +135,8 @@ def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         lists = table.column("shingles").combine_chunks()
-        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
         ranges = lists.offsets.to_numpy()
-        label = similar_groups(lists.flatten().to_numpy(), ranges - ranges[0], percent)
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, label, ids)
-        root = least[label]
+        root = similar_groups(lists.flatten().to_numpy(), ranges - ranges[0], percent).least(ids)
         linked = root != ids
         return pa.table({"a": ids[linked], "b": root[linked]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
     return run

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwarehouse.llm import decontamination, mixing, near_dedup, sharding
+from adwarehouse.llm import decontamination, embedding_dedup, line_dedup, mixing, near_dedup, sharding
 
 #: Names of the shards that training readers open.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -21,11 +21,23 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when lines are kept only in the first document that has them."""
+    docs = table(spark, folder, "documents")
+    kept = line_dedup.drop_repeated_lines(docs, line_dedup.insert_documents(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped with their near copies; the smallest id of a group is kept."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), percent=SIMILARITY_PERCENT)
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors grouped with their near copies of the same label; the smallest id of a group is kept."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources weighing 1, 2, 3 in turn takes."""
     return mixing.mix_sources(table(spark, folder, "documents"))
