@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwarehouse.llm import decontamination, embedding_dedup, line_dedup, mixing, near_dedup, sharding
+from adwarehouse.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, warc
+from adwarehouse.sources.checkpoints import shared_folder
 
 #: Names of the shards that training readers open.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -43,6 +44,23 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(table(spark, folder, "documents"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives, made readable record by record, and read back."""
+    place = shared_folder(spark, "archives")
+    written = warc.write_archives(table(spark, folder, "pages"), place)
+    records = warc.read_records(warc.normalise_archives(written, place), place)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"), "score")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the benchmark items they repeat."""
     found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -50,6 +68,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in documents."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "n_chars")
