@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,16 @@ def require_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(configured)
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder below the checkpoint folder, made by Spark so that every executor sees it."""
+    require_checkpoint_dir(spark)
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(sc.getCheckpointDir(), f"{purpose}-{uuid4().hex}")
+    files = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it to the checkpoint folder and return a
     DataFrame reading it back, with no lineage behind it.
