@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwarehouse.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, warc
+from adwarehouse.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, warc
 from adwarehouse.sources.checkpoints import shared_folder
 
 #: Names of the shards that training readers open.
@@ -29,6 +29,12 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that an earlier one has."""
+    kept = suffix_dedup.drop_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped with their near copies; the smallest id of a group is kept."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), percent=SIMILARITY_PERCENT)
