@@ -239,6 +239,6 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_column: str = "doc
     gone = repeated_lines(index, _line_references(docs, id_column, text_column, index.min_characters))
     gone = gone.groupBy("id").agg(F.collect_set("key").alias("gone"))
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return (texts.join(gone, "id", "left").select("id", "text", "gone")
+    return (texts.join(gone.hint("merge"), "id", "left").select("id", "text", "gone")
             .mapInArrow(_rewrite(index.min_characters), "id bigint, text string, n_lines bigint, n_dropped bigint")
             .select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_lines", "n_dropped"))

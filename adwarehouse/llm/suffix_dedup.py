@@ -306,9 +306,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     anchors = slices.mapInArrow(_anchors(shards), "shard bigint, slice bigint, marks binary")
     shared = (anchors.groupBy("shard").applyInArrow(_shared, "slice bigint, shard bigint, marks binary")
               .groupBy("slice").agg(F.collect_list(F.struct("shard", "marks")).alias("shared")))
-    fragments = slices.join(shared, "slice").select(*slices.columns, "shared").mapInArrow(_fragments(shards), FRAGMENTS)
+    fragments = slices.join(shared.hint("merge"), "slice").select(*slices.columns, "shared").mapInArrow(_fragments(shards), FRAGMENTS)
     spans = (fragments.groupBy("shard").applyInArrow(_match, "slice bigint, spans binary")
              .groupBy("slice").agg(F.collect_list("spans").alias("spans")))
-    return (slices.join(spans, "slice", "left").select(*slices.columns, "spans")
+    return (slices.join(spans.hint("merge"), "slice", "left").select(*slices.columns, "spans")
             .mapInArrow(_cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_column))

@@ -184,7 +184,7 @@ def mark_revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame
     digests = pages.where((F.octet_length(payload) >= min_bytes) & F.col("id").isNotNull()).select("id", F.unhex(F.sha2(payload, 256)).alias("digest"))
     shared = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     revisits = digests.join(shared, "digest").where("id < most").groupBy("id").agg(F.max("most").alias("refers_to"))
-    return pages.join(revisits, "id", "left").select("id", "url", "html", "refers_to")
+    return pages.join(revisits.hint("merge"), "id", "left").select("id", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",

@@ -23,36 +23,42 @@ from adwarehouse.sources.checkpoints import shared_folder
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """``df`` as a table of known size, which Spark can broadcast if it is small."""
+    """``df`` as a table in the shared folder."""
     path = shared_folder(df.sparkSession, "pipeline") + "/rows"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _without(docs: DataFrame, found: DataFrame, condition: str) -> DataFrame:
+    """``docs`` without the ids for which ``condition`` holds. As such lists grow with the corpus, they are joined by a shuffle."""
+    gone = found.where(condition).select("doc_id").distinct()
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the labels teach."""
     found = language_id.identify_languages(docs, language_id.train(docs))
-    return docs.join(_written(found.where("rejected").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found, "rejected")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (8 in 10 five-word shingles in common)."""
     found = near_dedup.near_duplicates(docs, percent=80, bands=32, rows=5)
-    return docs.join(_written(found.where("not kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found, "not kept")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = decontamination.contamination(docs, table(spark, folder, "benchmark"))
-    return docs.join(_written(found.where("n_hit > 0").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found, "n_hit > 0")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources does; the last document of a source's budget comes whole."""
     copies = mixing.mix_sources(docs).select("doc_id", mixing.copies_taken().alias("copies")).where("copies > 0")
-    copies = _written(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")))
+    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     again = F.explode(F.sequence(F.lit(1), "copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", again).select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").withColumn("copy", again).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
