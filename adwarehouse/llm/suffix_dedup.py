@@ -9,10 +9,10 @@ occurs in several documents travel, to the shard of that anchor.
 
 A shard sorts the suffixes of its fragments column by column: each round puts
 one more symbol in front of every suffix and updates the collection's
-Burrows-Wheeler transform and the common prefixes of neighbours from those of
-the round before, by passes in order of the symbols. Shards are small enough
-for their arrays to stay in memory. Strings whose suffixes share ``SPAN`` bytes
-are equal, and all but those in the first document are removed.
+Burrows-Wheeler transform from that of the round before, by a pass in order of
+the symbols. Shards are small enough for their arrays to stay in memory.
+Suffixes that have ``SPAN`` bytes in common with their neighbour begin with
+equal strings, and all of those but the first document's are removed.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ SEGMENT = "slice bigint, ids array<bigint>, ends binary, data binary, size bigin
 NOWHERE = np.iinfo(np.int64).max
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, level: int = 3) -> bytes:
     """Compressed bytes of an array, behind their number."""
     raw = np.ascontiguousarray(values).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(raw, asbytes=True)
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
@@ -91,7 +91,7 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in text_slices(batches, 1, SLICE):
         ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), ids, pa.array([pack(offsets)]), pa.array([pack(data)]), pa.array([data.size])], ["slice", "ids", "ends", "data", "size"])
+            [pa.array([number]), ids, pa.array([pack(offsets)]), pa.array([pack(data, level=5)]), pa.array([data.size])], ["slice", "ids", "ends", "data", "size"])
         number += 1
 
 
@@ -184,45 +184,36 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(x), kinds[k]) for x, (_, k) in zip(zip(*rows), fields)], [n for n, _ in fields])
 
 
-def range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The smallest of ``values[low..high]`` for each pair of bounds, both included."""
-    level = np.frexp(high - low + 1)[1] - 1
-    table = [values]
-    for k in range(int(level.max(initial=0))):
-        table.append(np.concatenate((np.minimum(table[-1][:-(1 << k)], table[-1][1 << k:]), table[-1][-(1 << k):])))
-    stacked = np.stack(table)
-    return np.minimum(stacked[level, low], stacked[level, high - (1 << level) + 1])
-
-
 def equal_spans(texts: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray:
     """A number for each string of ``span`` bytes in the rows of ``texts``, by row and start; equal for equal strings.
 
     Builds the collection's suffix order one symbol per text and round.
-    ``transform`` holds the symbol before each suffix, ``common`` what a
-    suffix shares with the one before it. Suffixes with one more symbol in
-    front are ordered by that symbol and then as they were, and two
-    neighbours among them share one byte more than all between them did.
+    ``transform`` holds the symbol before each suffix. Suffixes with one more
+    symbol in front are ordered by that symbol, and then as they were.
+    Prefixes that neighbours have in common follow from the final order, again
+    one column at a time and only for those that still agree.
     """
-    m = len(texts)
-    symbols = texts.astype(np.uint16) + 1  # 0 stands before a whole text
-    rows = np.arange(m, dtype=np.int32)
-    text, length, common = rows, np.zeros(m, np.int16), np.zeros(m, np.uint8)
-    transform = symbols[rows, lengths - 1]
+    m, width = len(texts), texts.shape[1] + 2
+    symbols = np.zeros((m, width), np.uint16)  # 0 stands before a whole text
+    symbols[:, 1:-1] = texts.astype(np.uint16) + 1
+    symbols = symbols.reshape(-1)
+    ends = (np.arange(m) * width + 1 + lengths).astype(np.int32)
+    suffixes = ends
     for _ in range(int(lengths.max())):
+        transform = symbols[suffixes - 1]
         order = np.argsort(transform, kind="stable")[np.count_nonzero(transform == 0):]
-        same = np.flatnonzero(transform[order[1:]] == transform[order[:-1]])
-        longer = np.zeros(m + len(order), np.uint8)
-        longer[m + 1 + same] = np.minimum(range_minima(common, order[same] + 1, order[same + 1]) + 1, span)
-        text = np.concatenate((rows, text[order]))
-        length = np.concatenate((np.zeros(m, np.int16), length[order] + np.int16(1)))
-        common = longer
-        before = lengths[text] - length - 1
-        transform = np.where(before >= 0, symbols[text, np.maximum(before, 0)], 0).astype(np.uint16)
-    groups = np.cumsum(common < span)
-    whole = length >= span
+        suffixes = np.concatenate((ends, suffixes[order] - np.int32(1)))
+    text = suffixes // width
+    whole = np.flatnonzero(ends[text] - suffixes >= span)
+    suffixes, text = suffixes[whole].astype(np.int64), text[whole]
+    agree = np.arange(1, len(suffixes))
+    for k in range(span):
+        agree = agree[symbols[suffixes[agree] + k] == symbols[suffixes[agree - 1] + k]]
+    new = np.ones(len(suffixes), dtype=bool)
+    new[agree] = False
+    out = np.empty(len(suffixes), np.int64)
     starts = np.concatenate(([0], np.cumsum(lengths - span + 1)))
-    out = np.empty(starts[-1], np.int64)
-    out[starts[text[whole]] + lengths[text[whole]] - length[whole]] = groups[whole]
+    out[starts[text] + suffixes - text * width - 1] = np.cumsum(new) - 1
     return out
 
 
@@ -272,10 +263,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             data, offsets, _, _ = _open(batch, i)
-            covered = np.zeros(data.size + 1, np.int32)
-            for x in batch.column(5)[i].as_py() or []:
-                spans = unpack(x, np.int64).reshape(2, -1)
-                covered += np.bincount(spans[0], minlength=data.size + 1).astype(np.int32) - np.bincount(spans[1], minlength=data.size + 1).astype(np.int32)
+            spans = np.concatenate([np.zeros((2, 0), np.int64), *(unpack(x, np.int64).reshape(2, -1) for x in batch.column(5)[i].as_py() or [])], axis=1)
+            covered = np.bincount(spans[0], minlength=data.size + 1) - np.bincount(spans[1], minlength=data.size + 1)
             gone = np.cumsum(covered[:-1]) > 0
             before = np.concatenate(([False], gone[:-1]))[:data.size]
             before[offsets[:-1][offsets[:-1] < data.size]] = False
