@@ -7,9 +7,9 @@ of n-gram hashes beside a table with one column per language, so one binary
 search gives a character's cost in every language. A document gets the language
 with the lowest mean cost per character, its cross-entropy.
 
-A document is rejected when its best cross-entropy lies further above the
-language's usual value than that of any labelled document, with some margin;
-short texts vary more and are given more room.
+A document is rejected when its best cross-entropy lies far above the
+language's usual value: by ``ALLOWANCE`` and, as short texts vary more, by the
+largest deviation for its length that labelled documents show.
 
 Only letters count, in small form; anything between them is one blank.
 """
@@ -32,8 +32,8 @@ ORDER = 5
 BLANK, EDGE = 32, 0
 #: Labelled documents per language, on average, that a model is fitted on. Bounds the model that goes to all tasks.
 TRAINING_DOCUMENTS = 2000
-#: Rejection starts at so many times the largest excess that a labelled document shows.
-MARGIN = 2.0
+#: Bits per character that a text may cost more than usual whatever its length. Unknown languages cost several more.
+ALLOWANCE = 1.5
 #: Characters whose joint likelihood the score compares between languages.
 SCORE_CHARACTERS = 20
 
@@ -88,8 +88,10 @@ class Model:
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
     unknown: float
-    usual: np.ndarray
+    limit: np.ndarray
+    """Highest cross-entropy of a long text that is not rejected, per language."""
     excess: np.ndarray
+    """What a text of one character may cost more; falls with the square root of the length."""
 
     @staticmethod
     def _find(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +201,7 @@ def _excess(model: Model):
 
 
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id",
-          documents: int = TRAINING_DOCUMENTS, margin: float = MARGIN) -> Model:
+          documents: int = TRAINING_DOCUMENTS, allowance: float = ALLOWANCE) -> Model:
     """Fit models on about ``documents`` whole texts per language, picked by a hash of their id.
 
     Rows without a text or language teach nothing.
@@ -219,10 +221,10 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     costs = picked.where(F.col("language").isin(model.languages)).mapInArrow(_excess(model), "language string, cost double, n bigint")
     costs = materialize(costs)
     usual = {r[0]: r[1] for r in costs.groupBy("language").agg(F.sum(F.col("cost") * F.col("n")) / F.sum("n")).collect()}
-    model.usual = np.array([usual[name] for name in model.languages])
+    model.limit = np.array([usual[name] for name in model.languages]) + allowance
     mean = F.coalesce(*[F.when(F.col("language") == name, F.lit(float(value))) for name, value in usual.items()])
     excess = {r[0]: r[1] for r in costs.groupBy("language").agg(F.max((F.col("cost") - mean) * F.sqrt("n"))).collect()}
-    model.excess = np.array([margin * max(excess[name], 1.0) for name in model.languages])
+    model.excess = np.array([max(excess[name], 0.0) for name in model.languages])
     return model
 
 
@@ -239,7 +241,7 @@ def _predict(model: Model):
                 least = own.min(axis=1)
                 cost[known] = least
                 score[known] = 1 / np.exp2(-SCORE_CHARACTERS * (own - least[:, None])).sum(axis=1)
-                odd[known] = (least - model.usual[best[known]]) * np.sqrt(counts[known]) > model.excess[best[known]]
+                odd[known] = (least - model.limit[best[known]]) * np.sqrt(counts[known]) > model.excess[best[known]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(cost, from_pandas=True), pa.array(odd)],
                 ["id", "language", "score", "cross_entropy", "rejected"])
