@@ -60,15 +60,16 @@ def with_payload_fields(df: DataFrame, keys: list[str], payload: str = PAYLOAD)
     return parsed.select(*[F.col(c) for c in df.columns], *fixed)
 
 
-def strict_payload_map(payload: str | Column = PAYLOAD) -> Column:
-    """The payload parsed under strict JSON as ``map<string,string>``.
+def strict_payload_map(payload: str | Column = PAYLOAD, values: str = "string") -> Column:
+    """The payload parsed under strict JSON as a map from keys to ``values``.
 
-    NULL unless the text starts as one JSON object; repeated keys stay as
-    repeated entries in document order. Trailing text is checked separately
-    by :func:`is_strict_json_object`.
+    NULL unless the text is exactly one JSON object; repeated keys stay as
+    repeated entries in document order. Read as the only element of an array,
+    as the parser would ignore text behind a lone object.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(col, "map<string,string>", _STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<map<string,{values}>>", _STRICT)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def is_strict_json_object(payload: str | Column = PAYLOAD) -> Column:
@@ -78,7 +79,4 @@ def is_strict_json_object(payload: str | Column = PAYLOAD) -> Column:
     NULL payloads give NULL.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    ends_object = col.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$")
-    return F.when(col.isNull(), F.lit(None)).otherwise(
-        strict_payload_map(col).isNotNull() & ends_object
-    )
+    return F.when(col.isNotNull(), strict_payload_map(col).isNotNull())

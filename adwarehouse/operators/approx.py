@@ -2,16 +2,15 @@
 
 These trade exactness for fixed-size state so they stay cheap over long
 ranges: HyperLogLog for distinct devices (also as stored, mergeable daily
-sketches), Greenwald-Khanna style quantiles, and Misra-Gries summaries for
+sketches), Greenwald-Khanna style quantiles, and frequent-items sketches for
 devices carrying a large share of a day's rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwarehouse.operators.marts import count_device_events
@@ -67,56 +66,18 @@ def approx_rows_per_device_quantiles(log: DataFrame, accuracy: int = 10_000) ->
                                         for i, n in enumerate(["q50", "q90", "q99"])], "max_rows")
 
 
-def _misra_gries(k: int, day_col: str = DAY, device_col: str = DEVICE):
-    """Per-partition Misra-Gries summary per day, keeping at most ``k`` counters a day.
-
-    Everything the summary needs is defined inside this closure, so Python
-    workers receive it by value and need only pandas.
-    """
-
-    def reduce_counters(summary: pd.Series) -> pd.Series:
-        # Subtract each day's (k+1)-th largest counter and drop what falls to zero.
-        parts = []
-        for _, s in summary.groupby(level=0, sort=False):
-            if len(s) > k:
-                cut = s.nlargest(k + 1).iloc[-1]
-                s = s[s > cut] - cut
-            parts.append(s)
-        return pd.concat(parts) if parts else summary
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf.groupby([day_col, device_col], sort=False).size()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            summary = reduce_counters(summary.astype("int64"))
-        if not summary.empty:
-            out = summary.rename("n").reset_index()
-            yield out[[day_col, device_col, "n"]]
-
-    return summarize
-
-
-def approx_heavy_devices(log: DataFrame, share: float = 0.01, k: int = 200) -> DataFrame:
+def approx_heavy_devices(log: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Devices carrying at least ``share`` of a day's rows (with a non-NULL device).
 
-    Pass 1 keeps a Misra-Gries summary of ``k`` counters per day in every
-    task and merges them; any device above 1/(k+1) of a day survives. Pass 2
-    counts only those candidates exactly (at most ``k`` per day, a bounded
-    broadcast). No shuffle of the full (day, device) key space is needed.
+    One frequent-items sketch per day keeps up to ``counters`` devices, or 100
+    for each device that can reach the share if that is more. Its counts are
+    too high by at most about 1.4 rows in ``counters``, so no device is missed.
     """
-    rows = log.where(F.col(DEVICE).isNotNull()).select(DAY, DEVICE)
-    partial = rows.mapInPandas(_misra_gries(k), f"{DAY} string, {DEVICE} string, n long")
-    merged = partial.groupBy(DAY, DEVICE).agg(F.sum("n").alias("n"))
-    ranked = merged.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(DAY).orderBy(F.col("n").desc(), F.col(DEVICE))))
-    candidates = ranked.where(F.col("_r") <= k).select(DAY, DEVICE)
-    exact = rows.join(F.broadcast(candidates), [DAY, DEVICE], "left_semi").groupBy(DAY, DEVICE).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    totals = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("_day_rows"))
-    j = exact.join(totals, DAY)
-    out = j.withColumn("share", (F.col("_rows") / F.col("_day_rows")).cast("double"))
-    return out.where(F.col("share") >= share).select(
-        DAY, DEVICE, F.col("_rows").cast("double").alias("approx_rows"), "share")
-
-
+    most = math.ceil(1 / share) * 2
+    rows = log.where(F.col(DEVICE).isNotNull())
+    top = F.expr(f"approx_top_k({DEVICE}, {most}, {max(counters, 50 * most)})")
+    days = rows.groupBy(DAY).agg(top.alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    found = days.select(DAY, "_rows", F.explode("_top").alias("_d"))
+    part = (F.col("_d.count") / F.col("_rows")).cast("double")
+    return found.where(part >= share).select(
+        DAY, F.col("_d.item").alias(DEVICE), F.col("_d.count").cast("double").alias("approx_rows"), part.alias("share"))

@@ -19,19 +19,19 @@ def registration_links(log: DataFrame) -> DataFrame:
     return rows.where(ok).distinct()
 
 
-def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Least device of each device's component in the device-account graph.
 
     Min-label propagation with pointer jumping: accounts take the least label
     of their devices, devices the least label of their accounts, then every
     device also takes its label's own label (labels are device ids), which
-    shortens long chains to about log-many rounds. Each round is checkpointed
+    shortens long chains to about log-many rounds; it ends when no label changes. ``links`` are read in
+    each round, so they should be materialized. Each round is checkpointed
     to cut the growing lineage; a label shared by a huge component is a
     skewed join key that adaptive execution splits.
     """
-    links = materialize(links.select(DEVICE, "account"))
     labels = materialize(links.select(DEVICE).distinct().withColumn("label", F.col(DEVICE)))
-    for _ in range(max_iterations):
+    while True:
         acc = links.join(labels, DEVICE).groupBy("account").agg(F.min("label").alias("label"))
         back = links.join(acc, "account").groupBy(DEVICE).agg(F.min("label").alias("_new"))
         prop = labels.join(back, DEVICE, "left").select(
@@ -43,13 +43,12 @@ def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFra
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.select(DEVICE, "label")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def identity_clusters(log: DataFrame) -> DataFrame:
     """One row per linked device: its cluster (least device id) and the cluster's sizes."""
-    links = registration_links(log)
+    links = materialize(registration_links(log))
     labels = connected_components(links)
     sizes_dev = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
     sizes_acc = (links.join(labels, DEVICE).groupBy("label")

@@ -85,7 +85,7 @@ class CustomerMarts:
     The rows are reduced once to distinct (day, six dimensions, device) with
     their event counts; that much smaller result is persisted and both marts
     are aggregated from it. Use as a context manager so the cache is always
-    released.
+    cleared.
     """
 
     def __init__(self, customer: DataFrame):
@@ -100,14 +100,14 @@ class CustomerMarts:
     def cube(self) -> DataFrame:
         return counts_from_device_level(self.device_level, CUBE_DIMS, CUBE_MART_COLUMNS)
 
-    def release(self) -> None:
+    def unpersist(self) -> None:
         self.device_level.unpersist()
 
     def __enter__(self) -> "CustomerMarts":
         return self
 
     def __exit__(self, *exc) -> None:
-        self.release()
+        self.unpersist()
 
 
 def dm_customer_rollup(customer: DataFrame) -> DataFrame:

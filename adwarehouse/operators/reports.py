@@ -175,15 +175,18 @@ def source_volume_anomalies(customer: DataFrame, log_days: DataFrame,
               .groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") == window_days)
               .join(days, DAY, "left_semi").select(DAY))
-    spread = cur.select("sources", F.col("devices").alias("_v"), F.col(DAY).alias("_from"), ks)
-    sums = (spread.select(_shift("_from", F.col("_k")).alias(DAY), "sources", "_v")
+    earlier = cur.select("sources", F.col("devices").alias("_v"), F.col(DAY).alias("_from"), ks)
+    sums = (earlier.select(_shift("_from", F.col("_k")).alias(DAY), "sources", "_v")
             .groupBy(DAY, "sources").agg(F.sum("_v").alias("_s"), F.sum(F.col("_v") * F.col("_v")).alias("_q"))
             .join(judged, DAY, "left_semi"))
     n = float(window_days)
+    # Whole numbers, so that a constant series has no deviation at any size.
+    total = F.col("_s").cast("decimal(19,0)")
+    spread = F.lit(window_days).cast("decimal(3,0)") * F.col("_q").cast("decimal(34,0)") - total * total
     j = sums.join(cur, [DAY, "sources"], "left").select(
         DAY, "sources", F.coalesce(F.col("devices"), F.lit(0)).cast("bigint").alias("devices"),
         (F.col("_s") / n).alias("mean"),
-        F.sqrt(F.greatest(F.lit(0.0), (F.col("_q") - F.col("_s") * F.col("_s") / n) / (n - 1))).alias("stddev"))
+        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("stddev"))
     out = j.where((F.col("stddev") > 0)
                   & (F.abs(F.col("devices") - F.col("mean")) > threshold * F.col("stddev")))
     return out.select(DAY, "sources", "devices", F.col("mean").cast("double"),
@@ -198,7 +201,7 @@ def customer_demographics_daily(customer_with_band: DataFrame) -> DataFrame:
     day_devices = customer_with_band.groupBy(DAY).agg(_distinct_devices("_day_devices"))
     return per.join(day_devices, DAY).select(
         DAY, "age_range", "gender", "devices", "rows",
-        (F.col("devices") / F.col("_day_devices")).cast("double").alias("share"))
+        F.try_divide("devices", "_day_devices").cast("double").alias("share"))
 
 
 def age_band_report(customer_with_band: DataFrame, bands: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def test_heavy_devices_found(spark):
     per = rows.groupBy("bdp_day", "device_num").count()
     tot = rows.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("t"))
     shares = {(r.bdp_day, r.device_num): r["count"] / r.t for r in per.join(tot, "bdp_day").collect()}
-    got = {(r.bdp_day, r.device_num): r for r in approx.approx_heavy_devices(log, k=200).collect()}
+    got = {(r.bdp_day, r.device_num): r for r in approx.approx_heavy_devices(log).collect()}
     must = {k for k, s in shares.items() if s >= 0.01}
     assert must <= set(got)
     for k, r in got.items():
@@ -75,12 +75,12 @@ def test_heavy_devices_found(spark):
         assert abs(r.share - shares[k]) <= 0.005
 
 
-def test_misra_gries_small_k_keeps_true_heavy_hitters(spark):
+def test_one_heavy_device_among_light_ones(spark):
     # Made-up log: one device with 30% of a day's rows among 200 light ones.
     rows = [("s", "00", "hot", "1", "a", "c", None, 1, "20240101")] * 300
     rows += [("s", "00", f"d{i}", "1", "a", "c", None, 1, "20240101") for i in range(700)]
     log = small_log(spark, rows).repartition(4)
-    got = {r.device_num for r in approx.approx_heavy_devices(log, share=0.2, k=4).collect()}
+    got = {r.device_num for r in approx.approx_heavy_devices(log, share=0.2).collect()}
     assert got == {"hot"}
 
 

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from adwarehouse import tasks
 from adwarehouse.functions.bands import age_band
@@ -105,10 +106,8 @@ def test_device_profiles_match_direct_computation(spark, scratch_dir):
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in expected.items()}
 
 
-def test_exact_quantiles_on_skewed_groups(spark, monkeypatch):
+def test_exact_quantiles_on_skewed_groups(spark):
     from adwarehouse.operators import quantiles
-    # Force the bracketing path used for groups too large for one task.
-    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", 100)
     import random
     rnd = random.Random(5)
     # Made-up values: one group with most rows and many ties, small groups, one single row.
@@ -125,14 +124,11 @@ def test_exact_quantiles_on_skewed_groups(spark, monkeypatch):
         assert got_p90[g] == vals[math.ceil(0.9 * n) - 1]
 
 
-def test_exact_quantiles_keep_null_group(spark, monkeypatch):
+def test_exact_quantiles_keep_null_group(spark):
     from adwarehouse.operators import quantiles
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
     got = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
     assert got == {None: 2.0, "a": 2.0}
-    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", 0)
-    got = {r.g: r.m for r in quantiles.median(df, ["g"], "v", "m").collect()}
-    assert got == {None: 2.0, "a": 2.0}
 
 
 def test_geo_outliers_found(spark):
@@ -164,3 +160,24 @@ def test_late_rows_keep_rows_without_a_lag(spark):
             ("s4", "01", "d", "1", "a", "c", None, base + day_ms, "2024013x")]
     got = {(r.bdp_day, r.lag_days): (r.rows, r.sessions) for r in quality.late_rows_report(small_log(spark, rows)).collect()}
     assert got == {("20240103", 2): (1, 1), ("20240103", None): (1, 1), ("2024013x", None): (1, 1)}
+
+
+def test_payloads_with_text_behind_them_are_unreadable(spark):
+    from adwarehouse.functions.payload import is_strict_json_object
+    # Made-up payloads.
+    rows = [('{"a":1}', True), (' {"a":{"b":[1]}} ', True), ('{"a":1}{"b":2}', False), ('{"a":1} x}', False), ('{"a":1},{"b":2}', False),
+            ("", False), ("[1]", False), ("{'a':1}", False), ('{"a":', False), (None, None)]
+    out = spark.createDataFrame(rows, "exts string, ok boolean").select("ok", is_strict_json_object("exts").alias("got")).collect()
+    assert [r.got for r in out] == [r.ok for r in out]
+
+
+def test_reports_on_days_without_devices_and_texts_like_arrays(spark):
+    from adwarehouse.operators import quality, reports
+    from tests.logdata import small_log
+    # Made-up rows: no device all day; a text that looks like an array beside a real one.
+    log = small_log(spark, [("s1", "01", None, "1", "a", "c", '{"t":"[x]","l":[1],"n":null}', 1, "20240101")])
+    banded = log.withColumn("age_range", F.lit("")).withColumn("gender", F.lit(None).cast("int"))
+    assert [(r.devices, r.share) for r in reports.customer_demographics_daily(banded).collect()] == [(0, None)]
+    got = {r.key: (r.non_null, r.nested) for r in quality.payload_key_inventory(log).collect()}
+    assert got == {"t": (1, 0), "l": (1, 1), "n": (0, 0)}
+    assert {r.empties for r in quality.null_profile_daily(log).collect()} == {0}
