@@ -71,21 +71,15 @@ def stream_customer_subject(spark: SparkSession, source: str, table: str, checkp
 
 
 def stream_dedup_log(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     state_days: int | None = None, available_now: bool = True) -> DataFrame:
+                     available_now: bool = True) -> DataFrame:
     """Pass each distinct whole row on once, whatever batches its copies arrive in.
 
-    Seen rows are kept in the stream's state store. With ``state_days`` the
-    state is bounded by a watermark on the load day (copies share it), which
-    suits a log that arrives in load-day order; without it every row ever
-    seen is remembered, which is exact for any arrival order.
+    The state store remembers a SHA-256 of every row ever seen, which is exact
+    for any order of arrival and far smaller than the rows.
     """
-    stream = read_log_stream(spark, source)
-    if state_days is not None:
-        stream = (stream.withColumn("_load_ts", F.to_timestamp(F.col(S.DAY), "yyyyMMdd"))
-                  .withWatermark("_load_ts", f"{int(state_days)} days"))
-        deduped = stream.dropDuplicates(S.LOG_COLUMNS + ["_load_ts"]).drop("_load_ts")
-    else:
-        deduped = stream.dropDuplicates(S.LOG_COLUMNS)
+    row = F.to_json(F.struct(*S.LOG_COLUMNS))  # leaves out NULLs, so they differ from empty text
+    deduped = (read_log_stream(spark, source).withColumn("_row", F.unhex(F.sha2(row, 256)))
+               .dropDuplicates(["_row"]).drop("_row"))
     _run(deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy(S.DAY).outputMode("append").option("path", table), available_now)
     return _read_or_empty(spark, table, S.LOG_SCHEMA)
@@ -93,9 +87,9 @@ def stream_dedup_log(spark: SparkSession, source: str, table: str, checkpoint: s
 
 # --- exact aggregates from batch increments ---------------------------------
 
-def _write_increment(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_increment(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
@@ -122,7 +116,7 @@ def stream_customer_sources_mart(spark: SparkSession, source: str, table: str, c
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = subjects.of_stage(batch, S.CUSTOMER)
         inc = rows.groupBy(*dims, S.DEVICE).agg(F.count(S.DEVICE).alias("events"))
-        _write_increment(inc, inc_path, batch_id)
+        _write_increment(inc, inc_path, batch_id, S.DAY)
         days = [r[0] for r in inc.select(S.DAY).distinct().collect()]
         if not days:
             return
@@ -205,37 +199,32 @@ def stream_hourly_stage_counts(spark: SparkSession, source: str, table: str, che
                                watermark: str = "45 days", available_now: bool = True) -> DataFrame:
     """Event-time hourly counts per known stage: rows and exact distinct devices.
 
-    Windows are one UTC hour of ``ct``. The watermark bounds the state and is
-    wide enough that late rows are still counted. The stateful step keeps
-    (window, stage, device) row counts; each batch stores the updated counts
-    under its batch id, and the result takes the latest count of every key.
+    Windows are one UTC hour of ``ct``. Each batch stores its own (window,
+    stage, device) counts under its batch id, and the result sums them, so no
+    row is ever too late. The watermark only reports how far event time has
+    come; no state depends on it.
     """
     events = (read_log_stream(spark, source)
               .where(F.col("ct").isNotNull() & F.col(S.STATUS).isin(S.KNOWN_STAGES))
               .withColumn("event_time", F.timestamp_millis("ct"))
               .withWatermark("event_time", watermark))
-    counts = events.groupBy(F.window("event_time", "1 hour"), S.STATUS, S.DEVICE).agg(
-        F.count(F.lit(1)).alias("rows"))
     path = f"{table}/_counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            (F.unix_millis(F.col("window.start"))).alias("window_start"), S.STATUS, S.DEVICE, "rows")
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        counts = batch.groupBy(F.window("event_time", "1 hour"), S.STATUS, S.DEVICE).agg(F.count(F.lit(1)).alias("rows"))
+        _write_increment(counts.select(F.unix_millis(F.col("window.start")).alias("window_start"), S.STATUS, S.DEVICE, "rows"), path, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply)
+    _run(events.writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint), available_now)
     return hourly_stage_counts_table(spark, table)
 
 
 def hourly_stage_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly counts: the latest stored count of each (window, stage, device)."""
+    """Current hourly counts: the sum over all batches."""
     path = f"{table}/_counts"
     schema = "window_start long, delivery_status string, device_num string, rows long, batch_id long"
-    latest = _read_or_empty(spark, path, schema).groupBy("window_start", S.STATUS, S.DEVICE).agg(
-        F.max_by("rows", "batch_id").alias("rows"))
-    return latest.groupBy("window_start", S.STATUS).agg(
+    counts = _read_or_empty(spark, path, schema).groupBy("window_start", S.STATUS, S.DEVICE).agg(F.sum("rows").alias("rows"))
+    return counts.groupBy("window_start", S.STATUS).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count(S.DEVICE).cast("bigint").alias("devices"))
 

@@ -99,3 +99,14 @@ def test_stream_registrations_match_batch(spark, scratch_dir):
         F.count_distinct("delivery_session").alias("sessions"))
     assert _rows(out) == _rows(batch)
     assert _rows(streams.register_rows(spark, table)) == _rows(reg)
+
+
+def test_a_wrong_future_clock_makes_no_later_row_late(spark, scratch_dir):
+    from tests.logdata import small_log
+    src, table, progress = (os.path.join(scratch_dir, x) for x in ("in", "hours", "c"))
+    hour = 3_600_000
+    # Made-up rows: one sixty days ahead, then in the next run one on time.
+    for k, ct in enumerate((60 * 24 * hour, hour)):
+        small_log(spark, [(f"s{k}", "03", "d", "1", "a", "c", None, ct, "20240101")]).write.mode("append").parquet(src)
+        out = streams.stream_hourly_stage_counts(spark, src, table, progress)
+    assert {(r.window_start, r.rows, r.devices) for r in out.collect()} == {(60 * 24 * hour, 1, 1), (hour, 1, 1)}
