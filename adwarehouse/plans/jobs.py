@@ -26,6 +26,10 @@ SUBJECT_STAGES = {"customer": S.CUSTOMER, "exposure": S.EXPOSURE,
                   "click": S.CLICK, "register": S.REGISTER}
 
 
+#: Ledger entry under which a run notes its start from scratch and its end.
+RUN = "run"
+
+
 class DaySet:
     """The load days a run covers: a ``[begin, end)`` range or an explicit list."""
 
@@ -40,29 +44,11 @@ class DaySet:
             validate_range(begin, end)
             self.days = range_days(begin, end)
             self.predicate = in_range(begin, end)
-        self.key = ",".join(self.days) if days is not None else f"{begin}..{end}"
 
     def apply(self, df: DataFrame) -> DataFrame:
         return df.where(self.predicate)
 
 
-def stage_day_counts(log: DataFrame, days: DaySet, stages: dict[str, str]) -> DataFrame:
-    """Rows per (bdp_day, subject) for the given subject -> stage map; one pass.
-
-    Reads only the stage and day columns; the result has at most
-    days x subjects rows.
-    """
-    code_to_subject = F.create_map(*[x for s, c in stages.items() for x in (F.lit(c), F.lit(s))])
-    rows = days.apply(log).where(F.col(S.STATUS).isin(list(stages.values())))
-    return (rows.groupBy(S.DAY, F.try_element_at(code_to_subject, F.col(S.STATUS)).alias("subject"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .select(S.DAY, "subject", "rows"))
-
-
-def _written_days(counts: list, subject: str) -> list[str]:
-    return [r[S.DAY] for r in counts if r["subject"] == subject]
-
-
 def _record(wh: Warehouse, job: str, table_key: str, days: list[str]) -> None:
     """Note in the run ledger that ``table_key`` finished for ``days`` (one small file)."""
     spark = wh.spark
@@ -73,13 +59,15 @@ def _record(wh: Warehouse, job: str, table_key: str, days: list[str]) -> None:
     tables.append_rows(df, name)
 
 
-def finished(wh: Warehouse, job: str, table_key: str, days: list[str]) -> bool:
-    """Whether the ledger shows ``table_key`` finished for all ``days`` under ``job``."""
-    done = (wh.spark.table(wh.table("run_ledger", partition_by=None))
-            .where((F.col("job") == job) & (F.col("table_name") == table_key)
-                   & F.col(S.DAY).isin(days))
-            .select(S.DAY).distinct().count())
-    return done == len(set(days))
+def unfinished_days(wh: Warehouse, job: str, table_key: str, days: list[str]) -> list[str]:
+    """Of ``days``, those for which ``table_key`` was not written since the last whole run of ``job``."""
+    is_run = F.col("table_name") == RUN
+    entries = (wh.spark.table(wh.table("run_ledger", partition_by=None))
+               .where((F.col("job") == job) & F.col("table_name").isin(table_key, RUN) & F.col(S.DAY).isin(days))
+               .groupBy(S.DAY).agg(F.max(F.when(~is_run, F.col("finished_at"))).alias("written"),
+                                   F.max(F.when(is_run, F.col("finished_at"))).alias("run")))
+    done = {r[0] for r in entries.where("written > run or (written is not null and run is null)").select(S.DAY).collect()}
+    return [day for day in days if day not in done]
 
 
 def build_subject(log: DataFrame, subject: str, days: DaySet,
@@ -100,34 +88,31 @@ def build_subject(log: DataFrame, subject: str, days: DaySet,
 def write_subjects(
     wh: Warehouse, log: DataFrame, days: DaySet, which: list[str],
     as_of_year: int | None = None, job: str | None = None, resume: bool = False,
-    rebalance: bool = True, parallel: int = 4,
-) -> list:
-    """Rebuild the chosen subject tables for ``days``; returns rows per (day, subject).
+    parallel: int = 4,
+) -> None:
+    """Rebuild the chosen subject tables for ``days``.
 
     One plan per subject over all days; the independent subject writes are
     submitted as concurrent Spark jobs (up to ``parallel``), so the scheduler
-    can overlap them. With ``resume`` a subject the ledger shows as finished
-    for this job is skipped. ``rebalance`` shuffles rows by day before
-    writing to bound the files per day; pass False when the log is laid out
-    by day (see :func:`adwarehouse.sources.log.laid_out_by_day`). The first
+    can overlap them. With ``resume`` only the days that the ledger does not
+    show as written by the unfinished run of this job are rebuilt. The first
     failure is raised after the other writes have ended.
     """
-    counts = stage_day_counts(log, days, {s: SUBJECT_STAGES[s] for s in which}).collect()
-    todo = [s for s in which if not (resume and job and finished(wh, job, s, days.days))]
+    todo = {s: days for s in which}
+    if resume and job:
+        left = {s: unfinished_days(wh, job, s, days.days) for s in which}
+        todo = {s: days if own == days.days else DaySet(days=own) for s, own in left.items() if own}
     names = {s: wh.table(s) for s in todo}
     if job:
         wh.table("run_ledger", partition_by=None)
     ledger_lock = threading.Lock()
 
     def write(subject: str) -> None:
-        tables.overwrite_days(
-            build_subject(log, subject, days, as_of_year), names[subject],
-            requested_days=days.days, written_days=_written_days(counts, subject),
-            rebalance=rebalance,
-        )
+        own = todo[subject]
+        tables.overwrite_days(build_subject(log, subject, own, as_of_year), names[subject], own.days)
         if job:
             with ledger_lock:
-                _record(wh, job, subject, days.days)
+                _record(wh, job, subject, own.days)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo) or 1))) as pool:
         futures = [pool.submit(write, s) for s in todo]
@@ -135,14 +120,13 @@ def write_subjects(
     for e in errors:
         if e is not None:
             raise e
-    return counts
 
 
 def subject_job(wh: Warehouse, log: DataFrame, subject: str, begin: str, end: str,
-                as_of_year: int | None = None, rebalance: bool = True) -> DataFrame:
+                as_of_year: int | None = None) -> DataFrame:
     """Build one subject table for a day range and return its rows for that range."""
     days = DaySet(begin, end)
-    write_subjects(wh, log, days, [subject], as_of_year, rebalance=rebalance)
+    write_subjects(wh, log, days, [subject], as_of_year)
     return days.apply(wh.read(subject))
 
 
@@ -168,8 +152,21 @@ def generic_subject_job(wh: Warehouse, log: DataFrame, table_key: str, stage: st
     days = DaySet(begin, end)
     out = subjects.dw_subject_for_stage(days.apply(log), stage, keys)
     name = wh.table(table_key, out.schema)
-    counts = stage_day_counts(log, days, {table_key: stage}).collect()
-    tables.overwrite_days(out, name, days.days, _written_days(counts, table_key))
+    tables.overwrite_days(out, name, days.days)
+    return days.apply(wh.read(table_key))
+
+
+def custom_subject_job(wh: Warehouse, source: DataFrame, table_key: str, exprs: list[str], predicate: Column | str,
+                       begin: str, end: str, partitions: int | None = None) -> DataFrame:
+    """Store a subject of the caller's own: SQL expressions over ``source`` and a predicate that may use their names.
+
+    Replaces the table's days in the range and returns them. ``exprs`` must
+    yield ``bdp_day``. ``partitions`` sets the number of tasks that write.
+    """
+    days = DaySet(begin, end)
+    condition = F.expr(predicate) if isinstance(predicate, str) else predicate
+    out = subjects.dw_subject(days.apply(source), exprs, condition)
+    tables.overwrite_days(out, wh.table(table_key, out.schema), days.days, partitions)
     return days.apply(wh.read(table_key))
 
 
@@ -177,10 +174,8 @@ def refresh_marts(wh: Warehouse, days: DaySet, job: str | None = None) -> None:
     """Rebuild both customer marts for ``days`` from one read of the stored customer table."""
     customer = days.apply(wh.read("customer"))
     with CustomerMarts(customer) as marts:
-        # Days with customer rows, read from the persisted device-level rows.
-        written = [r[0] for r in marts.device_level.select(S.DAY).distinct().collect()]
-        tables.overwrite_days(marts.sources, wh.table("customer_sources"), days.days, written)
-        tables.overwrite_days(marts.cube, wh.table("customer_cube"), days.days, written)
+        tables.overwrite_days(marts.sources, wh.table("customer_sources"), days.days)
+        tables.overwrite_days(marts.cube, wh.table("customer_cube"), days.days)
     if job:
         for key in MART_TABLES:
             _record(wh, job, key, days.days)
@@ -197,8 +192,7 @@ def event_mart_job(wh: Warehouse, log: DataFrame, table_key: str, stage: str,
     if days is None:
         tables.overwrite_days(out, name)
         return wh.read(table_key)
-    counts = stage_day_counts(log, days, {table_key: stage}).collect()
-    tables.overwrite_days(out, name, days.days, _written_days(counts, table_key))
+    tables.overwrite_days(out, name, days.days)
     return days.apply(wh.read(table_key))
 
 
@@ -209,29 +203,36 @@ def customer_marts_job(wh: Warehouse, begin: str, end: str) -> DataFrame:
     return days.apply(wh.read("customer_cube"))
 
 
+def run_name(as_of_year: int | None) -> str:
+    """The ledger's name for warehouse runs with one reference year."""
+    return f"warehouse:{as_of_year}"
+
+
 def daily_warehouse_run(wh: Warehouse, log: DataFrame, begin: str | None = None,
                         end: str | None = None, as_of_year: int | None = None,
-                        days: list[str] | None = None, resume: bool = False,
-                        rebalance: bool = True) -> DataFrame:
+                        days: list[str] | None = None, resume: bool = False) -> DataFrame:
     """Split the log into the four subjects, then refresh both marts from the
     stored customer table. Returns the source mart rows of the run's days.
 
-    Rerunning the same days gives the same tables; with ``resume`` the
-    subjects already recorded as finished for this run are not rewritten.
+    Rerunning the same days gives the same tables. With ``resume`` a run that
+    stopped part way goes on: what it had written of the subjects is kept. Days
+    whose last run came to its end are rebuilt, as their log may have changed.
     """
     dayset = DaySet(begin, end, days)
-    job = f"warehouse:{dayset.key}:{as_of_year}"
-    write_subjects(wh, log, dayset, SUBJECT_TABLES, as_of_year, job=job, resume=resume,
-                   rebalance=rebalance)
+    job = run_name(as_of_year)
+    if not resume:
+        _record(wh, job, RUN, dayset.days)
+    write_subjects(wh, log, dayset, SUBJECT_TABLES, as_of_year, job=job, resume=resume)
     refresh_marts(wh, dayset, job=job)
+    _record(wh, job, RUN, dayset.days)
     return dayset.apply(wh.read("customer_sources"))
 
 
 def backfill_subjects(wh: Warehouse, log: DataFrame, begin: str, end: str,
-                      as_of_year: int | None = None, rebalance: bool = True) -> DataFrame:
+                      as_of_year: int | None = None) -> DataFrame:
     """Rebuild all four subject tables for a long range; returns rows per (day, subject)."""
     days = DaySet(begin, end)
-    write_subjects(wh, log, days, SUBJECT_TABLES, as_of_year, rebalance=rebalance)
+    write_subjects(wh, log, days, SUBJECT_TABLES, as_of_year)
     return written_row_counts(wh, days, SUBJECT_TABLES)
 
 

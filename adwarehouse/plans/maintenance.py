@@ -27,8 +27,9 @@ def load_raw_log(wh: Warehouse, log: DataFrame, quarantine_key: str = "quarantin
     q_schema = T.StructType(S.LOG_SCHEMA.fields[:-1] + [T.StructField("reason", T.StringType()),
                                                         S.LOG_SCHEMA.fields[-1]])
     qname = wh.table(quarantine_key, q_schema)
-    tables.overwrite_days(rejected, qname)
-    tables.overwrite_days(accepted, wh.table("raw_log"))
+    days = [r[0] for r in log.select(S.DAY).distinct().collect()]
+    tables.overwrite_days(rejected, qname, days)
+    tables.overwrite_days(accepted, wh.table("raw_log"), days)
     rej_counts = rejected.groupBy(S.DAY, "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rejected"))
     loaded = accepted.groupBy(S.DAY).agg(F.count(F.lit(1)).cast("bigint").alias("loaded"))
     return rej_counts.join(loaded, S.DAY, "left").select(
@@ -49,7 +50,7 @@ def restate_redelivered_days(wh: Warehouse, redelivery: DataFrame,
         return wh.read("customer_sources")
     dayset = jobs.DaySet(days=days)
     tables.overwrite_days(redelivery.select(*S.LOG_COLUMNS), wh.table("raw_log"),
-                          requested_days=days, written_days=days)
+                          requested_days=days)
     raw = wh.read("raw_log")
     jobs.write_subjects(wh, raw, dayset, SUBJECT_TABLES, as_of_year)
     jobs.refresh_marts(wh, dayset)
@@ -88,15 +89,13 @@ PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields if f.name not in ("seen
 _ATTRS = ["sources", "channels", "device_type", "area_code", "age_range", "gender"]
 
 
-def _day_profiles(customer_rows: DataFrame, by_day: bool = False) -> DataFrame:
-    """Per device (and day, with ``by_day``): the latest attributes by
-    (day, ct, session, payload) and the days seen."""
+def _day_profiles(customer_rows: DataFrame) -> DataFrame:
+    """Per device: the latest attributes by (day, ct, session, payload) and the days seen."""
     c = (customer_rows.where(F.col(S.DEVICE).isNotNull() & (F.col(S.DEVICE) != ""))
          .withColumn("age_range", age_band("age")))
     order = F.struct(F.col(S.DAY), F.col("ct"), F.col(S.SESSION), F.col("exts"))
     attrs = F.struct(*[F.col(a) for a in _ATTRS])
-    keys = [S.DEVICE, S.DAY] if by_day else [S.DEVICE]
-    return c.groupBy(*keys).agg(
+    return c.groupBy(S.DEVICE).agg(
         F.max_by(attrs, order).alias("_a"), F.max(order).alias("_order"),
         F.array_sort(F.collect_set(S.DAY)).alias("seen_days"))
 
@@ -145,15 +144,8 @@ def customer_rows_with_payload(log: DataFrame, as_of_year: int | None = None) ->
 
 def build_device_profiles(wh: Warehouse, log: DataFrame, as_of_year: int | None = None,
                           table_key: str = "device_profile") -> DataFrame:
-    """Merge the customer rows into the profile table one load day at a time, in day order.
-
-    Each device's latest row per day is found once for all days (and
-    checkpointed); the daily merges then read only those small summaries.
-    """
-    per_day = materialize(_day_profiles(customer_rows_with_payload(log, as_of_year), by_day=True))
-    days = sorted(r[0] for r in per_day.select(S.DAY).distinct().collect())
-    for day in days:
-        merge_day_profiles(wh, per_day.where(F.col(S.DAY) == day), table_key)
+    """Merge the customer rows of all their days into the profile table, which is rewritten once."""
+    merge_device_profiles(wh, customer_rows_with_payload(log, as_of_year), table_key)
     return device_profiles(wh, table_key)
 
 

@@ -18,21 +18,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def laid_out_by_day(spark: SparkSession, path: str) -> bool:
-    """Whether a log folder holds ``bdp_day=...`` sub-folders (one listing of the root).
-
-    Subjects written from such a log need no shuffle to keep files per day
-    bounded: every input split holds one day and writes one file of it.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-        return False
-    return any(st.isDirectory() and st.getPath().getName().startswith(f"{DAY}=")
-               for st in fs.listStatus(p))
-
-
 def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A catalog table by name, or a Parquet folder by path."""
     if "/" in name_or_path:

@@ -4,7 +4,8 @@ Tables are Parquet tables in the session catalog, partitioned by
 ``bdp_day`` and created with ``partitionOverwriteMode=dynamic`` so an
 overwrite replaces exactly the days it carries rows for. Requested days that
 produced no rows are cleared with a static ``INSERT OVERWRITE ... PARTITION``
-of an empty result, so Spark itself removes the stale day. Columns are
+of an empty result, so Spark itself removes the stale day; days the table
+never had cost nothing. Columns are
 always placed by name.
 """
 
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +76,11 @@ def rebalance_days(df: DataFrame) -> DataFrame:
 
 
 def clear_days(spark: SparkSession, name: str, days: list[str]) -> None:
-    """Empty the given days of a table (they read as having no rows)."""
+    """Empty those of the given days that the table holds."""
+    if not days:
+        return
+    held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    days = [day for day in days if day in held]
     if not days:
         return
     schema = spark.table(name).schema
@@ -93,29 +99,25 @@ def clear_days(spark: SparkSession, name: str, days: list[str]) -> None:
         spark.catalog.dropTempView(view)
 
 
-def overwrite_days(
-    df: DataFrame,
-    name: str,
-    requested_days: list[str] | None = None,
-    written_days: list[str] | None = None,
-    rebalance: bool = True,
-) -> None:
+def overwrite_days(df: DataFrame, name: str, requested_days: list[str] | None = None, partitions: int | None = None) -> None:
     """Replace the days ``df`` carries in table ``name``; other days keep their rows.
 
-    ``requested_days`` that end up without rows are cleared. The days that
-    got rows are ``written_days`` when the caller knows them, else they are
-    found with a small distinct-day query (bounded by the days requested).
+    ``requested_days`` that end up without rows are cleared; which days got
+    rows is observed during the write. Rows are spread over tasks by size, or
+    over ``partitions`` tasks when a number is given.
     """
-    spark = df.sparkSession
-    target = table_columns(spark, name)
-    out = df.select(*target)
-    if rebalance:
-        out = rebalance_days(out)
+    out = df.select(*table_columns(df.sparkSession, name))
+    seen = Observation()
+    if requested_days:
+        out = out.observe(seen, F.collect_set(DAY).alias("days"))
+    out = out.repartition(partitions) if partitions else rebalance_days(out)
     out.write.insertInto(name, overwrite=True)
     if requested_days:
-        if written_days is None:
-            written_days = [r[0] for r in df.select(DAY).distinct().collect()]
-        clear_days(spark, name, sorted(set(requested_days) - set(written_days)))
+        try:
+            written = seen.get["days"]
+        except Py4JJavaError:  # Spark drops the observation from a plan that turns out to have no rows
+            written = [r[0] for r in df.select(DAY).distinct().collect()]
+        clear_days(df.sparkSession, name, sorted(set(requested_days) - set(written)))
 
 
 def append_rows(df: DataFrame, name: str) -> None:

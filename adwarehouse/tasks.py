@@ -3,8 +3,8 @@
 Each task takes a SparkSession and the folder holding the input tables
 (``delivery_log``, ``delivery_log_redo``, ``stage_codes``, ``age_bands`` as
 Parquet) and returns a DataFrame. Tasks that write tables put them in a new
-folder under the session's shared work folder (``spark.checkpoint.dir``, or
-the warehouse directory when that is unset) and return what they wrote.
+folder under the session's shared work folder (``spark.checkpoint.dir``) and
+return what they wrote.
 """
 
 from __future__ import annotations
@@ -43,11 +43,6 @@ def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logsrc.read_log(spark, table_path(data_dir, "delivery_log"))
 
 
-def log_needs_rebalance(spark: SparkSession, data_dir: str) -> bool:
-    """Subjects are shuffled by day before writing unless the log is laid out by day."""
-    return not logsrc.laid_out_by_day(spark, table_path(data_dir, "delivery_log"))
-
-
 def redelivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logsrc.read_log(spark, table_path(data_dir, "delivery_log_redo"))
 
@@ -81,8 +76,9 @@ def day_bounds(log: DataFrame) -> tuple[str, str]:
 
 def work_root(spark: SparkSession) -> str:
     """A new folder for one task's tables under the session's shared work folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
-        or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running")
     return f"{base.rstrip('/')}/adwarehouse/{uuid.uuid4().hex}"
 
 
@@ -92,8 +88,8 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _full_range(log: DataFrame) -> tuple[str, str]:
-    """Range covering every valid load day: [first, day after last)."""
-    days = log_days(log)
+    """Range covering every valid load day: [first, day after last). Of a log without any, a day that has no rows."""
+    days = log_days(log) or ["19700101"]
     last = parse_day(days[-1]) + datetime.timedelta(days=1)
     return days[0], last.strftime("%Y%m%d")
 
@@ -261,6 +257,17 @@ def dw_subject_generic(spark, data_dir):
                                     ["matter_id", "aid", "bid_price"], begin, end)
 
 
+def custom_subject_job(spark, data_dir):
+    """Arrivals with their creative over March 2026, then three days again with only those that name one."""
+    log, wh = delivery_log(spark, data_dir), new_warehouse(spark)
+    exprs = ["delivery_session", "delivery_status", "device_num", "sources", "channels",
+             "get_json_object(exts, '$.matter_id') AS creative", "ct", "bdp_day"]
+    jobs.custom_subject_job(wh, log, "arrival", exprs, "delivery_status = '05'", "20260302", "20260401", partitions=4)
+    jobs.custom_subject_job(wh, log, "arrival", exprs, "delivery_status = '05' AND creative IS NOT NULL",
+                            "20260310", "20260313", partitions=4)
+    return wh.read("arrival")
+
+
 def customer_marts_job(spark, data_dir):
     log = delivery_log(spark, data_dir)
     begin, end = _full_range(log)
@@ -272,15 +279,13 @@ def customer_marts_job(spark, data_dir):
 def daily_warehouse_run(spark, data_dir):
     log = delivery_log(spark, data_dir)
     begin, end = _full_range(log)
-    return jobs.daily_warehouse_run(new_warehouse(spark), log, begin, end, AS_OF_YEAR,
-                                    rebalance=log_needs_rebalance(spark, data_dir))
+    return jobs.daily_warehouse_run(new_warehouse(spark), log, begin, end, AS_OF_YEAR)
 
 
 def backfill_subjects(spark, data_dir):
     log = delivery_log(spark, data_dir)
     begin, end = _full_range(log)
-    return jobs.backfill_subjects(new_warehouse(spark), log, begin, end, AS_OF_YEAR,
-                                  rebalance=log_needs_rebalance(spark, data_dir))
+    return jobs.backfill_subjects(new_warehouse(spark), log, begin, end, AS_OF_YEAR)
 
 
 def refresh_marts(spark, data_dir):
@@ -512,7 +517,7 @@ def null_profile_daily(spark, data_dir):
 
 def redelivery_diff(spark, data_dir):
     redo = redelivery_log(spark, data_dir)
-    days = log_days(redo)
+    days = [r[0] for r in redo.select(S.DAY).distinct().collect()]
     old = delivery_log(spark, data_dir).where(F.col(S.DAY).isin(days))
     return quality.redelivery_diff(old, redo)
 

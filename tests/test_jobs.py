@@ -172,21 +172,57 @@ def test_device_profile_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert [r[0] for r in pa] == one
 
 
-def test_run_over_day_partitioned_log_without_rebalance(spark, scratch_dir):
+def test_files_per_day_stay_few(spark, scratch_dir):
     import os
     from adwarehouse.operators import marts, subjects
-    from adwarehouse.sources.log import laid_out_by_day
     src = read_log(spark, data("sf0.001/delivery_log.parquet"))
     path = f"{scratch_dir}/log_by_day"
     src.write.partitionBy("bdp_day").parquet(path)
-    assert laid_out_by_day(spark, path)
     log = read_log(spark, path)
     wh = _wh(spark, scratch_dir, "byday")
-    out = jobs.daily_warehouse_run(wh, log, "20260302", "20260401", 2026, rebalance=False)
+    out = jobs.daily_warehouse_run(wh, log, "20260302", "20260401", 2026)
     expected = {tuple(r) for r in marts.dm_customer_sources(subjects.dw_customer(src, 2026)).collect()}
     assert {tuple(r) for r in out.collect()} == expected
     root = f"{scratch_dir}/byday/customer"
     for day_dir in os.listdir(root):
         if day_dir.startswith("bdp_day="):
             files = [f for f in os.listdir(os.path.join(root, day_dir)) if f.endswith(".parquet")]
-            assert 1 <= len(files) <= 2
+            assert len(files) == 1
+
+
+def test_resume_keeps_what_an_unfinished_run_wrote_and_rebuilds_after_a_finished_one(spark, scratch_dir):
+    log = read_log(spark, data("sf0.001/delivery_log.parquet"))
+    days = ["20260302", "20260303"]
+    wh = _wh(spark, scratch_dir, "resume")
+    # The run stops after the customer table: going on must not touch that table again.
+    jobs.write_subjects(wh, log, jobs.DaySet(days=days), ["customer"], 2026, job=jobs.run_name(2026))
+    before = wh.read("customer").count()
+    changed = log.where("delivery_status <> '01'")
+    jobs.daily_warehouse_run(wh, changed, days=days, as_of_year=2026, resume=True)
+    assert wh.read("customer").count() == before > 0
+    assert wh.read("click").count() == log.where("delivery_status = '04'").where(F.col("bdp_day").isin(days)).count()
+    # That run came to its end, so the next one reads the changed log.
+    jobs.daily_warehouse_run(wh, changed, days=days, as_of_year=2026, resume=True)
+    assert wh.read("customer").count() == 0
+
+
+def test_custom_subject_filters_on_a_derived_column_and_keeps_other_days(spark, scratch_dir):
+    log = read_log(spark, data("sf0.001/delivery_log.parquet"))
+    wh = _wh(spark, scratch_dir, "custom")
+    exprs = ["get_json_object(exts, '$.aid') AS advertiser", "delivery_session", "bdp_day"]
+    jobs.custom_subject_job(wh, log, "own", exprs, "true", "20260302", "20260305")
+    jobs.custom_subject_job(wh, log, "own", exprs, "advertiser IS NULL", "20260303", "20260303", partitions=2)
+    per = lambda df: {r[0]: r[1] for r in df.groupBy("bdp_day").count().collect()}
+    rows, without = per(log), per(log.where("get_json_object(exts, '$.aid') IS NULL"))
+    assert per(wh.read("own")) == {"20260302": rows["20260302"], "20260303": without["20260303"], "20260304": rows["20260304"]}
+
+
+def test_loading_a_corrected_day_clears_its_quarantine(spark, scratch_dir):
+    from tests.logdata import small_log
+    # Made-up rows: an unknown stage code, then the day delivered again with it repaired.
+    bad = small_log(spark, [("s", "99", "d", "1", "a", "c", None, 1, "20240101")])
+    good = small_log(spark, [("s", "01", "d", "1", "a", "c", None, 1, "20240101")])
+    wh = _wh(spark, scratch_dir, "corrected")
+    maintenance.load_raw_log(wh, bad)
+    maintenance.load_raw_log(wh, good)
+    assert (wh.read("quarantine").count(), wh.read("raw_log").count()) == (0, 1)

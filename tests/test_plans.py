@@ -33,13 +33,3 @@ def test_no_python_udf_in_core_queries(spark):
                tasks.stage_funnel_daily, tasks.session_summary, tasks.sql_age_band):
         plan = _plan(fn(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, fn.__name__
-
-
-def test_day_layout_detection(spark, scratch_dir):
-    from adwarehouse.sources.log import laid_out_by_day
-    flat = data("sf0.001/delivery_log.parquet")
-    assert not laid_out_by_day(spark, flat)
-    path = f"{scratch_dir}/by_day"
-    read_log(spark, flat).write.partitionBy("bdp_day").parquet(path)
-    assert laid_out_by_day(spark, path)
-    assert not laid_out_by_day(spark, f"{scratch_dir}/missing")
