@@ -179,7 +179,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = (members.join(total, "component").withColumn("cuts", cuts).withColumn("own", own)
               .select("id", F.when(F.col("cuts") == 1, alone)
                       .otherwise(F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), pair)).alias("blocks")))
-    compared = (texts.join(placed, "id").select("id", "text", "blocks")
+    # The list of members grows with the corpus, so it is never broadcast.
+    compared = (texts.join(placed.hint("merge"), "id").select("id", "text", "blocks")
                 .mapInArrow(_set_rows(shingle_words), "id bigint, blocks array<struct<family:bigint,i:int,j:int>>, shingles array<bigint>")
                 .select("id", "shingles", F.explode("blocks").alias("block")).select("id", "shingles", "block.*"))
     links = compared.groupBy("family", "i", "j").applyInArrow(_links(percent), "a bigint, b bigint")
