@@ -98,7 +98,7 @@ def rolling_7day_reach(customer: DataFrame, log_days: DataFrame, width: int = 7)
     days = log_days.select(DAY).distinct()
     spread = spread.join(days, DAY, "left_semi")
     return spread.groupBy(DAY, "sources").agg(
-        F.count_distinct(F.when(F.col("_k") == 0, F.col(DEVICE))).cast("bigint").alias("devices_1d"),
+        F.count_if(F.col("_k") == 0).cast("bigint").alias("devices_1d"),  # rows are distinct already
         F.count_distinct(DEVICE).cast("bigint").alias("devices_7d"),
     ).where(F.col("devices_7d") > 0)
 
@@ -106,16 +106,15 @@ def rolling_7day_reach(customer: DataFrame, log_days: DataFrame, width: int = 7)
 def top_devices_by_rows(log: DataFrame, total_rows: int, n: int = 20) -> DataFrame:
     """The ``n`` devices with most rows, with sessions, days, ID texts and
     ``share`` of ``total_rows`` (all log rows)."""
+    order = [F.col("rows").desc(), F.col(DEVICE).asc()]
+    top = (_with_device(log).groupBy(DEVICE).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+           .orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order))))
+    # Sessions, days and payloads are only looked at for the few devices that made it.
     idcard = F.when(F.col(STATUS) == CUSTOMER, payload_field("idcard"))
-    per = _with_device(log).groupBy(DEVICE).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    ranked = _with_device(log).join(F.broadcast(top), DEVICE).groupBy("rank", DEVICE, "rows").agg(
         F.count_distinct(SESSION).cast("bigint").alias("sessions"),
         F.count_distinct(DAY).cast("bigint").alias("days"),
-        F.count_distinct(idcard).cast("bigint").alias("idcards"),
-    )
-    top = per.orderBy(F.col("rows").desc(), F.col(DEVICE).asc()).limit(n)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(DEVICE).asc())))
+        F.count_distinct(idcard).cast("bigint").alias("idcards"))
     return ranked.select(
         F.col("rank").cast("int"), DEVICE, "rows", "sessions", "days", "idcards",
         (F.col("rows") / F.lit(total_rows)).cast("double").alias("share"))

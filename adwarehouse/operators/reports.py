@@ -237,12 +237,12 @@ def stage_code_report(log: DataFrame, codes: DataFrame) -> DataFrame:
 _DEC = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
 
 
-def _decimal_sql(x: str) -> str:
+def decimal_sql(x: str) -> str:
     return f"CASE WHEN regexp_matches({x}, {_DEC}) THEN TRY_CAST({x} AS DOUBLE) END"
 
 
 BID_PRICE_DAILY_SQL = f"""
-WITH b AS (SELECT bdp_day, sources, {_decimal_sql(payload_key_sql('bid_price'))} AS price
+WITH b AS (SELECT bdp_day, sources, {decimal_sql(payload_key_sql('bid_price'))} AS price
            FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '02'))
 SELECT bdp_day, sources, CAST(count(*) AS BIGINT) AS bids, CAST(count(price) AS BIGINT) AS priced,
        sum(price)::DOUBLE AS price_sum, avg(price)::DOUBLE AS price_mean, max(price)::DOUBLE AS price_max
@@ -281,7 +281,7 @@ FROM ({CUSTOMER_ROWS_SQL}) GROUP BY bdp_day, area_code
 """
 
 GEO_GRID_REACH_SQL = f"""
-WITH c AS (SELECT device_num, bdp_day, {_decimal_sql('longitude')} AS lon, {_decimal_sql('latitude')} AS lat
+WITH c AS (SELECT device_num, bdp_day, {decimal_sql('longitude')} AS lon, {decimal_sql('latitude')} AS lat
            FROM ({CUSTOMER_ROWS_SQL}))
 SELECT floor(lon * 10) / 10 AS lon_cell, floor(lat * 10) / 10 AS lat_cell,
        CAST(count(DISTINCT device_num) AS BIGINT) AS devices, CAST(count(*) AS BIGINT) AS rows,
@@ -290,8 +290,8 @@ FROM c WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 GROUP BY 1, 2
 """
 
 CUSTOMER_GEO_OUTLIERS_SQL = f"""
-WITH c AS (SELECT delivery_session, device_num, area_code, {_decimal_sql('longitude')} AS lon,
-                  {_decimal_sql('latitude')} AS lat FROM ({CUSTOMER_ROWS_SQL})),
+WITH c AS (SELECT delivery_session, device_num, area_code, {decimal_sql('longitude')} AS lon,
+                  {decimal_sql('latitude')} AS lat FROM ({CUSTOMER_ROWS_SQL})),
      v AS (SELECT * FROM c WHERE area_code IS NOT NULL AND area_code <> '' AND lon IS NOT NULL AND lat IS NOT NULL),
      m AS (SELECT area_code, median(lon) AS median_longitude, median(lat) AS median_latitude FROM v GROUP BY area_code)
 SELECT delivery_session, device_num, area_code, lon AS longitude, lat AS latitude,

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from adwarehouse.schema import DAY
 
+#: Partition column of tables that are replaced as a whole.
+VERSION = "version"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -75,26 +78,26 @@ def rebalance_days(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", DAY)
 
 
-def clear_days(spark: SparkSession, name: str, days: list[str]) -> None:
-    """Empty those of the given days that the table holds."""
-    if not days:
+def clear_partitions(spark: SparkSession, name: str, values: list[str], column: str = DAY) -> None:
+    """Empty those of the given days, or other values of the partition column, that the table holds."""
+    if not values:
         return
     held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    days = [day for day in days if day in held]
-    if not days:
+    values = [v for v in values if v in held]
+    if not values:
         return
     schema = spark.table(name).schema
-    cols = [f.name for f in schema.fields if f.name != DAY]
+    cols = [f.name for f in schema.fields if f.name != column]
     empty = spark.createDataFrame([], T.StructType([schema[c] for c in cols]))
     view = f"_adw_empty_{uuid.uuid4().hex[:12]}"
     empty.createOrReplaceTempView(view)
     try:
-        for day in days:
+        for value in values:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({DAY}='{day}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({column}='{value}') "
                 f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
             )
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({DAY}='{day}')")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column}='{value}')")
     finally:
         spark.catalog.dropTempView(view)
 
@@ -117,7 +120,31 @@ def overwrite_days(df: DataFrame, name: str, requested_days: list[str] | None =
             written = seen.get["days"]
         except Py4JJavaError:  # Spark drops the observation from a plan that turns out to have no rows
             written = [r[0] for r in df.select(DAY).distinct().collect()]
-        clear_days(df.sparkSession, name, sorted(set(requested_days) - set(written)))
+        clear_partitions(df.sparkSession, name, sorted(set(requested_days) - set(written)))
+
+
+def _versions(spark: SparkSession, name: str) -> list[int]:
+    return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+
+
+def read_latest(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete version of a table that :func:`write_version` keeps."""
+    newest = (_versions(spark, name) or [0])[-1]
+    return spark.table(name).where(F.col(VERSION) == newest).drop(VERSION)
+
+
+def write_version(df: DataFrame, name: str) -> None:
+    """Replace all rows of a table partitioned by ``version``.
+
+    The rows become a new version that appears as a whole once written, so a
+    failed write leaves the table as it was, and ``df`` may read the version
+    it replaces. That one stays for readers that have begun; older ones go.
+    """
+    spark = df.sparkSession
+    held = _versions(spark, name)
+    out = df.withColumn(VERSION, F.lit((held or [0])[-1] + 1))
+    out.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
+    clear_partitions(spark, name, [str(v) for v in held[:-1]], VERSION)
 
 
 def append_rows(df: DataFrame, name: str) -> None:

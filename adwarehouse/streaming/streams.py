@@ -85,6 +85,24 @@ def stream_dedup_log(spark: SparkSession, source: str, table: str, checkpoint: s
     return _read_or_empty(spark, table, S.LOG_SCHEMA)
 
 
+def stream_exposure_clicks(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           available_now: bool = True) -> DataFrame:
+    """Append each pair of an exposure and a later click of the same session once, as soon as both have arrived.
+
+    Both sides are reduced to distinct times per session and kept in state
+    without a time limit, so either may come first and however late.
+    """
+    def times(stage: str, name: str) -> DataFrame:
+        rows = subjects.of_stage(read_log_stream(spark, source), stage).where(F.col("ct").isNotNull())
+        return rows.select(S.SESSION, F.col("ct").alias(name)).dropDuplicates()
+
+    matches = (times(S.EXPOSURE, "exposure_ct").join(times(S.CLICK, "click_ct"), S.SESSION)
+               .where("click_ct >= exposure_ct").withColumn("delay_ms", F.expr("click_ct - exposure_ct")))
+    _run(matches.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .outputMode("append").option("path", table), available_now)
+    return _read_or_empty(spark, table, "delivery_session string, exposure_ct long, click_ct long, delay_ms long")
+
+
 # --- exact aggregates from batch increments ---------------------------------
 
 def _write_increment(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
@@ -137,8 +155,6 @@ def stream_registrations(spark: SparkSession, source: str, table: str, checkpoin
     """Append stage 06 rows to the register subject and keep running new-account counts per source."""
     register_path = f"{table}/register"
     inc_path = f"{table}/_increments"
-    counts_path = f"{table}/by_source"
-    inc_schema = "sources string, user_id string, delivery_session string, rows long, batch_id long"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         reg = subjects.dw_register(batch)
@@ -148,16 +164,19 @@ def stream_registrations(spark: SparkSession, source: str, table: str, checkpoin
         linked = reg.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
         inc = linked.groupBy("sources", "user_id", S.SESSION).agg(F.count(F.lit(1)).alias("rows"))
         _write_increment(inc, inc_path, batch_id)
-        allinc = spark.read.schema(inc_schema).parquet(inc_path)
-        out = allinc.groupBy("sources").agg(
-            F.sum("rows").cast("bigint").alias("registrations"),
-            F.count_distinct("user_id").cast("bigint").alias("accounts"),
-            F.count_distinct(S.SESSION).cast("bigint").alias("sessions"))
-        out.write.mode("overwrite").parquet(counts_path)
 
     _run(read_log_stream(spark, source).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint), available_now)
-    return _read_or_empty(spark, counts_path, "sources string, registrations long, accounts long, sessions long")
+    return registration_counts(spark, table)
+
+
+def registration_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current registrations, accounts and sessions per source: the sum over all batches."""
+    schema = "sources string, user_id string, delivery_session string, rows long, batch_id long"
+    return _read_or_empty(spark, f"{table}/_increments", schema).groupBy("sources").agg(
+        F.sum("rows").cast("bigint").alias("registrations"),
+        F.count_distinct("user_id").cast("bigint").alias("accounts"),
+        F.count_distinct(S.SESSION).cast("bigint").alias("sessions"))
 
 
 def register_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -260,3 +279,9 @@ SELECT sources, CAST(count(*) AS BIGINT) AS registrations, CAST(count(DISTINCT a
        CAST(count(DISTINCT delivery_session) AS BIGINT) AS sessions
 FROM r WHERE account IS NOT NULL AND account <> '' GROUP BY sources
 """
+
+STREAM_EXPOSURE_CLICKS_SQL = """
+SELECT DISTINCT e.delivery_session, e.ct AS exposure_ct, c.ct AS click_ct, c.ct - e.ct AS delay_ms
+FROM delivery_log e JOIN delivery_log c
+  ON c.delivery_session = e.delivery_session AND e.delivery_status = '03' AND c.delivery_status = '04' AND c.ct >= e.ct
+"""

@@ -19,7 +19,7 @@ from adwarehouse import schema as S
 from adwarehouse.functions.bands import age_band, register_age_band_function, stage_label, is_known_stage
 from adwarehouse.functions.days import in_range, on_day, on_day_stage, parse_day
 from adwarehouse.operators import (
-    approx, behaviour, devices, graph, marts, models, quality, reports, sessions, subjects,
+    approx, attribution, behaviour, devices, graph, marts, models, quality, reports, sessions, subjects,
 )
 from adwarehouse.plans import jobs, maintenance
 from adwarehouse.plans.warehouse import Warehouse
@@ -31,6 +31,8 @@ from adwarehouse.streaming import streams
 AS_OF_YEAR = 2026
 # Sessions first seen up to this day train the conversion models; later ones are scored.
 MODEL_TRAIN_UNTIL = "20260324"
+# Devices that the erasure task takes out of the sample log.
+ERASED_DEVICES = ["A7F30C5E91D2B468"]
 
 
 # --- inputs -------------------------------------------------------------------
@@ -336,12 +338,50 @@ def device_profile_upsert(spark, data_dir):
                                              AS_OF_YEAR)
 
 
+def device_history_job(spark, data_dir):
+    """What each device was and from which day to which, merged from the whole log."""
+    rows = maintenance.customer_rows_with_payload(delivery_log(spark, data_dir), AS_OF_YEAR)
+    return maintenance.merge_device_history(new_warehouse(spark), rows)
+
+
+def erase_devices_job(spark, data_dir):
+    """The source mart after the devices of ``ERASED_DEVICES`` were erased from the whole warehouse."""
+    wh = new_warehouse(spark)
+    maintenance.load_raw_log(wh, delivery_log(spark, data_dir))
+    raw = wh.read("raw_log")
+    jobs.daily_warehouse_run(wh, raw, days=log_days(raw), as_of_year=AS_OF_YEAR)
+    return maintenance.erase_devices(wh, ERASED_DEVICES)
+
+
+def repair_raw_log(spark, data_dir):
+    return maintenance.repair_raw_log(new_warehouse(spark), delivery_log(spark, data_dir))
+
+
 def approx_period_reach(spark, data_dir):
     wh = new_warehouse(spark)
     maintenance.store_daily_sketches(wh, delivery_log(spark, data_dir))
     return maintenance.period_reach_from_store(wh)
 
 
+# --- cost and attribution -------------------------------------------------------
+
+def advertiser_spend_daily(spark, data_dir):
+    return attribution.advertiser_spend_daily(delivery_log(spark, data_dir))
+
+
+def registration_attribution(spark, data_dir):
+    return attribution.registration_attribution(delivery_log(spark, data_dir))
+
+
+def source_audience_overlap(spark, data_dir):
+    return attribution.source_audience_overlap(delivery_log(spark, data_dir))
+
+
+def source_reach_forecast(spark, data_dir):
+    """Devices per source in the week after the last day that models learn from."""
+    return attribution.source_reach_forecast(delivery_log(spark, data_dir), MODEL_TRAIN_UNTIL)
+
+
 # --- reports ------------------------------------------------------------------
 
 def daily_active_devices(spark, data_dir):
@@ -586,3 +626,8 @@ def stream_late_row_monitor(spark, data_dir):
 def stream_registrations(spark, data_dir):
     table, ckpt = _stream_dirs(spark)
     return streams.stream_registrations(spark, table_path(data_dir, "delivery_log"), table, ckpt)
+
+
+def stream_exposure_clicks(spark, data_dir):
+    table, ckpt = _stream_dirs(spark)
+    return streams.stream_exposure_clicks(spark, table_path(data_dir, "delivery_log"), table, ckpt)
