@@ -34,6 +34,8 @@ BLANK, EDGE = 32, 0
 TRAINING_DOCUMENTS = 2000
 #: Bits per character that a text may cost more than usual whatever its length. Unknown languages cost several more.
 ALLOWANCE = 1.5
+#: Text handled at once in a task; each byte takes about 130 bytes of working memory.
+SLICE_BYTES = 500_000
 #: Characters whose joint likelihood the score compares between languages.
 SCORE_CHARACTERS = 20
 
@@ -174,7 +176,7 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``ORDER``-grams of labelled texts, counted per slice."""
-    for batch, data, offsets in text_slices(batches, 1):
+    for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
         codes, ends = characters(data, offsets)
         places = np.flatnonzero(codes != EDGE)
         names, label = np.unique(np.array(batch.column(0).to_pylist(), dtype=object).astype(str), return_inverse=True)
@@ -191,7 +193,7 @@ def _excess(model: Model):
     """The best cross-entropy of labelled texts in their own language, with their length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {name: k for k, name in enumerate(model.languages)}
-        for batch, data, offsets in text_slices(batches, 1):
+        for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
             costs, counts = model.entropies(data, offsets)
             own = costs[np.arange(len(counts)), [place[name] for name in batch.column(0).to_pylist()]]
             full = counts > 0
@@ -231,7 +233,7 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
 def _predict(model: Model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, None], dtype=object)
-        for batch, data, offsets in text_slices(batches, 1):
+        for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
             costs, counts = model.entropies(data, offsets)
             known = (counts > 0) & bool(model.languages)
             best, score, cost, odd = np.full(len(counts), -1), np.zeros(len(counts)), np.full(len(counts), np.nan), ~known
