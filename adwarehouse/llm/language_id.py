@@ -8,8 +8,10 @@ search gives a character's cost in every language. A document gets the language
 with the lowest mean cost per character, its cross-entropy.
 
 A document is rejected when its best cross-entropy lies far above the
-language's usual value: by ``ALLOWANCE`` and, as short texts vary more, by the
-largest deviation for its length that labelled documents show.
+language's usual value: by ``ALLOWANCE`` and, as short texts vary more, by a
+deviation that few labelled documents of about its length exceed. Both are
+learned from documents kept out of the counts, as a model knows the texts it
+was fitted on too well.
 
 Only letters count, in small form; anything between them is one blank.
 """
@@ -32,6 +34,14 @@ ORDER = 5
 BLANK, EDGE = 32, 0
 #: Labelled documents per language, on average, that a model is fitted on. Bounds the model that goes to all tasks.
 TRAINING_DOCUMENTS = 2000
+#: One in so many labelled texts is kept out of the fit, to learn what new texts cost.
+KEPT_OUT = 5
+#: Fewer kept-out texts than this do not tell what a language usually costs.
+LEAST_KEPT_OUT = 20
+#: Share of the kept-out texts near a length that the limit for that length covers, and how many of them are compared.
+COVERED, NEAR = 0.98, 200
+#: Lengths in characters for which limits are learned; others take that of the nearest.
+LENGTHS = 2 ** np.arange(24)
 #: Bits per character that a text may cost more than usual whatever its length. Unknown languages cost several more.
 ALLOWANCE = 1.5
 #: Text handled at once in a task; each byte takes about 130 bytes of working memory.
@@ -91,9 +101,7 @@ class Model:
     contexts: list[tuple[np.ndarray, np.ndarray]]
     unknown: float
     limit: np.ndarray
-    """Highest cross-entropy of a long text that is not rejected, per language."""
-    excess: np.ndarray
-    """What a text of one character may cost more; falls with the square root of the length."""
+    """Highest cross-entropy of a text that is not rejected, per language and length in ``LENGTHS``."""
 
     @staticmethod
     def _find(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +179,8 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
             shorter = 2.0 ** -grams[-1][1][np.searchsorted(grams[-1][0], gram_hashes(_columns(every[:, 1:])))].astype(np.float64)
         grams.append((keys, -np.log2(own + back[np.searchsorted(heads, before)] * shorter).astype(np.float32)))
         contexts.append((heads, -np.log2(back).astype(np.float32)))
-    return Model(languages, grams, contexts, unknown, np.zeros(size), np.full(size, np.inf))
+    guessed = np.log2([len(t[0]) + 1 for t in tables[0]]) if languages else np.zeros(0)
+    return Model(languages, grams, contexts, unknown, np.repeat(guessed[:, None], len(LENGTHS), axis=1))
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +198,24 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(names[label[first]], pa.string()), lists, pa.array(counts, pa.int64())], ["language", "gram", "n"])
 
 
-def _excess(model: Model):
-    """The best cross-entropy of labelled texts in their own language, with their length."""
+def length_limits(costs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each length in ``LENGTHS``, the cross-entropy that few texts of about that length exceed.
+
+    Deviations from the median fall with the square root of the length, so
+    texts of other lengths can stand in where a length has few. The largest of
+    several deviations is never the limit, hence no single wrong label sets it.
+    """
+    usual = np.median(costs)
+    deviation = (costs - usual) * np.sqrt(counts)
+    out = []
+    for length in LENGTHS:
+        near = np.argsort(np.abs(np.log2(counts / length)), kind="stable")[:NEAR]
+        out.append(usual + max(np.quantile(deviation[near], COVERED, method="lower"), 0.0) / np.sqrt(length))
+    return np.array(out)
+
+
+def _own_costs(model: Model):
+    """The cross-entropy of labelled texts in their own language, with their length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {name: k for k, name in enumerate(model.languages)}
         for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
@@ -206,27 +231,36 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
           documents: int = TRAINING_DOCUMENTS, allowance: float = ALLOWANCE) -> Model:
     """Fit models on about ``documents`` whole texts per language, picked by a hash of their id.
 
-    Rows without a text or language teach nothing.
+    A fifth of the labelled texts, by a hash of the text, is kept out of the fit
+    and teaches which costs are usual. A language with few of them allows what
+    guessing among its characters would cost. Rows without a text or language
+    teach nothing.
     """
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(language_column).count().collect()}
     if not sizes:
         return fit({})
-    share = F.coalesce(*[F.when(F.col(language_column) == name, F.lit(min(1.0, documents / n))) for name, n in sorted(sizes.items())])
+    wanted = documents * KEPT_OUT / (KEPT_OUT - 1)
+    share = F.coalesce(*[F.when(F.col(language_column) == name, F.lit(min(1.0, wanted / n))) for name, n in sorted(sizes.items())])
     picked = materialize(rows.where(F.pmod(F.xxhash64(F.col(id_column), F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
-                         .select(F.col(language_column).alias("language"), F.col(text_column).alias("text")))
-    counted = picked.mapInArrow(_count, "language string, gram array<int>, n bigint").groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
+                         .select(F.col(language_column).alias("language"), F.col(text_column).alias("text"),
+                                 (F.pmod(F.xxhash64(text_column), F.lit(KEPT_OUT)) == 0).alias("apart")))
+    sides = picked.groupBy("language").agg(F.count_if("apart"), F.every("apart")).collect()
+    judged = [name for name, apart, every in sides if apart >= LEAST_KEPT_OUT and not every]
+    apart = F.col("apart") & F.col("language").isin(judged)
+    counted = picked.where(~apart).mapInArrow(_count, "language string, gram array<int>, n bigint").groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = np.array(counted.column("language").to_pylist(), dtype=object)
     grams = counted.column("gram").combine_chunks().flatten().to_numpy().reshape(-1, ORDER).astype(np.uint64)
     seen = counted.column("n").to_numpy()
     model = fit({name: (grams[languages == name], seen[languages == name]) for name in {*languages.tolist()}})
-    costs = picked.where(F.col("language").isin(model.languages)).mapInArrow(_excess(model), "language string, cost double, n bigint")
-    costs = materialize(costs)
-    usual = {r[0]: r[1] for r in costs.groupBy("language").agg(F.sum(F.col("cost") * F.col("n")) / F.sum("n")).collect()}
-    model.limit = np.array([usual[name] for name in model.languages]) + allowance
-    mean = F.coalesce(*[F.when(F.col("language") == name, F.lit(float(value))) for name, value in usual.items()])
-    excess = {r[0]: r[1] for r in costs.groupBy("language").agg(F.max((F.col("cost") - mean) * F.sqrt("n"))).collect()}
-    model.excess = np.array([max(excess[name], 0.0) for name in model.languages])
+    known = apart & F.col("language").isin(model.languages)
+    costs = picked.where(known).mapInArrow(_own_costs(model), "language string, cost double, n bigint").toArrow()
+    names = np.array(costs.column("language").to_pylist(), dtype=object)
+    for k, name in enumerate(model.languages):
+        own = names == name
+        if own.sum() >= LEAST_KEPT_OUT:
+            model.limit[k] = length_limits(costs.column("cost").to_numpy()[own], costs.column("n").to_numpy()[own])
+    model.limit += allowance
     return model
 
 
@@ -243,7 +277,8 @@ def _predict(model: Model):
                 least = own.min(axis=1)
                 cost[known] = least
                 score[known] = 1 / np.exp2(-SCORE_CHARACTERS * (own - least[:, None])).sum(axis=1)
-                odd[known] = (least - model.limit[best[known]]) * np.sqrt(counts[known]) > model.excess[best[known]]
+                length = np.minimum(np.rint(np.log2(counts[known])).astype(np.int64), len(LENGTHS) - 1)
+                odd[known] = least > model.limit[best[known], length]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(cost, from_pandas=True), pa.array(odd)],
                 ["id", "language", "score", "cross_entropy", "rejected"])

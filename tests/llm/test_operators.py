@@ -182,6 +182,19 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     assert language_id.identify_languages(labelled, language_id.train(labelled.limit(0))).where("language is not null").count() == 0
 
 
+def test_one_wrong_label_does_not_let_foreign_texts_pass(spark):
+    rnd = random.Random(5)
+    # Made-up texts of one language, and letters at random that one of them is made of in spite of its label.
+    write = lambda n: " ".join("".join(rnd.choices(["the", "ing", "sh", "ou", "a"], k=rnd.randint(1, 3))) for _ in range(n))
+    noise = lambda n: " ".join("".join(rnd.choices("bcdfjklmpqrvwxyz", k=5)) for _ in range(n))
+    schema = "doc_id bigint, text string, lang string"
+    rows = [(k, write(rnd.randint(5, 60)), "xx") for k in range(300)] + [(300, noise(3000), "xx")]
+    model = language_id.train(spark.createDataFrame(rows, schema))
+    new = [(k, noise(20) if k % 2 else write(20), None) for k in range(1000, 1040)]
+    found = language_id.identify_languages(spark.createDataFrame(new, schema), model).collect()
+    assert {r.doc_id for r in found if r.rejected} == {k for k, *_ in new if k % 2}
+
+
 def test_character_probabilities_sum_to_one():
     grams = np.array([[0, 0, 0, 0, 97], [0, 0, 0, 97, 98], [0, 0, 97, 98, 97], [0, 97, 98, 97, 97], [0, 0, 0, 0, 98]], np.uint64)
     model = language_id.fit({"xx": (grams, np.array([4, 2, 1, 1, 1]))})
