@@ -54,11 +54,15 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix of sources does; the last document of a source's budget comes whole."""
+    """Take each document as often as the mix of sources does; the last document of a source's budget comes whole.
+
+    Rows with a NULL id come once, whatever the mix takes of them.
+    """
     copies = mixing.mix_sources(docs).select("doc_id", mixing.copies_taken().alias("copies")).where("copies > 0")
     copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     again = F.explode(F.sequence(F.lit(1), "copies"))
-    return docs.join(copies.hint("merge"), "doc_id").withColumn("copy", again).select(docs.columns)
+    mixed = docs.join(copies.hint("merge"), "doc_id").withColumn("copy", again).select(docs.columns)
+    return mixed.union(docs.where("doc_id is null"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,10 @@ def test_stages_drop_copies_and_benchmarks_and_place_the_rest(spark, scratch_dir
     out = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in out.where("shard is not null").collect()} <= left["benchmarks"]
     assert out.count() > 0
+
+
+def test_rows_without_an_id_stay_in_the_mix(spark, scratch_dir):
+    rows = [(None, text, *rest) for _, text, *rest in documents()[:2]] + [(None, None, *documents()[0][2:])]
+    docs = spark.createDataFrame(documents() + rows, SCHEMA)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, scratch_dir)
+    assert sorted(r.text or "" for r in mixed.where("doc_id is null").collect()) == sorted(r[1] or "" for r in rows)
