@@ -270,7 +270,7 @@ def _predict(model: Model):
         for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
             costs, counts = model.entropies(data, offsets)
             known = (counts > 0) & bool(model.languages)
-            best, score, cost, odd = np.full(len(counts), -1), np.zeros(len(counts)), np.full(len(counts), np.nan), ~known
+            best, score, cost, odd = np.full(len(counts), -1), np.zeros(len(counts)), np.full(len(counts), np.nan), counts == 0
             if known.any():
                 own = costs[known]
                 best[known] = own.argmin(axis=1)
@@ -291,6 +291,9 @@ def identify_languages(docs: DataFrame, model: Model, id_column: str = "doc_id",
     ``score`` lies between 0 and 1 and compares the best language with the
     others. Texts that are NULL or hold no letter have a NULL language and are
     rejected. Equal costs go to the first language by name. Other columns are ignored.
+
+    A model without languages, as unlabelled documents give, names none and
+    rejects only texts that are NULL or hold no letter.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     found = rows.mapInArrow(_predict(model), "id bigint, language string, score double, cross_entropy double, rejected boolean")

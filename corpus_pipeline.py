@@ -36,7 +36,10 @@ def _without(docs: DataFrame, found: DataFrame, condition: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those unlike every language that the labels teach."""
+    """Drop documents without letters and those unlike every language that the labels teach.
+
+    Without labels, only documents without letters are dropped.
+    """
     found = language_id.identify_languages(docs, language_id.train(docs))
     return _without(docs, found, "rejected")
 

@@ -32,3 +32,9 @@ def test_rows_without_an_id_stay_in_the_mix(spark, scratch_dir):
     docs = spark.createDataFrame(documents() + rows, SCHEMA)
     mixed = corpus_pipeline.mixed_sources(spark, docs, scratch_dir)
     assert sorted(r.text or "" for r in mixed.where("doc_id is null").collect()) == sorted(r[1] or "" for r in rows)
+
+
+def test_unlabelled_documents_with_letters_stay(spark, scratch_dir):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, None, "en"), (5, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 5}
