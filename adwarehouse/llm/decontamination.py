@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from adwarehouse.llm.textarrays import ALPHANUMERIC, LOWER, text_slices, word_hashes, word_spans
 
 WINDOW_WORDS = 10
+#: What counts as a word, as a regular expression for Spark.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Test words searched in one pass over a segment; bounds what one task function carries to about 100 MB.
 BLOCK_WORDS = 1_000_000
 INDEX = "ids array<bigint>, ranges binary, terms binary, ends binary, positions binary, found binary"

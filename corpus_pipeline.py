@@ -51,8 +51,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, table(spark, folder, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item. Shorter items drop none, as clean texts hold them too."""
+    long = F.regexp_count("text", F.lit(decontamination.WORD)) >= decontamination.WINDOW_WORDS
+    found = decontamination.contamination(docs, table(spark, folder, "benchmark").where(long))
     return _without(docs, found, "n_hit > 0")
 
 

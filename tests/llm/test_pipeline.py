@@ -38,3 +38,12 @@ def test_unlabelled_documents_with_letters_stay(spark, scratch_dir):
     rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, None, "en"), (5, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 5}
+
+
+def test_short_benchmark_items_drop_no_document(spark, scratch_dir):
+    ten = "Zero one, two three-four five six séven eight nine"
+    items = [(1, "yes"), (2, "one two"), (3, ten)]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, "yes " * 12), (2, "one two"), (3, f"yes {ten} yes"), (4, ten[:-5])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_benchmarks(spark, docs, scratch_dir).collect()} == {1, 2, 4}
