@@ -5,14 +5,16 @@ and no task with all text. So every string of ``SPAN`` bytes is filed under its
 anchor, the run of ``GRAM`` bytes in it with the lowest hash: equal strings
 have equal anchors. Neighbouring strings mostly share one, and together they
 are a fragment of at most ``2 * SPAN - GRAM`` bytes. Only fragments whose anchor
-occurs in several documents travel, to the shard of that anchor.
+occurs in several documents travel, to the shard of that anchor, and each slice
+of the text sends equal ones once, however many of its documents hold them.
 
 A shard sorts the suffixes of its fragments column by column: each round puts
 one more symbol in front of every suffix and updates the collection's
 Burrows-Wheeler transform from that of the round before, by a pass in order of
 the symbols. Shards are small enough for their arrays to stay in memory.
 Suffixes that have ``SPAN`` bytes in common with their neighbour begin with
-equal strings, and all of those but the first document's are removed.
+equal strings. The shard answers with the smallest id that has each string, and
+every slice removes the string from its documents with larger ids.
 """
 
 from __future__ import annotations
@@ -144,11 +146,19 @@ def row_hashes(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix((mix(words + np.arange(1, words.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))).sum(axis=1, dtype=np.uint64) + lengths.astype(np.uint64))
 
 
-FRAGMENTS = "shard bigint, slice bigint, text binary, lengths binary, marks binary, which binary, at binary, ids binary"
+FRAGMENTS = "shard bigint, slice bigint, text binary, lengths binary, ids binary, several binary, marks binary"
+REPEATS = "slice bigint, shard bigint, marks binary, hashes binary, begins binary, ends binary, ids binary"
+
+
+def _fragment_rows(padded: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of each fragment, with zeros behind them."""
+    text = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[first]
+    text[np.arange(WIDTH) >= lengths[:, None]] = 0
+    return text
 
 
 def _fragments(shards: int):
-    """Per slice and shard, the distinct fragments around shared anchors and every place where they stand."""
+    """Per slice and shard, the distinct fragments around shared anchors, the smallest id that has each, and whether others have it."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -164,12 +174,13 @@ def _fragments(shards: int):
                 padded = np.concatenate((data, np.zeros(WIDTH, np.uint8)))
                 rows = []
                 for shard, a, b in _by_shard(placed >> np.uint64(31)):
-                    text = padded[first[a:b, None] + np.arange(WIDTH)]
-                    text[np.arange(WIDTH) >= lengths[a:b, None]] = 0
+                    text = _fragment_rows(padded, first[a:b], lengths[a:b])
                     _, kept, which = np.unique(row_hashes(text, lengths[a:b]), return_index=True, return_inverse=True)
+                    least, most = owner[a:b][kept], owner[a:b][kept]
+                    np.minimum.at(least, which, owner[a:b])
+                    np.maximum.at(most, which, owner[a:b])
                     rows.append((shard, batch.column(0)[i].as_py(), pack(text[kept]), lengths[a:b][kept].astype(np.uint8).tobytes(),
-                                 (placed[a:b][kept] & np.uint64(0x7FFFFFFF)).astype(np.uint32).tobytes(), which.astype(np.int32).tobytes(),
-                                 pack(first[a:b]), pack(owner[a:b])))
+                                 pack(least), pack(least < most), (placed[a:b][kept] & np.uint64(0x7FFFFFFF)).astype(np.uint32).tobytes()))
                     if len(rows) == 500:
                         yield _batch(rows, FRAGMENTS)
                         rows = []
@@ -178,10 +189,14 @@ def _fragments(shards: int):
     return run
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    fields = [f.split() for f in schema.split(", ")]
+def _schema(schema: str) -> pa.Schema:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
-    return pa.RecordBatch.from_arrays([pa.array(list(x), kinds[k]) for x, (_, k) in zip(zip(*rows), fields)], [n for n, _ in fields])
+    return pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in schema.split(", "))])
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = _schema(schema)
+    return pa.RecordBatch.from_arrays([pa.array(list(x), f.type) for x, f in zip(zip(*rows), fields)], schema=fields)
 
 
 def equal_spans(texts: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray:
@@ -218,21 +233,19 @@ def equal_spans(texts: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """For one shard: the parts of each slice that a document with a smaller id also has."""
+    """For one shard: per slice, the strings of its fragments that a document with a smaller id also has, with the smallest such id."""
     parts = table.to_pylist()
-    sizes = [len(p["lengths"]) for p in parts]
+    part = np.repeat(np.arange(len(parts)), [len(p["lengths"]) for p in parts])
     text = np.concatenate([unpack(p["text"], np.uint8).reshape(-1, WIDTH) for p in parts])
     lengths = np.frombuffer(b"".join(p["lengths"] for p in parts), np.uint8).astype(np.int64)
-    marks = np.frombuffer(b"".join(p["marks"] for p in parts), np.uint32)
-    shift = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-    which = np.concatenate([np.frombuffer(p["which"], np.int32) + s for p, s in zip(parts, shift)])
-    at, ids = (np.concatenate([unpack(p[name], np.int64) for p in parts]) for name in ("at", "ids"))
-    part = np.repeat(np.arange(len(parts)), [len(p["which"]) // 4 for p in parts])
-
-    _, kept, same = np.unique(row_hashes(text, lengths), return_index=True, return_inverse=True)
-    text, lengths, marks, which = text[kept], lengths[kept], marks[kept], same[which]
+    every_mark = np.frombuffer(b"".join(p["marks"] for p in parts), np.uint32)
+    ids, several_ids = (np.concatenate([unpack(p[name], kind) for p in parts]) for name, kind in (("ids", np.int64), ("several", bool)))
+
+    hashes = row_hashes(text, lengths)
+    _, kept, same = np.unique(hashes, return_index=True, return_inverse=True)
+    text, lengths, marks = text[kept], lengths[kept], every_mark[kept]
     owner = np.full(len(kept), NOWHERE)
-    np.minimum.at(owner, which, ids)
+    np.minimum.at(owner, same, ids)
     starts = np.concatenate(([0], np.cumsum(lengths - SPAN + 1)))
     least = np.repeat(owner, lengths - SPAN + 1)
     _, form, forms = np.unique(marks, return_inverse=True, return_counts=True)
@@ -245,35 +258,63 @@ def _match(table: pa.Table) -> pa.Table:
         np.minimum.at(lowest, groups, least[spots])
         least[spots] = lowest[groups]
 
-    count = (lengths - SPAN + 1)[which]
-    begin = np.cumsum(count) - count
-    each = np.repeat(np.arange(len(which)), count)
-    offset = np.arange(count.sum()) - begin[each]
-    known = np.flatnonzero(least[starts[which[each]] + offset] < ids[each])
-    each, start = each[known], at[each[known]] + offset[known]
-    new = np.concatenate(([True], (each[1:] != each[:-1]) | (start[1:] != start[:-1] + 1))) if start.size else np.zeros(0, bool)
+    # Neighbouring strings of a fragment with the same smallest id are one run.
+    new = np.concatenate(([True], least[1:] != least[:-1]))
+    new[starts[:-1]] = True
     first = np.flatnonzero(new)
-    last = np.concatenate((first[1:], [start.size])) - 1 if first.size else first
-    rows = [(parts[p]["slice"], pack(np.stack((start[first[a:b]], start[last[a:b]] + SPAN)))) for p, a, b in _by_shard(part[each[first]])]
-    kinds = pa.schema([("slice", pa.int64()), ("spans", pa.binary())])
-    return pa.table({"slice": [r[0] for r in rows], "spans": [r[1] for r in rows]}, schema=kinds)
-
-
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            data, offsets, _, _ = _open(batch, i)
-            spans = np.concatenate([np.zeros((2, 0), np.int64), *(unpack(x, np.int64).reshape(2, -1) for x in batch.column(5)[i].as_py() or [])], axis=1)
-            covered = np.bincount(spans[0], minlength=data.size + 1) - np.bincount(spans[1], minlength=data.size + 1)
-            gone = np.cumsum(covered[:-1]) > 0
-            before = np.concatenate(([False], gone[:-1]))[:data.size]
-            before[offsets[:-1][offsets[:-1] < data.size]] = False
-            total = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
-            removed = total(gone)
-            ends = np.concatenate(([0], np.cumsum(np.diff(offsets) - removed)))
-            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(1)[i].values, pa.array(np.diff(offsets)), pa.array(removed), pa.array(total(gone & ~before)), kept],
-                                             ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+    of = np.searchsorted(starts, first, side="right") - 1
+    begins, ends = first - starts[of], np.concatenate((first[1:], [least.size])) - starts[of]
+    runs = np.searchsorted(of, np.arange(len(kept) + 1))
+    count = np.diff(runs)[same]
+    each = np.repeat(np.arange(len(same)), count)
+    run = np.arange(count.sum()) + np.repeat(runs[same] - np.cumsum(count) + count, count)
+    repeated = (least[first[run]] < ids[each]) | several_ids[each]
+    each, run = each[repeated], run[repeated]
+    rows = [(parts[p]["slice"], parts[p]["shard"], pack(every_mark[each[a:b]]), pack(hashes[each[a:b]]), pack(begins[run[a:b]].astype(np.uint8)),
+             pack(ends[run[a:b]].astype(np.uint8)), pack(least[first[run[a:b]]])) for p, a, b in _by_shard(part[each])]
+    return pa.Table.from_batches([_batch(rows, REPEATS)] if rows else [], _schema(REPEATS))
+
+
+def _repeated_spans(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, usable: np.ndarray, repeats: list[dict], shards: int) -> np.ndarray:
+    """Starts and ends of what a slice's documents repeat from documents with smaller ids."""
+    if not repeats:
+        return np.zeros((2, 0), np.int64)
+    shared = np.unique(np.concatenate([unpack(x["marks"], np.uint32).astype(np.uint64) | np.uint64(x["shard"] << 31) for x in repeats]))
+    hashes, begins, ends, least = (np.concatenate([unpack(x[name], kind) for x in repeats]) for name, kind in (
+        ("hashes", np.uint64), ("begins", np.uint8), ("ends", np.uint8), ("ids", np.int64)))
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first, last, anchors = anchored_runs(data, offsets, usable)
+    placed = _placed(anchors, shards)
+    keep = shared[np.minimum(np.searchsorted(shared, placed), len(shared) - 1)] == placed
+    first, lengths = first[keep], (last - first)[keep] + SPAN
+    own = row_hashes(_fragment_rows(np.concatenate((data, np.zeros(WIDTH, np.uint8))), first, lengths), lengths)
+    low = np.searchsorted(hashes, own)
+    count = np.searchsorted(hashes, own, side="right") - low
+    each = np.repeat(np.arange(len(own)), count)
+    run = order[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
+    gone = least[run] < ids[np.searchsorted(offsets, first, side="right") - 1][each]
+    start, run = first[each[gone]], run[gone]
+    return np.stack((start + begins[run], start + ends[run] + SPAN - 1))
+
+
+def _cut(shards: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, offsets, ids, usable = _open(batch, i)
+                spans = _repeated_spans(data, offsets, ids, usable, batch.column(5)[i].as_py() or [], shards)
+                covered = np.bincount(spans[0], minlength=data.size + 1) - np.bincount(spans[1], minlength=data.size + 1)
+                gone = np.cumsum(covered[:-1]) > 0
+                before = np.concatenate(([False], gone[:-1]))[:data.size]
+                before[offsets[:-1][offsets[:-1] < data.size]] = False
+                total = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
+                removed = total(gone)
+                ends = np.concatenate(([0], np.cumsum(np.diff(offsets) - removed)))
+                kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(1)[i].values, pa.array(np.diff(offsets)), pa.array(removed), pa.array(total(gone & ~before)), kept],
+                                                 ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -296,8 +337,8 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     shared = (anchors.groupBy("shard").applyInArrow(_shared, "slice bigint, shard bigint, marks binary")
               .groupBy("slice").agg(F.collect_list(F.struct("shard", "marks")).alias("shared")))
     fragments = slices.join(shared.hint("merge"), "slice").select(*slices.columns, "shared").mapInArrow(_fragments(shards), FRAGMENTS)
-    spans = (fragments.groupBy("shard").applyInArrow(_match, "slice bigint, spans binary")
-             .groupBy("slice").agg(F.collect_list("spans").alias("spans")))
-    return (slices.join(spans.hint("merge"), "slice", "left").select(*slices.columns, "spans")
-            .mapInArrow(_cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    repeats = (fragments.groupBy("shard").applyInArrow(_match, REPEATS)
+               .groupBy("slice").agg(F.collect_list(F.struct("shard", "marks", "hashes", "begins", "ends", "ids")).alias("repeats")))
+    return (slices.join(repeats.hint("merge"), "slice", "left").select(*slices.columns, "repeats")
+            .mapInArrow(_cut(shards), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_column))

@@ -8,12 +8,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adwarehouse.llm import (
     decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, warc,
 )
 from adwarehouse.llm.components import components
+from adwarehouse.llm.textarrays import text_slices
 from adwarehouse.sources.checkpoints import shared_folder
 from tests.llm.corpus import SCHEMA, Links, documents, small
 
@@ -80,6 +82,24 @@ def test_passages_are_removed_from_all_but_the_first_document(docs, none):
     assert suffix_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_copies_of_a_passage_travel_once_per_slice():
+    text, shards = documents()[0][1], 3
+
+    def sent(n):
+        """Bytes that a slice with ``n`` copies sends to the shards."""
+        slices = pa.concat_batches([pa.RecordBatch.from_arrays(
+            [pa.array([0]), pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), b.column(0)), pa.array([suffix_dedup.pack(offsets)]),
+             pa.array([suffix_dedup.pack(data)]), pa.array([data.size])], ["slice", "ids", "ends", "data", "size"])
+            for b, data, offsets in text_slices([pa.record_batch({"id": range(n), "text": [text] * n})], 1)])
+        anchors = pa.Table.from_batches(suffix_dedup._anchors(shards)([slices])).to_pylist()
+        shared = [{"shard": a["shard"], "marks": (np.frombuffer(a["marks"], np.uint32) >> 1).tobytes()} for a in anchors]
+        kind = pa.list_(pa.struct([("shard", pa.int64()), ("marks", pa.binary())]))
+        rows = slices.append_column("shared", pa.array([shared], kind))
+        return sum(len(x) for b in suffix_dedup._fragments(shards)([rows]) for r in b.to_pylist() for x in r.values() if isinstance(x, bytes))
+
+    assert sent(300) < 1.1 * sent(3)
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 200])
 def test_near_duplicates_match_all_pairs(docs, none, block):
     sets = {}
