@@ -257,6 +257,19 @@ def test_license_notices_are_found(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_usual_wordings_name_the_right_license_and_version(spark):
+    stated = {
+        "Licensed under the MIT License": "MIT", "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "It is released under the GNU Affero General Public License v3.0.": "AGPL-3.0", "This tool is distributed under the ISC license": "ISC",
+        "Data released under CC0 1.0": "CC0-1.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0", "Licensed under the Apache License, Version 1.1": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(stated)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()}
+    assert found == {(k, name) for k, name in enumerate(stated.values()) if name}
+
+
 def test_shards_are_even_and_stay_when_one_leaves(docs, none):
     names = [f"s{k}" for k in range(7)]
     full, less = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
