@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwarehouse.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, warc
+from adwarehouse.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, main_text, mixing, near_dedup, sharding, suffix_dedup, warc
 from adwarehouse.sources.checkpoints import shared_folder
 
 #: Names of the shards that training readers open.
@@ -83,3 +83,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "n_chars")
     return sharding.assign_shards(docs, SHARDS)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
