@@ -50,10 +50,11 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], key_columns: Sequence[
     """
     names = list(shards)
     slots = docs.sparkSession.createDataFrame(
-        [(slot, names[shard]) for slot, shard in enumerate(lookup_table(names, size))], "_slot int, _shard string")
+        [(slot, names[shard]) for slot, shard in enumerate(lookup_table(names, size))], "slot int, shard string")
     keep = [F.col(f"`{c}`") for c in docs.columns if c.lower() != shard_column.lower()]
     keys = [F.col(f"`{c}`") for c in key_columns]
     known = F.coalesce(*[k.isNotNull() for k in keys]) if len(keys) == 1 else F.exists(F.array(*[k.isNotNull() for k in keys]), lambda x: x)
     place = F.when(known, F.xxhash64(*keys)).otherwise(F.xxhash64(*keep))
-    placed = docs.withColumn("_slot", F.pmod(place, F.lit(size)).cast("int"))
-    return placed.join(F.broadcast(slots), "_slot").select(*keep, F.col("_shard").alias(shard_column))
+    # The document travels as one column, so that none of its own can clash.
+    placed = docs.select(F.struct(*keep).alias("document"), F.pmod(place, F.lit(size)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(slots), "slot").select("document.*", F.col("shard").alias(shard_column))

@@ -80,9 +80,9 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", "n_chars")
-    return sharding.assign_shards(docs, SHARDS)
+    """The shard of each document, with a checksum of the text that goes there."""
+    placed = sharding.assign_shards(table(spark, folder, "documents"), SHARDS)
+    return placed.select("doc_id", "source", "n_chars", "shard", F.sha2("text", 256).alias("text_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

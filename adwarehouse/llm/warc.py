@@ -178,13 +178,14 @@ def _read(folder: str):
 def mark_revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
     """``pages`` (``id``, ``url``, ``html``) with ``refers_to``: the largest id with an equal payload, if another's.
 
-    Pages meet by digest without their text, and the few revisits join the pages by id.
+    Pages meet by digest without their text, and the few revisits join the pages by id and digest.
     """
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.where((F.octet_length(payload) >= min_bytes) & F.col("id").isNotNull()).select("id", F.unhex(F.sha2(payload, 256)).alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.octet_length(payload) >= min_bytes, F.unhex(F.sha2(payload, 256))))
+    digests = pages.where("digest is not null and id is not null").select("id", "digest")
     shared = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    revisits = digests.join(shared, "digest").where("id < most").groupBy("id").agg(F.max("most").alias("refers_to"))
-    return pages.join(revisits.hint("merge"), "id", "left").select("id", "url", "html", "refers_to")
+    revisits = digests.join(shared, "digest").where("id < most").groupBy("id", "digest").agg(F.max("most").alias("refers_to"))
+    return pages.join(revisits.hint("merge"), ["id", "digest"], "left").select("id", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",

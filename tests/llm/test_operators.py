@@ -172,13 +172,16 @@ def test_mix_meets_its_targets(docs, none):
 
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 300
-    pages = [(1, "http://a/ b\n", long, "x"), (2, None, long, "x"), (3, "u", "short", "x"), (4, "u", "short", "x"), (5, "u", None, "x"), (6, "u", long + "!", "x")]
+    pages = [(1, "http://a/ b\n", long, "x"), (2, None, long, "x"), (3, "u", "short", "x"), (4, "u", "short", "x"), (5, "u", None, "x"), (6, "u", long + "!", "x"),
+             (7, "u", long + "?", "x"), (7, "u", long + "!!", "x"), (9, "u", long + "?", "x")]  # two pages share an id, and one of them equals the last
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string, id string").repartition(2)
     folder = shared_folder(spark, "archives")
     index = warc.normalise_archives(warc.write_archives(table, folder, archive_bytes=3000), folder)
-    found = {r.id: r for r in warc.read_records(index, folder).collect()}
-    assert len(found) == len(pages)
-    for page, _, html, _ in pages:
+    records = warc.read_records(index, folder).collect()
+    assert len(records) == len(pages)
+    assert {(r.record_type, r.refers_to, bytes(r.payload or b"")) for r in records if r.id == 7} == {("revisit", 9, b""), ("response", None, f"{long}!!".encode())}
+    found = {r.id: r for r in records}
+    for page, _, html, _ in pages[:6]:
         raw = (html or "").encode()
         assert (found[page].payload_bytes, found[page].payload_digest) == (len(raw), hashlib.sha1(raw).hexdigest())
         assert found[page].payload == (None if page == 1 else raw)
@@ -277,6 +280,9 @@ def test_shards_are_even_and_stay_when_one_leaves(docs, none):
     assert sum(a != b for a, b in zip(full, less)) < 1009 * 0.35
     with pytest.raises(ValueError):
         sharding.lookup_table(names, 1000)
+    clashing = docs.withColumns({"slot": docs.doc_id, "document": docs.doc_id, "_shard": docs.doc_id})
+    placed = sharding.assign_shards(clashing, names)
+    assert sorted(map(repr, placed.drop("shard").collect())) == sorted(map(repr, clashing.collect()))
     placed = sharding.assign_shards(docs.union(docs), names)
     assert placed.columns == [*docs.columns, "shard"] and placed.count() == 2 * docs.count()
     shards = defaultdict(set)
