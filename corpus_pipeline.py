@@ -62,11 +62,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Rows with a NULL id come once, whatever the mix takes of them.
     """
-    copies = mixing.mix_sources(docs).select("doc_id", mixing.copies_taken().alias("copies")).where("copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    again = F.explode(F.sequence(F.lit(1), "copies"))
-    mixed = docs.join(copies.hint("merge"), "doc_id").withColumn("copy", again).select(docs.columns)
-    return mixed.union(docs.where("doc_id is null"))
+    copies = mixing.mix_sources(docs).select(F.col("doc_id").alias("id"), mixing.copies_taken().alias("copies")).where("copies > 0")
+    copies = copies.groupBy("id").agg(F.max("copies").alias("copies"))
+    # The document travels as one column, so that none of its own can clash.
+    whole = docs.select(F.struct("*").alias("document"))
+    mixed = whole.join(copies.hint("merge"), F.col("document.doc_id") == F.col("id"))
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*").union(docs.where("doc_id is null"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
