@@ -34,6 +34,14 @@ def test_rows_without_an_id_stay_in_the_mix(spark, scratch_dir):
     assert sorted(r.text or "" for r in mixed.where("doc_id is null").collect()) == sorted(r[1] or "" for r in rows)
 
 
+def test_columns_of_documents_keep_their_values_in_the_mix(spark, scratch_dir):
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    docs = docs.withColumns({name: docs.doc_id for name in ("copies", "copy", "document", "col")})
+    mixed = corpus_pipeline.mixed_sources(spark, docs, scratch_dir)
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    assert {repr(r) for r in mixed.collect()} <= {repr(r) for r in docs.collect()}
+
+
 def test_unlabelled_documents_with_letters_stay(spark, scratch_dir):
     rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, None, "en"), (5, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
