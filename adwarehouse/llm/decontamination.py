@@ -13,7 +13,7 @@ the others, each moved by the word's place in the window.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Test words searched in one pass over a segment; bounds what one task function carries to about 100 MB.
 BLOCK_WORDS = 1_000_000
 INDEX = "ids array<bigint>, ranges binary, terms binary, ends binary, positions binary, found binary"
+FOUND = "id bigint, n_words bigint, passages array<struct<item:string,first:bigint,until:bigint>>"
+Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +53,11 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The positional index of ``docs``, one row per segment."""
-    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).mapInArrow(_segments, INDEX)
+    return _texts(docs, id_column, text_column).mapInArrow(_segments, INDEX)
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
 
 
 def find_windows(windows: np.ndarray, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray,
@@ -175,10 +181,21 @@ def search_index(index: DataFrame, items: DataFrame, id_column: str = "item_id",
     NULL and wordless items are never found; a NULL item id stays NULL.
     Repeated items are found each.
     """
+    return index.mapInArrow(_chained(_search_steps(items, id_column, text_column, window, slop, block_words)), FOUND)
+
+
+def _search_steps(items: DataFrame, id_column: str, text_column: str, window: int, slop: int, block_words: int) -> list[Step]:
     names, blocks = item_windows(items, id_column, text_column, window, block_words)
-    for groups in blocks:
-        index = index.mapInArrow(_search(groups, slop), INDEX)
-    return index.mapInArrow(_documents(names), "id bigint, n_words bigint, passages array<struct<item:string,first:bigint,until:bigint>>")
+    return [*(_search(groups, slop) for groups in blocks), _documents(names)]
+
+
+def _chained(steps: list[Step]) -> Step:
+    """All steps in one Python worker, so that a task needs the memory of one and segments aren't passed between them."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return iter(batches)
+    return run
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -189,7 +206,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     NULL and wordless texts have no passages; ``items`` leaves out NULL ids.
     Other columns are ignored.
     """
-    found = search_index(build_index(docs, id_column, text_column), items, item_id_column, item_text_column, window, slop)
+    steps = [_segments, *_search_steps(items, item_id_column, item_text_column, window, slop, BLOCK_WORDS)]
+    found = _texts(docs, id_column, text_column).mapInArrow(_chained(steps), FOUND)
     inside = F.flatten(F.transform("passages", lambda p: F.sequence(p["first"], p["until"] - 1)))
     ids = F.array_sort(F.array_distinct(F.filter(F.col("passages.item"), lambda x: x.isNotNull())))
     return found.select(F.col("id").alias(id_column), "n_words", "passages",

@@ -13,7 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+#: Text handled at once; a task needs about 100 bytes of working memory for each.
+SLICE_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SHINGLE = np.uint64(0xD1342543DE82EF95)
