@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from adwarehouse.functions import ids
 from adwarehouse.functions.bands import age_band
 from adwarehouse.functions.days import in_range
-from adwarehouse.functions.payload import payload_field, with_payload_fields
+from adwarehouse.functions.payload import PAYLOAD, payload_field, with_payload_fields
 from adwarehouse.schema import (
     BASE_COLUMNS, CLICK, CUSTOMER, CUSTOMER_PAYLOAD_KEYS, DAY, EXPOSURE,
-    KNOWN_PAYLOAD_KEYS, REGISTER, SESSION, STATUS,
+    KNOWN_PAYLOAD_KEYS, REGISTER, SESSION, STAGE_CODES, STATUS, SUBJECT,
 )
 
+#: The subject table that each stage feeds.
+SUBJECT_OF_STAGE = {stage: subject for stage, _, subject in STAGE_CODES if subject}
+
 
 def of_stage(log: DataFrame, stage: str) -> DataFrame:
     """Rows whose stage code equals ``stage`` exactly."""
@@ -102,6 +105,22 @@ def dw_subject_for_stage(
     return with_payload_fields(rows, keys).select(*BASE_COLUMNS, *keys, "ct", DAY)
 
 
+def all_subjects(log: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """The rows of all four subjects from one read of the log, with the column ``subject`` naming the table of each.
+
+    Columns are those of all subjects together; a row has NULL in those that
+    its subject lacks. Payloads are only parsed where the subject needs them.
+    """
+    of = lambda stage, column: F.when(F.col(STATUS) == stage, F.col(column)).alias(column)
+    subject = F.col(STATUS)
+    rows = log.where(subject.isin(*SUBJECT_OF_STAGE)).withColumn(PAYLOAD, F.when(subject.isin(CUSTOMER, REGISTER), F.col(PAYLOAD)))
+    fields = with_payload_fields(rows, [*CUSTOMER_PAYLOAD_KEYS, "user_register"]).select(
+        *BASE_COLUMNS, *(of(CUSTOMER, key) for key in CUSTOMER_PAYLOAD_KEYS), of(REGISTER, "user_register"), "ct", DAY)
+    names = F.create_map(*(F.lit(x) for pair in SUBJECT_OF_STAGE.items() for x in pair))
+    return fields.withColumns({"age": ids.age("idcard", as_of_year), "gender": ids.gender("idcard"), SUBJECT: names[F.col(STATUS)]}
+                              ).withColumnRenamed("user_register", "user_id")
+
+
 def extract_payload_fields(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every log row with one text column per known payload key."""
     keys = keys or KNOWN_PAYLOAD_KEYS

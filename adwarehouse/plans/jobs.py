@@ -9,8 +9,8 @@ Day bounds are validated before anything is read.
 from __future__ import annotations
 
 import datetime
-import threading
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +49,13 @@ class DaySet:
         return df.where(self.predicate)
 
 
-def _record(wh: Warehouse, job: str, table_key: str, days: list[str]) -> None:
-    """Note in the run ledger that ``table_key`` finished for ``days`` (one small file)."""
+def _record(wh: Warehouse, job: str, finished: dict[str, list[str]]) -> None:
+    """Note in the run ledger for which days the tables in ``finished`` are done (one small file)."""
     spark = wh.spark
     name = wh.table("run_ledger", partition_by=None)
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    rows = [(job, table_key, now, d) for d in days]
-    df = spark.createDataFrame(rows, spark.table(name).schema).coalesce(1)
-    tables.append_rows(df, name)
+    rows = [(job, key, now, d) for key, days in finished.items() for d in days]
+    tables.append_rows(spark.createDataFrame(rows, spark.table(name).schema).coalesce(1), name)
 
 
 def unfinished_days(wh: Warehouse, job: str, table_key: str, days: list[str]) -> list[str]:
@@ -88,38 +87,30 @@ def build_subject(log: DataFrame, subject: str, days: DaySet,
 def write_subjects(
     wh: Warehouse, log: DataFrame, days: DaySet, which: list[str],
     as_of_year: int | None = None, job: str | None = None, resume: bool = False,
-    parallel: int = 4,
 ) -> None:
-    """Rebuild the chosen subject tables for ``days``.
+    """Rebuild the chosen subject tables for ``days`` from one read of the log.
 
-    One plan per subject over all days; the independent subject writes are
-    submitted as concurrent Spark jobs (up to ``parallel``), so the scheduler
-    can overlap them. With ``resume`` only the days that the ledger does not
-    show as written by the unfinished run of this job are rebuilt. The first
-    failure is raised after the other writes have ended.
+    With ``resume`` only the days that the ledger does not show as written by
+    the unfinished run of this job are rebuilt. A single subject is read by
+    itself, as the plan then leaves out columns that it doesn't need.
     """
     todo = {s: days for s in which}
     if resume and job:
         left = {s: unfinished_days(wh, job, s, days.days) for s in which}
         todo = {s: days if own == days.days else DaySet(days=own) for s, own in left.items() if own}
     names = {s: wh.table(s) for s in todo}
-    if job:
-        wh.table("run_ledger", partition_by=None)
-    ledger_lock = threading.Lock()
-
-    def write(subject: str) -> None:
-        own = todo[subject]
+    if len(todo) == 1:
+        [(subject, own)] = todo.items()
         tables.overwrite_days(build_subject(log, subject, own, as_of_year), names[subject], own.days)
-        if job:
-            with ledger_lock:
-                _record(wh, job, subject, own.days)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo) or 1))) as pool:
-        futures = [pool.submit(write, s) for s in todo]
-        errors = [f.exception() for f in futures]
-    for e in errors:
-        if e is not None:
-            raise e
+    elif todo:
+        wanted = reduce(or_, ((F.col(S.STATUS) == SUBJECT_STAGES[s]) & own.predicate for s, own in todo.items()))
+        written = tables.overwrite_parts(subjects.all_subjects(log.where(wanted), as_of_year), wh.subjects_folder, S.SUBJECT)
+        for subject, own in todo.items():
+            got = written.get(subject, [])
+            tables.add_days(wh.spark, names[subject], got)
+            tables.clear_partitions(wh.spark, names[subject], sorted(set(own.days) - set(got)))
+    if job and todo:
+        _record(wh, job, {s: own.days for s, own in todo.items()})
 
 
 def subject_job(wh: Warehouse, log: DataFrame, subject: str, begin: str, end: str,
@@ -177,8 +168,7 @@ def refresh_marts(wh: Warehouse, days: DaySet, job: str | None = None) -> None:
         tables.overwrite_days(marts.sources, wh.table("customer_sources"), days.days)
         tables.overwrite_days(marts.cube, wh.table("customer_cube"), days.days)
     if job:
-        for key in MART_TABLES:
-            _record(wh, job, key, days.days)
+        _record(wh, job, dict.fromkeys(MART_TABLES, days.days))
 
 
 def event_mart_job(wh: Warehouse, log: DataFrame, table_key: str, stage: str,
@@ -221,16 +211,16 @@ def daily_warehouse_run(wh: Warehouse, log: DataFrame, begin: str | None = None,
     dayset = DaySet(begin, end, days)
     job = run_name(as_of_year)
     if not resume:
-        _record(wh, job, RUN, dayset.days)
+        _record(wh, job, {RUN: dayset.days})
     write_subjects(wh, log, dayset, SUBJECT_TABLES, as_of_year, job=job, resume=resume)
     refresh_marts(wh, dayset, job=job)
-    _record(wh, job, RUN, dayset.days)
+    _record(wh, job, {RUN: dayset.days})
     return dayset.apply(wh.read("customer_sources"))
 
 
 def backfill_subjects(wh: Warehouse, log: DataFrame, begin: str, end: str,
                       as_of_year: int | None = None) -> DataFrame:
-    """Rebuild all four subject tables for a long range; returns rows per (day, subject)."""
+    """Rebuild all four subject tables for a long range in one pass over the log; returns rows per (day, subject)."""
     days = DaySet(begin, end)
     write_subjects(wh, log, days, SUBJECT_TABLES, as_of_year)
     return written_row_counts(wh, days, SUBJECT_TABLES)

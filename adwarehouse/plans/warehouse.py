@@ -41,6 +41,9 @@ class Warehouse:
     or warehouse directory); each table lives in ``root/<key>`` as an
     external table, so a restarted application finds the days already
     written. Without a root the tables are managed by the catalog.
+
+    The four subject tables lie side by side in ``subjects_folder``, each in
+    the folder of its value of ``subject``, so that one job can write them all.
     """
 
     spark: SparkSession
@@ -55,15 +58,22 @@ class Warehouse:
     def name(self, key: str) -> str:
         return f"{self.database}.{key}"
 
+    @property
+    def subjects_folder(self) -> str:
+        return (self.root or self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/") + "/subjects"
+
+    def folder(self, key: str) -> str | None:
+        if key in SUBJECT_TABLES:
+            return f"{self.subjects_folder}/{S.SUBJECT}={key}"
+        return f"{self.root}/{key}" if self.root else None
+
     def table(self, key: str, schema: T.StructType | None = None,
               partition_by: str | None = S.DAY) -> str:
         """Qualified name of table ``key``, created on first use."""
         name = self.name(key)
         if key not in self._ready:
             tables.ensure_table(
-                self.spark, name, schema or TABLE_SCHEMAS[key],
-                f"{self.root}/{key}" if self.root else None, partition_by,
-            )
+                self.spark, name, schema or TABLE_SCHEMAS[key], self.folder(key), partition_by)
             self._ready.add(key)
         return name
 

@@ -8,6 +8,8 @@ DAY = "bdp_day"
 SESSION = "delivery_session"
 STATUS = "delivery_status"
 DEVICE = "device_num"
+#: Names the table of a row where rows of several subject tables are together.
+SUBJECT = "subject"
 
 # The six columns every subject table starts with, in stored order.
 BASE_COLUMNS = [SESSION, STATUS, DEVICE, "device_type", "sources", "channels"]

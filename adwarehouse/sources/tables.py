@@ -123,6 +123,33 @@ def overwrite_days(df: DataFrame, name: str, requested_days: list[str] | None =
         clear_partitions(df.sparkSession, name, sorted(set(requested_days) - set(written)))
 
 
+def overwrite_parts(df: DataFrame, folder: str, outer: str) -> dict[str, list[str]]:
+    """Write tables that lie side by side below ``folder``, one per value of ``outer``, in one job.
+
+    Replaces exactly the days that each table gets rows for, and returns them
+    by table. The tables themselves must learn of new days, see :func:`add_days`.
+    """
+    seen = Observation()
+    rows = df.observe(seen, F.collect_set(F.struct(outer, DAY)).alias("parts"))
+    (rows.hint("rebalance", outer, DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(outer, DAY).parquet(folder))
+    try:
+        parts = seen.get["parts"]
+    except Py4JJavaError:  # Spark drops the observation from a plan that turns out to have no rows
+        parts = df.select(outer, DAY).distinct().collect()
+    written: dict[str, list[str]] = {}
+    for table, day in parts:
+        written.setdefault(table, []).append(day)
+    return written
+
+
+def add_days(spark: SparkSession, name: str, days: list[str]) -> None:
+    """Make days known to a table that were written to its folder from outside."""
+    if days:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({DAY}='{day}')" for day in days))
+    spark.catalog.refreshTable(name)
+
+
 def _versions(spark: SparkSession, name: str) -> list[int]:
     return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
 

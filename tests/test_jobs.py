@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from adwarehouse.operators import subjects
 from adwarehouse.plans import jobs, maintenance
-from adwarehouse.plans.warehouse import Warehouse
+from adwarehouse.plans.warehouse import SUBJECT_TABLES, Warehouse
 from adwarehouse.sources import tables
 from adwarehouse.sources.log import read_log
 from tests.conftest import data
@@ -102,6 +103,26 @@ def test_warehouse_run_marts_follow_stored_customer_table(spark, scratch_dir):
         assert wh.read(key).count() > 0
 
 
+def test_one_pass_writes_every_subject_as_its_own_job_does(spark, scratch_dir):
+    log = read_log(spark, data("odd/delivery_log.parquet"))
+    plan = subjects.all_subjects(log, 2026)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    wh, single = _wh(spark, scratch_dir, "together"), _wh(spark, scratch_dir, "single")
+    jobs.backfill_subjects(wh, log, "20260302", "20260401", 2026)
+    for key in SUBJECT_TABLES:
+        jobs.subject_job(single, log, key, "20260302", "20260401", 2026)
+        rows = [Counter(tuple(r) for r in w.read(key).collect()) for w in (wh, single)]
+        assert rows[0] == rows[1] and rows[0]
+    # A day whose log has no clicks any more loses them, and only them.
+    jobs.backfill_subjects(wh, log.where("delivery_status <> '04'"), "20260305", "20260305", 2026)
+    left = lambda w, key: w.read(key).where("bdp_day = '20260305'").count()
+    assert left(wh, "click") == 0 < left(single, "click") and left(wh, "exposure") == left(single, "exposure")
+    assert wh.read("click").count() == single.read("click").count() - left(single, "click")
+    # A new application finds the days in the folder.
+    spark.sql("DROP TABLE together.click")
+    assert _wh(spark, scratch_dir, "together").read("click").count() == wh.read("click").count() > 0
+
+
 def test_backfill_counts_rows_per_day_and_subject(spark, scratch_dir):
     wh = _wh(spark, scratch_dir, "backfill")
     out = {(r.bdp_day, r.subject): r.rows for r in
@@ -183,11 +204,10 @@ def test_files_per_day_stay_few(spark, scratch_dir):
     out = jobs.daily_warehouse_run(wh, log, "20260302", "20260401", 2026)
     expected = {tuple(r) for r in marts.dm_customer_sources(subjects.dw_customer(src, 2026)).collect()}
     assert {tuple(r) for r in out.collect()} == expected
-    root = f"{scratch_dir}/byday/customer"
-    for day_dir in os.listdir(root):
-        if day_dir.startswith("bdp_day="):
-            files = [f for f in os.listdir(os.path.join(root, day_dir)) if f.endswith(".parquet")]
-            assert len(files) == 1
+    for key in ("customer", "exposure", "click", "register"):
+        rows = wh.read(key)
+        folders = [os.path.dirname(f) for f in rows.inputFiles()]
+        assert len(folders) == len(set(folders)) == rows.select("bdp_day").distinct().count() > 0
 
 
 def test_resume_keeps_what_an_unfinished_run_wrote_and_rebuilds_after_a_finished_one(spark, scratch_dir):
