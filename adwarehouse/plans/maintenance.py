@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from adwarehouse import schema as S
 from adwarehouse.functions.bands import age_band
-from adwarehouse.operators import approx, quality, subjects
+from adwarehouse.operators import approx, quality, subjects, timelines
 from adwarehouse.operators.devices import canonical_device
 from adwarehouse.plans import jobs
 from adwarehouse.plans.warehouse import SUBJECT_TABLES, Warehouse
@@ -213,6 +213,14 @@ def merge_day_profiles(wh: Warehouse, day_profiles: DataFrame,
     tables.write_version(out, name)
 
 
+def store_device_visits(wh: Warehouse, log: DataFrame, table_key: str = "device_visits") -> DataFrame:
+    """Build the visits of all devices anew, as late rows may join visits of any age, and store them as a whole."""
+    visits = timelines.device_visits(log)
+    name = wh.table(table_key, T.StructType([*visits.schema.fields, VERSION_FIELD]), partition_by=tables.VERSION)
+    tables.write_version(visits, name)
+    return tables.read_latest(wh.spark, name)
+
+
 def customer_rows_with_payload(log: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Customer subject rows that keep the payload text (it breaks ordering ties)."""
     return subjects.customer_projection(subjects.of_stage(log, S.CUSTOMER), as_of_year, keep=["exts"])

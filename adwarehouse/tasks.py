@@ -19,11 +19,13 @@ from adwarehouse import schema as S
 from adwarehouse.functions.bands import age_band, register_age_band_function, stage_label, is_known_stage
 from adwarehouse.functions.days import in_range, on_day, on_day_stage, parse_day
 from adwarehouse.operators import (
-    approx, attribution, behaviour, devices, graph, marts, models, quality, reports, sessions, subjects,
+    approx, attribution, behaviour, devices, graph, marts, models, quality, reports, sessions, subjects, timelines,
 )
-from adwarehouse.plans import jobs, maintenance
+from adwarehouse.plans import jobs, maintenance, summaries
 from adwarehouse.plans.warehouse import Warehouse
 from adwarehouse.sources import log as logsrc
+from adwarehouse.sources import lookup
+from adwarehouse.sources.checkpoints import materialize
 from adwarehouse.sources.tables import rebalance_days
 from adwarehouse.streaming import streams
 
@@ -31,6 +33,8 @@ from adwarehouse.streaming import streams
 AS_OF_YEAR = 2026
 # Sessions first seen up to this day train the conversion models; later ones are scored.
 MODEL_TRAIN_UNTIL = "20260324"
+# A day that is delivered a third time, with its first rows again.
+RESTORED_DAY = "20260315"
 # Devices that the erasure task takes out of the sample log.
 ERASED_DEVICES = ["A7F30C5E91D2B468"]
 
@@ -591,6 +595,56 @@ def registration_model(spark, data_dir):
                                    MODEL_TRAIN_UNTIL)
 
 
+# --- events in order of time ----------------------------------------------------
+
+def device_visits(spark, data_dir):
+    return maintenance.store_device_visits(new_warehouse(spark), delivery_log(spark, data_dir))
+
+
+def last_exposure_before_click(spark, data_dir):
+    return timelines.last_exposure_before_click(delivery_log(spark, data_dir))
+
+
+def open_sessions_peak(spark, data_dir):
+    return timelines.open_sessions_peak(delivery_log(spark, data_dir))
+
+
+def time_to_registration(spark, data_dir):
+    return timelines.time_to_registration(delivery_log(spark, data_dir))
+
+
+def source_removal_credit(spark, data_dir):
+    return timelines.source_removal_credit(delivery_log(spark, data_dir))
+
+
+# --- stored summaries and layouts -------------------------------------------------
+
+def redelivery_mart_changes(spark, data_dir):
+    """Two redeliveries are applied to stored marts; the second brings one day back to its first rows."""
+    log, wh = delivery_log(spark, data_dir), new_warehouse(spark)
+    summaries.build_counted_marts(wh, log, AS_OF_YEAR)
+    before = materialize(wh.read("customer_cube"))
+    for delivery in (redelivery_log(spark, data_dir), log.where(on_day(RESTORED_DAY))):
+        summaries.correct_marts(wh, delivery, AS_OF_YEAR)
+    return summaries.mart_changes(before, wh.read("customer_cube"))
+
+
+def reach_by_period(spark, data_dir):
+    """The first half of the days is stored first and the rest added, as a daily job would."""
+    log, wh = delivery_log(spark, data_dir), new_warehouse(spark)
+    days = sorted(r[0] for r in log.select(S.DAY).distinct().collect())
+    middle = days[len(days) // 2]
+    for part in (F.col(S.DAY) < middle, F.col(S.DAY) >= middle):
+        summaries.add_reach_days(wh, log.where(part))
+    return summaries.reach_by_period(wh.read("reach_steps"), days)
+
+
+def log_lookup_layout(spark, data_dir):
+    folder = f"{work_root(spark)}/log_by_device_and_time"
+    lookup.write_for_lookups(delivery_log(spark, data_dir), folder)
+    return lookup.lookup_costs(spark, folder, materialize(lookup.file_bounds(spark, folder)))
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_dirs(spark) -> tuple[str, str]:
