@@ -3,10 +3,11 @@ and the conversion models against a held-out quality bar."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from adwarehouse import tasks
-from adwarehouse.operators import approx, graph, marts, subjects
+from adwarehouse.operators import approx, graph, marts, models, subjects
 from adwarehouse.plans import maintenance
 from adwarehouse.plans.warehouse import Warehouse
 from adwarehouse.sources.log import read_log
@@ -136,16 +137,22 @@ def _auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-def test_click_model_held_out_quality(spark):
-    out = tasks.click_model(spark, data("sf0.01"))
-    rows = [(r.score, r.label) for r in out.collect()]
+@pytest.mark.parametrize("model", [tasks.click_model, tasks.registration_model])
+def test_models_rank_held_out_sessions(spark, model):
+    rows = [(r.score, r.label) for r in model(spark, data("sf0.1")).collect()]
     assert all(0.0 <= s <= 1.0 for s, _ in rows)
-    positives = sum(1 for _, y in rows if y)
-    auc = _auc(rows)
-    if positives >= 200:
-        assert auc >= 0.60
-    else:
-        assert auc is None or auc >= 0.5
+    assert sum(1 for _, y in rows if y) >= 200 and _auc(rows) >= 0.60
+
+
+def test_categories_shift_the_odds_and_unknown_ones_do_not(spark):
+    # Made-up sessions: half of those from source a convert, none from b.
+    row = lambda k, source, day, won: (f"s{k}", day, source, "c", "1", "2", "0", won)
+    rows = [row(k, "ab"[k % 2], "20240101", k % 4 == 0) for k in range(400)] + [row(900 + k, s, "20240102", False) for k, s in enumerate("abz")]
+    names = ["delivery_session", "first_day", *models.FEATURES]
+    examples = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", label boolean")
+    found = {r.delivery_session: r.score for r in models.train_and_score(examples, "20240101").collect()}
+    assert found["s900"] == pytest.approx(0.5, abs=0.05) and found["s901"] < 0.05 and found["s902"] == pytest.approx(0.25, abs=0.01)
+    assert {r.score for r in models.train_and_score(examples, "20230101").collect()} == {0.5}
 
 
 def test_identity_clusters_long_chain(spark):
