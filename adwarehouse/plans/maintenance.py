@@ -140,8 +140,7 @@ def dedup_raw_log(wh: Warehouse, log: DataFrame, table_key: str = "raw_log_dedup
     the days processed; returns the written rows of those days."""
     rows = log if days is None else log.where(F.col(S.DAY).isin(days))
     out = quality.distinct_rows(rows)
-    name = wh.table(table_key, out.schema)
-    tables.overwrite_days(out, name)
+    tables.overwrite_days(out, wh.table(table_key, out.schema), days)
     written = wh.read(table_key)
     return written if days is None else written.where(F.col(S.DAY).isin(days))
 
@@ -242,7 +241,7 @@ def store_daily_sketches(wh: Warehouse, log: DataFrame, days: list[str] | None =
     """Compute (or recompute) the daily reach sketches of the given days and store them."""
     rows = log if days is None else log.where(F.col(S.DAY).isin(days))
     out = approx.daily_reach_sketches(rows).select("sources", "sketch", "devices", S.DAY)
-    tables.overwrite_days(out, wh.table(table_key, out.schema))
+    tables.overwrite_days(out, wh.table(table_key, out.schema), days)
 
 
 def period_reach_from_store(wh: Warehouse, table_key: str = "reach_sketches") -> DataFrame:

@@ -59,6 +59,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+SEEN_SCHEMA = "row_hash binary, bdp_day string, batch_id long"
+
+
 # --- appends ---------------------------------------------------------------
 
 def stream_customer_subject(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -74,15 +77,30 @@ def stream_dedup_log(spark: SparkSession, source: str, table: str, checkpoint: s
                      available_now: bool = True) -> DataFrame:
     """Pass each distinct whole row on once, whatever batches its copies arrive in.
 
-    The state store remembers a SHA-256 of every row ever seen, which is exact
-    for any order of arrival and far smaller than the rows.
+    Copies share their load day, so a batch is only compared with the hashes
+    of rows already seen on its own days. They are kept in the folder
+    ``seen_rows`` of the checkpoint: no streaming state grows with the log, and a
+    day's hashes can be removed once no more copies of it are awaited.
     """
+    seen_path = f"{checkpoint}/seen_rows"
     row = F.to_json(F.struct(*S.LOG_COLUMNS))  # leaves out NULLs, so they differ from empty text
-    deduped = (read_log_stream(spark, source).withColumn("_row", F.unhex(F.sha2(row, 256)))
-               .dropDuplicates(["_row"]).drop("_row"))
-    _run(deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .partitionBy(S.DAY).outputMode("append").option("path", table), available_now)
-    return _read_or_empty(spark, table, S.LOG_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("row_hash", F.unhex(F.sha2(row, 256))).dropDuplicates(["row_hash"]).persist()
+        try:
+            days = [r[0] for r in rows.select(S.DAY).distinct().collect()]
+            # Hashes under the batch's own id are from an attempt that stopped; they and its rows are written again.
+            seen = (_read_or_empty(batch.sparkSession, seen_path, SEEN_SCHEMA)
+                    .where(F.col(S.DAY).isin(days) & (F.col("batch_id") != batch_id)).select(S.DAY, "row_hash"))
+            new = rows.join(seen, [S.DAY, "row_hash"], "left_anti").persist()
+            _write_increment(new.select(*S.LOG_COLUMNS), table, batch_id, S.DAY)
+            _write_increment(new.select(S.DAY, "row_hash"), seen_path, batch_id, S.DAY)
+            new.unpersist()
+        finally:
+            rows.unpersist()
+
+    _run(read_log_stream(spark, source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
+    return _read_or_empty(spark, table, T.StructType([*S.LOG_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).drop("batch_id")
 
 
 def stream_exposure_clicks(spark: SparkSession, source: str, table: str, checkpoint: str,

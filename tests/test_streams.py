@@ -110,3 +110,35 @@ def test_a_wrong_future_clock_makes_no_later_row_late(spark, scratch_dir):
         small_log(spark, [(f"s{k}", "03", "d", "1", "a", "c", None, ct, "20240101")]).write.mode("append").parquet(src)
         out = streams.stream_hourly_stage_counts(spark, src, table, progress)
     assert {(r.window_start, r.rows, r.devices) for r in out.collect()} == {(60 * 24 * hour, 1, 1), (hour, 1, 1)}
+
+
+def test_copies_and_clicks_that_arrive_after_a_restart_are_matched(spark, scratch_dir):
+    from tests.logdata import small_log
+    src, progress = os.path.join(scratch_dir, "in"), lambda name: os.path.join(scratch_dir, name)
+    # Made-up rows: an exposure, then its resent copy with a much later click, then a click that comes before its exposure.
+    row = lambda session, stage, ct, day: (session, stage, "d", "1", "a", None, None, ct, day)
+    month = 30 * 24 * 3_600_000
+    deliveries = [[row("s", "03", 5, "20240101"), row("s", "03", 5, "20240101"), row("t", "04", month, "20240131")],
+                  [row("s", "03", 5, "20240101"), row("s", "03", 5, "20240102"), row("s", "04", 2 * month, "20240301")],
+                  [row("t", "03", 7, "20240101"), row("t", "04", month, "20240131")]]
+    for k in range(len(deliveries) + 1):  # the last run finds nothing new
+        for r in deliveries[k:k + 1]:
+            small_log(spark, r).write.mode("append").parquet(src)
+        distinct = streams.stream_dedup_log(spark, src, progress("rows"), progress("c1"))
+        matched = streams.stream_exposure_clicks(spark, src, progress("clicks"), progress("c2"))
+        rows = [r for delivery in deliveries[:k + 1] for r in delivery]
+        assert _rows(distinct) == Counter(set(rows))
+        assert _rows(matched) == Counter({(a[0], a[7], b[7], b[7] - a[7]) for a in rows for b in rows if a[0] == b[0] and (a[1], b[1]) == ("03", "04") and b[7] >= a[7]})
+
+
+def test_a_repeated_batch_of_the_deduplicated_log_adds_nothing(spark, scratch_dir):
+    import shutil
+    src = _log_folder(scratch_dir)
+    table, progress = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "c")
+    first = _rows(streams.stream_dedup_log(spark, src, table, progress))
+    # The stream forgets that its last batch was finished, as after a stop between writing and noting it.
+    commits = os.path.join(progress, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    shutil.move(os.path.join(commits, last), os.path.join(scratch_dir, "forgotten"))
+    shutil.move(os.path.join(commits, f".{last}.crc"), os.path.join(scratch_dir, "forgotten.crc"))
+    assert _rows(streams.stream_dedup_log(spark, src, table, progress)) == first
