@@ -58,21 +58,34 @@ def restate_redelivered_days(wh: Warehouse, redelivery: DataFrame,
 
 
 def erase_devices(wh: Warehouse, devices: list[str]) -> DataFrame:
-    """Erase devices from the raw log, the four subjects and both marts; returns the source mart.
+    """Erase devices from every table of the warehouse that names devices; returns the source mart.
 
     Ids match whatever the case of their letters and the white space around
     them; blank ids match nothing. Only days that hold a listed device are
-    rewritten. The raw log goes last: until then it shows which days are
+    rewritten, and both marts for them; tables kept in versions lose the older
+    ones too. The raw log goes last: until then it shows which days are
     concerned, so a run that stopped part way can simply be repeated.
     """
+    spark = wh.spark
     own, given = canonical_device(S.DEVICE), [canonical_device(F.lit(d)) for d in devices if d]
     listed = F.coalesce((own != "") & own.isin(given), F.lit(False))
+    days_of = lambda rows: sorted(r[0] for r in rows.where(listed).select(S.DAY).distinct().collect())
     raw = wh.read("raw_log")
-    days = sorted(r[0] for r in raw.where(listed).select(S.DAY).distinct().collect())
+    days = days_of(raw)
+    for key in SUBJECT_TABLES:
+        wh.table(key)  # tables of an earlier application become known to this one
+    for key in sorted({t.name for t in spark.catalog.listTables(wh.database) if not t.isTemporary} - {"raw_log"}):
+        name = wh.name(key)
+        rows = spark.table(name)
+        if S.DEVICE not in rows.columns:
+            continue
+        if tables.VERSION in rows.columns:
+            if not rows.where(listed).isEmpty():
+                tables.write_version(tables.read_latest(spark, name).where(~listed), name, keep_previous=False)
+        elif held := days_of(rows):
+            tables.overwrite_days(rows.where(F.col(S.DAY).isin(held) & ~listed), name, held)
     if days:
         dayset = jobs.DaySet(days=days)
-        for key in SUBJECT_TABLES:
-            tables.overwrite_days(dayset.apply(wh.read(key)).where(~listed), wh.table(key), days)
         jobs.refresh_marts(wh, dayset)
         tables.overwrite_days(dayset.apply(raw).where(~listed), wh.table("raw_log"), days)
     return wh.read("customer_sources")

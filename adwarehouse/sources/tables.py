@@ -160,18 +160,19 @@ def read_latest(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).where(F.col(VERSION) == newest).drop(VERSION)
 
 
-def write_version(df: DataFrame, name: str) -> None:
+def write_version(df: DataFrame, name: str, keep_previous: bool = True) -> None:
     """Replace all rows of a table partitioned by ``version``.
 
     The rows become a new version that appears as a whole once written, so a
     failed write leaves the table as it was, and ``df`` may read the version
-    it replaces. That one stays for readers that have begun; older ones go.
+    it replaces. That one stays for readers that have begun, unless
+    ``keep_previous`` is unset; older ones go.
     """
     spark = df.sparkSession
     held = _versions(spark, name)
     out = df.withColumn(VERSION, F.lit((held or [0])[-1] + 1))
     out.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
-    clear_partitions(spark, name, [str(v) for v in held[:-1]], VERSION)
+    clear_partitions(spark, name, [str(v) for v in (held[:-1] if keep_previous else held)], VERSION)
 
 
 def append_rows(df: DataFrame, name: str) -> None:

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adwarehouse import tasks
-from adwarehouse.operators import attribution
-from adwarehouse.plans import jobs, maintenance
+from adwarehouse.operators import attribution, behaviour, subjects
+from adwarehouse.plans import jobs, maintenance, summaries
+from adwarehouse.plans.warehouse import Warehouse
+from adwarehouse.schema import LOG_SCHEMA
 from adwarehouse.sources import tables
 from tests.conftest import data
-from tests.logdata import small_log
+from tests.logdata import ROWS, small_log
 
 
 def customer(device, kind, ct, day, exts=None):
@@ -88,3 +90,59 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark):
     assert (out["forecast"] - out["actual"]).abs().sum() <= 0.8 * (naive - out["actual"]).abs().sum()
     past = attribution.source_reach_forecast(log.where("bdp_day <= '20260324'"), "20260324").toPandas().set_index(["sources", "bdp_day"])
     assert (past["forecast"] - out["forecast"]).abs().max() < 1e-9
+
+
+def test_erased_devices_leave_profiles_history_quarantine_and_summaries_too(spark, scratch_dir):
+    # Made-up rows; one with an unknown stage code goes to quarantine.
+    log = small_log(spark, ROWS + [("s9", "99", "d1", "1", "srcA", "ch1", None, 1, "20240101")])
+    wh = Warehouse(spark, "erased_everywhere", f"{scratch_dir}/erased")
+    maintenance.load_raw_log(wh, log)
+    jobs.daily_warehouse_run(wh, log, "20240101", "20240103", 2024)
+    rows = maintenance.customer_rows_with_payload(log, 2024)
+    for _ in range(2):  # two versions are kept
+        maintenance.merge_device_profiles(wh, rows)
+        maintenance.merge_device_history(wh, rows)
+    maintenance.dedup_raw_log(wh, log)
+    maintenance.store_device_visits(wh, log)
+    summaries.build_counted_marts(wh, log, 2024)
+    with_devices = [t.name for t in spark.catalog.listTables(wh.database) if "device_num" in spark.table(wh.name(t.name)).columns]
+    held = lambda: {name for name in with_devices if spark.table(wh.name(name)).where("device_num = 'd1'").count()}
+    assert held() == set(with_devices) and len(held()) >= 11
+    others = {name: spark.table(wh.name(name)).where("device_num = 'd2'").count() > 0 for name in with_devices}
+    maintenance.erase_devices(wh, [" D1 "])
+    assert held() == set()
+    assert others == {name: spark.table(wh.name(name)).where("device_num = 'd2'").count() > 0 for name in with_devices}
+
+
+def test_a_day_that_has_no_rows_any_more_is_cleared_when_asked_for(spark, scratch_dir):
+    wh, log = Warehouse(spark, "cleared_days", f"{scratch_dir}/cleared"), small_log(spark)
+    less = log.where("bdp_day <> '20240102'")
+    maintenance.dedup_raw_log(wh, log)
+    written = maintenance.dedup_raw_log(wh, less, days=["20240102"])
+    assert written.count() == 0 and {r.copies for r in wh.read("raw_log_dedup").collect()} == {1, 2}
+    assert {r[0] for r in wh.read("raw_log_dedup").select("bdp_day").distinct().collect()} == {"20240101"}
+    maintenance.store_daily_sketches(wh, log)
+    maintenance.store_daily_sketches(wh, less, ["20240102"])
+    assert {r[0] for r in wh.read("reach_sketches").select("bdp_day").distinct().collect()} == {"20240101"}
+
+
+def test_a_subject_of_any_stage_is_written_with_the_keys_asked_for(spark, scratch_dir):
+    wh = Warehouse(spark, "generic", f"{scratch_dir}/generic")
+    out = jobs.generic_subject_job(wh, small_log(spark), "reg", "06", ["user_register", "aid"], "20240101", "20240103")
+    assert sorted((r.delivery_session, r.user_register, r.aid) for r in out.collect()) == [("s1", "u1", None), ("s3", None, None)]
+
+
+def test_busy_devices_score_as_automated_and_segments_part_them(spark):
+    # Made-up log: one device with very many rows, ID texts and instant clicks among ordinary ones.
+    row = lambda session, stage, device, ct, exts=None: (session, stage, device, "1", "a", "c", exts, ct, f"202401{ct % 9 + 10}")
+    rows = []
+    for k in range(40):
+        rows += [row(f"s{k}", "01", f"d{k}", k, '{"idcard":"1"}'), row(f"s{k}", "03", f"d{k}", 1000 * k), row(f"s{k}", "04", f"d{k}", 1000 * k + 30_000)]
+    for k in range(400):
+        rows += [row(f"b{k}", "01", "bot", k, f'{{"idcard":"{k}"}}'), row(f"b{k}", "03", "bot", 1000 * k), row(f"b{k}", "04", "bot", 1000 * k + 5)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    scores = {r.device_num: r.score for r in behaviour.fraud_device_scoring(log).collect()}
+    assert len(scores) == 41 and all(0 <= s <= 1 for s in scores.values())
+    assert scores["bot"] > 0.99 > 0.6 > max(s for d, s in scores.items() if d != "bot")
+    segments = {r.device_num: r.segment for r in behaviour.device_segments(behaviour.device_features(log, subjects.dw_customer(log, 2024)), k=2).collect()}
+    assert len(segments) == 41 and [d for d in segments if segments[d] == segments["bot"]] == ["bot"]
