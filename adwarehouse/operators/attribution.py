@@ -103,6 +103,30 @@ def source_reach_forecast(log: DataFrame, last_known: str, days: int = 7) -> Dat
             .select(DAY, "sources", expected.alias("forecast"), F.coalesce("devices", F.lit(0)).cast("bigint").alias("actual")))
 
 
+def targeting_version_effect(log: DataFrame) -> DataFrame:
+    """Click rate of each version of a targeting model, and how sure its difference from the version before is.
+
+    ``z`` is the difference in standard errors. Versions are whole numbers
+    joined by dots and compare number by number, whatever their length.
+    """
+    rows = with_payload_fields(log.where(F.col(STATUS) == CUSTOMER), ["model_code", "model_version"])
+    # \z is the very end; $ would allow a line break behind the version.
+    used = rows.where((F.col("model_code") != "") & F.col("model_version").rlike(r"^[0-9]+(\.[0-9]+)*\z")).select("model_code", "model_version", SESSION).distinct()
+    clicked = log.where(F.col(STATUS) == CLICK).select(SESSION).distinct().withColumn("clicked", F.lit(True))
+    versions = used.join(clicked, SESSION, "left").groupBy("model_code", "model_version").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("clicked").alias("clicked"))
+    # Without leading zeros the longer number is the greater one.
+    numbers = F.transform(F.split("model_version", r"\."), lambda x: F.struct(F.length(F.ltrim(x, F.lit("0"))), F.ltrim(x, F.lit("0"))))
+    order = Window.partitionBy("model_code").orderBy("numbers", "model_version")
+    before = F.lag(F.struct("model_version", "sessions", "clicked")).over(order)
+    compared = versions.withColumn("numbers", numbers).withColumn("before", before).withColumn("click_rate", F.col("clicked") / F.col("sessions"))
+    together = (F.col("clicked") + F.col("before.clicked")) / (F.col("sessions") + F.col("before.sessions"))
+    error = F.sqrt(together * (1 - together) * (1 / F.col("sessions") + 1 / F.col("before.sessions")))
+    difference = F.col("click_rate") - F.col("before.clicked") / F.col("before.sessions")
+    return compared.select("model_code", "model_version", "sessions", "clicked", "click_rate", F.col("before.model_version").alias("previous_version"),
+                           F.when(error > 0, difference / error).alias("z"))
+
+
 # Expected results as DuckDB SQL over a view named delivery_log.
 ADVERTISER_SPEND_DAILY_SQL = f"""
 WITH b AS (SELECT DISTINCT * FROM delivery_log WHERE delivery_status = '02'),
@@ -144,3 +168,17 @@ SELECT source_a, source_b, x.devices AS devices_a, y.devices AS devices_b, share
        shared / (x.devices + y.devices - shared)::DOUBLE AS overlap
 FROM p JOIN n x ON x.sources = source_a JOIN n y ON y.sources = source_b
 """
+
+TARGETING_VERSION_EFFECT_SQL = f"""
+WITH r AS (SELECT DISTINCT {payload_key_sql("model_code")} AS model_code, {payload_key_sql("model_version")} AS model_version, delivery_session
+           FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS _j FROM delivery_log WHERE delivery_status = '01')),
+     v AS (SELECT model_code, model_version, count(*) AS sessions, count(c.delivery_session) AS clicked
+           FROM r LEFT JOIN (SELECT DISTINCT delivery_session FROM delivery_log WHERE delivery_status = '04') c USING (delivery_session)
+           WHERE model_code <> '' AND regexp_full_match(model_version, '[0-9]+([.][0-9]+)*') GROUP BY ALL),
+     o AS (SELECT *, row_number() OVER (PARTITION BY model_code
+                     ORDER BY list_transform(string_split(model_version, '.'), lambda x: CAST(x AS HUGEINT)), model_version) AS k FROM v),
+     b AS (SELECT a.*, p.model_version AS previous_version, p.sessions AS m, p.clicked AS d, (a.clicked + p.clicked) / (a.sessions + p.sessions) AS p
+           FROM o a LEFT JOIN o p ON a.model_code = p.model_code AND a.k = p.k + 1)
+SELECT model_code, model_version, sessions, clicked, clicked / sessions AS click_rate, previous_version,
+       CASE WHEN p > 0 AND p < 1 THEN (clicked / sessions - d / m) / sqrt(p * (1 - p) * (1 / sessions + 1 / m)) END AS z FROM b
+"""

@@ -129,6 +129,24 @@ def time_to_registration(log: DataFrame) -> DataFrame:
     return counts.withColumn("unregistered_share", share).where("registered > 0").select("sources", "minutes", "at_risk", "registered", "unregistered_share")
 
 
+def click_rate_by_frequency(log: DataFrame) -> DataFrame:
+    """How many devices were shown an nth session, and how many of these sessions were clicked.
+
+    Sessions count in the order of their first exposure on the device, ties by session.
+    """
+    shown = (log.where((F.col(STATUS) == EXPOSURE) & F.col("ct").isNotNull() & (F.col(DEVICE) != ""))
+             .groupBy(DEVICE, SESSION).agg(F.min("ct").alias("ct")).withColumn("hour", F.floor(F.col("ct") / HOUR_MS)))
+    before = Window.partitionBy(DEVICE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = shown.groupBy(DEVICE, "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.select(DEVICE, "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(DEVICE, "hour").orderBy("ct", SESSION))
+    clicked = log.where(F.col(STATUS) == CLICK).select(SESSION).distinct().withColumn("clicked", F.lit(True))
+    numbered = shown.withColumn("place", place).join(hours, [DEVICE, "hour"]).join(clicked, SESSION, "left")
+    return (numbered.groupBy((F.col("earlier") + F.col("place")).alias("nth"))
+            .agg(F.count(F.lit(1)).alias("devices"), F.count("clicked").alias("clicked"))
+            .withColumn("click_rate", F.col("clicked") / F.col("devices")))
+
+
 def source_transitions(log: DataFrame) -> DataFrame:
     """How often devices go from one place to the next on their way to a registration or to nothing.
 
@@ -223,3 +241,11 @@ WITH s AS (SELECT delivery_session, min(ct) AS a, first(sources ORDER BY ct, sou
 SELECT sources, minutes, at_risk, registered, unregistered_share FROM (
     SELECT *, product(1 - registered / at_risk) OVER (PARTITION BY sources ORDER BY minutes) AS unregistered_share FROM k) WHERE registered > 0
 """
+
+CLICK_RATE_BY_FREQUENCY_SQL = """
+WITH s AS (SELECT device_num, delivery_session, min(ct) AS ct FROM delivery_log
+           WHERE delivery_status = '03' AND ct IS NOT NULL AND device_num <> '' GROUP BY ALL),
+     n AS (SELECT *, row_number() OVER (PARTITION BY device_num ORDER BY ct, delivery_session) AS nth FROM s)
+SELECT nth, count(*) AS devices, count(c.delivery_session) AS clicked, count(c.delivery_session) / count(*) AS click_rate
+FROM n LEFT JOIN (SELECT DISTINCT delivery_session FROM delivery_log WHERE delivery_status = '04') c USING (delivery_session) GROUP BY nth
+"""

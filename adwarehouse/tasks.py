@@ -10,6 +10,7 @@ return what they wrote.
 from __future__ import annotations
 
 import datetime
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from adwarehouse.functions.days import in_range, on_day, on_day_stage, parse_day
 from adwarehouse.operators import (
     approx, attribution, behaviour, devices, graph, marts, models, quality, reports, sessions, subjects, timelines,
 )
-from adwarehouse.plans import jobs, maintenance, summaries
+from adwarehouse.plans import jobs, maintenance, sharing, summaries
 from adwarehouse.plans.warehouse import Warehouse
 from adwarehouse.sources import log as logsrc
 from adwarehouse.sources import lookup
@@ -617,6 +618,19 @@ def source_removal_credit(spark, data_dir):
     return timelines.source_removal_credit(delivery_log(spark, data_dir))
 
 
+def click_rate_by_frequency(spark, data_dir):
+    return timelines.click_rate_by_frequency(delivery_log(spark, data_dir))
+
+
+def targeting_version_effect(spark, data_dir):
+    return attribution.targeting_version_effect(delivery_log(spark, data_dir))
+
+
+def shareable_customer_table(spark, data_dir):
+    """Tokens come from a new secret each time, so two runs can't be joined with each other."""
+    return sharing.publish_customers(new_warehouse(spark), customer_rows(spark, data_dir), secrets.token_bytes(32))
+
+
 # --- stored summaries and layouts -------------------------------------------------
 
 def redelivery_mart_changes(spark, data_dir):
