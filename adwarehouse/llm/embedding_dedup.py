@@ -102,6 +102,20 @@ def _compare(cosine: float):
     return run
 
 
+def block_pairs(usable: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Every vector once for each pair of blocks ``i`` and ``j`` that its own block is part of.
+
+    Pairs are dealt out one by one: the join leaves a label's rows together, and
+    without that all its pairs would be compared in one task. A stated number of
+    tasks keeps Spark from merging pairs that are small but take long.
+    """
+    tasks = int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
+    return (usable.join(cuts, ["label", "length"]).withColumn("own", F.pmod(F.xxhash64("id"), "cuts").cast("int"))
+            .withColumn("other", other).withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .repartition(tasks, "label", "length", "i", "j"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
                            cosine: float = 0.93, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """Per row of ``vectors``: ``id_column``, ``n_links``, ``component_id`` and ``kept``.
@@ -121,10 +135,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     usable = usable.withColumn("length", F.size("vector"))
     cuts = usable.groupBy("label", "length").agg(F.ceil(F.count(F.lit(1)) / block_vectors).cast("int").alias("cuts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-    dealt = (usable.join(cuts, ["label", "length"]).withColumn("own", F.pmod(F.xxhash64("id"), "cuts").cast("int"))
-             .withColumn("other", other).withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
-    found = materialize(dealt.groupBy("label", "length", "i", "j").applyInArrow(_compare(cosine), "id bigint, links bigint, least bigint"))
+    found = materialize(block_pairs(usable, cuts).groupBy("label", "length", "i", "j").applyInArrow(_compare(cosine), "id bigint, links bigint, least bigint"))
     linked = (found.groupBy("id").agg(F.sum("links").alias("links"))
               .join(components(found.select("id", "least")), F.col("id") == F.col("node"), "left").select(F.col("id").alias("node"), "links", "component"))
     return (rows.select("id").join(linked, F.col("id") == F.col("node"), "left")

@@ -126,10 +126,12 @@ def _by_blocks(anchors: DataFrame, rows: DataFrame, keys: list[str], block: int,
     sizes = blocks(anchors, "across").join(blocks(rows, "down"), keys)
     own, other = (lambda n: F.pmod(F.xxhash64("id"), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
     pair = [*keys, "i", "j"]
-    # Dealt anew, else all pairs of a common key would stay where the join with the sizes has put them.
+    # Dealt anew, else all pairs of a common key would stay where the join with the sizes has put them. A stated
+    # number of tasks keeps Spark from merging pairs that are small but take long.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = anchors.join(sizes, keys).select(*anchors.columns, own("across").alias("i"), other("down").alias("j"))
     right = rows.join(sizes, keys).select(*rows.columns, other("across").alias("i"), own("down").alias("j"))
-    left, right = (side.toDF(*side.columns).repartition(*pair) for side in (left, right))
+    left, right = (side.toDF(*side.columns).repartition(tasks, *pair) for side in (left, right))
     return left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(run, schema)
 
 

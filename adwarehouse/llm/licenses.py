@@ -86,8 +86,14 @@ def _statements(name: str) -> Iterator[str]:
 GNU_FILES = [(f"{short}-{v if '.' in v else v + '.0'}", f"terms of the GNU {kind}General Public License as published by the Free Software Foundation, {either}version {v}")
              for short, kind, versions in GNU for v in versions for either in ("", "either ")]
 
+#: Identifiers in source files, where they have the words that a shingle needs.
+IDENTIFIERS = [(license, f"SPDX-License-Identifier: {license}") for license in NAMES if _count_words(license) > 1]
+
+#: Words before a notice that turn it into its opposite.
+DENIALS = ["not", "never", "without", "t"]
+
 #: Every known wording with the license that it states.
-NOTICES = [*TEMPLATES.items(), *GNU_FILES, *((license, notice) for license, names in NAMES.items() for name in names for notice in _statements(name))]
+NOTICES = [*TEMPLATES.items(), *GNU_FILES, *IDENTIFIERS, *((license, notice) for license, names in NAMES.items() for name in names for notice in _statements(name))]
 
 
 def _words(text: str) -> Column:
@@ -129,8 +135,8 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``templates`` are pairs of a license and a notice that states it. A notice
     is found where at least ``containment`` of its shingles stand together in
-    the text, among them those that end with its version number; the best
-    notice of a license counts. ``first_word`` counts from 0 and is where the first
+    the text, among them those that end with its version number, unless the
+    word before denies it; the best notice of a license counts. ``first_word`` counts from 0 and is where the first
     window that led to the template stands.
 
     NULL texts and texts of fewer than five words hold no notice. Rows with a
@@ -157,9 +163,12 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     words = docs.select(F.col(id_column).alias("id"), _words(text_column).alias("words"))
     start = F.greatest(F.col("i") - reach, F.lit(0))
     met = text_windows(words).where(meets).select("id", "i", F.slice("words", start + 1, F.lit(2 * reach)).alias("around"), bands)
+    # The word before the place where the notice begins; the "t" of "isn't" stands by itself.
+    begins = F.array_position("placed", F.get("wanted", F.lit(0))).cast("int")
+    denied = (begins > 1) & F.get("around", begins - 2).isin(DENIALS)
     share = F.size("shared") / F.size(F.array_distinct("wanted"))
     return (met.join(F.broadcast(keys), ["band", "key"])
-            .withColumn("shared", F.array_intersect(_shingles("around"), "wanted"))
-            .withColumn("share", share).where((F.col("share") >= containment) & (F.size(F.array_except("numbers", "shared")) == 0))
+            .withColumn("placed", _shingles("around")).withColumn("shared", F.array_intersect("placed", "wanted"))
+            .withColumn("share", share).where(~denied & (F.col("share") >= containment) & (F.size(F.array_except("numbers", "shared")) == 0))
             .groupBy(F.col("id").alias(id_column), "license")
             .agg(F.max("share").alias("containment"), F.min("i").cast("bigint").alias("first_word")))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adwarehouse.llm import (
     decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, warc,
@@ -143,6 +144,13 @@ def test_near_duplicate_vectors_match_all_pairs(spark, block):
     assert found == {(i, counts[i], links.root(i), links.root(i) == i) for i, *_ in rows} and len(counts) > 20
 
 
+def test_block_pairs_of_one_label_go_to_several_tasks(spark):
+    vectors = spark.range(400).selectExpr("id", "array(1D, cast(id as double)) as vector", "1 as label", "2 as length")
+    pairs = embedding_dedup.block_pairs(vectors, spark.createDataFrame([(1, 2, 8)], "label int, length int, cuts int").repartition("label", "length"))
+    spread = pairs.select("i", "j", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(spread) == len({(r.i, r.j) for r in spread}) == 36 and len({r.task for r in spread}) > 3
+
+
 def test_mix_meets_its_targets(docs, none):
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text, *_ in documents()}
     source = {r[0]: r[3] for r in documents()}
@@ -267,6 +275,8 @@ def test_usual_wordings_name_the_right_license_and_version(spark):
         "It is released under the GNU Affero General Public License v3.0.": "AGPL-3.0", "This tool is distributed under the ISC license": "ISC",
         "Data released under CC0 1.0": "CC0-1.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
         "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0", "Licensed under the Apache License, Version 1.1": None,
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "This tool is not licensed under the MIT License": None, "It was never released under the MIT License, but is licensed under the ISC License": "ISC",
     }
     rows = spark.createDataFrame(list(enumerate(stated)), "doc_id bigint, text string")
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()}
