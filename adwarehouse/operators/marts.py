@@ -14,7 +14,6 @@ second exchange carries one row per group and map task.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -114,24 +113,19 @@ def dm_customer_rollup(customer: DataFrame) -> DataFrame:
     """Customer mart with every subset of the six dimensions rolled up, per day.
 
     ``grouping_id`` has bit 2^(5-i) set when dimension i is rolled up (and
-    shown as NULL). Rows are first reduced to device level, so the 64-way
-    expansion works on distinct (group, device) pairs, not raw rows.
+    shown as NULL). Rows are first reduced to device level and brought together
+    by day and device. All 64 subsets of a device are then formed and reduced
+    where they lie, so only counts per group are shuffled, not expanded rows.
     """
-    dev = device_level(with_age_range(customer), CUBE_DIMS)
-    dims = ", ".join(CUBE_DIMS)
-    view = f"_adw_rollup_{uuid.uuid4().hex[:12]}"
-    dev.createOrReplaceTempView(view)
-    # bdp_day is never rolled up, so its bit (2^6) is always 0.
-    out = dev.sparkSession.sql(f"""
-        SELECT {dims},
-               CAST(grouping_id({DAY}, {dims}) AS BIGINT) AS grouping_id,
-               CAST(count(DISTINCT {DEVICE}) AS BIGINT) AS user_count,
-               CAST(sum(events) AS BIGINT) AS total_count,
-               {DAY}
-        FROM {view}
-        GROUP BY {DAY}, CUBE({dims})
-    """)
-    return out
+    dev = device_level(with_age_range(customer), CUBE_DIMS).repartition(DAY, DEVICE)
+    subsets = dev.withColumn("grouping_id", F.explode(F.sequence(F.lit(0), F.lit((1 << len(CUBE_DIMS)) - 1))))
+    rolled = lambda i: F.col("grouping_id").bitwiseAND(1 << (len(CUBE_DIMS) - 1 - i)) != 0
+    shown = subsets.select(DAY, DEVICE, "events", F.col("grouping_id").cast("bigint").alias("grouping_id"),
+                           *[F.when(~rolled(i), F.col(dim)).alias(dim) for i, dim in enumerate(CUBE_DIMS)])
+    groups = [DAY, "grouping_id", *CUBE_DIMS]
+    return (shown.groupBy(*groups, DEVICE).agg(F.sum("events").alias("events"))
+            .groupBy(*groups).agg(F.count(DEVICE).cast("bigint").alias("user_count"), F.sum("events").cast("bigint").alias("total_count"))
+            .select(*CUBE_DIMS, "grouping_id", "user_count", "total_count", DAY))
 
 
 def dm_exposure_sources(log: DataFrame) -> DataFrame:
