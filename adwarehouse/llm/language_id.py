@@ -79,6 +79,26 @@ def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return out, kept + (ORDER - 1) * np.arange(len(offsets))
 
 
+def contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Each character with those before it (one array per place, the character's own first), and each text's number of characters.
+
+    A text longer than a slice comes in parts. Each part starts with the last
+    characters of the one before, which are not given again.
+    """
+    cuts = [0, data.size]
+    if len(offsets) == 2 and data.size > SLICE_BYTES:
+        cuts[1:1] = [at - int(np.argmax((data[at - 3:at + 1][::-1] & 0xC0) != 0x80)) for at in range(SLICE_BYTES, data.size, SLICE_BYTES)]
+    seen = ""
+    for at, to in zip(cuts[:-1], cuts[1:]):
+        part = np.concatenate((np.frombuffer(seen.encode(), np.uint8), data[at:to])) if seen else data[at:to]
+        codes, ends = characters(part, offsets if len(cuts) == 2 else np.array([0, part.size]))
+        known = len(seen.lstrip())
+        places = np.flatnonzero(codes != EDGE)[known:]
+        wide = codes.astype(np.uint64)
+        yield [wide[places - k] for k in range(ORDER)], np.diff(ends) - (ORDER - 1) - known
+        seen = "".join(map(chr, codes[codes != EDGE][-ORDER:])) if to < data.size else ""
+
+
 def gram_hashes(columns: list[np.ndarray]) -> np.ndarray:
     """Hash of n-grams given one array per place, the last character first."""
     out = np.full(len(columns[0]), len(columns), dtype=np.uint64)
@@ -126,18 +146,15 @@ class Model:
 
     def entropies(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean cost of each text in each language, and the number of its characters (0: no letter)."""
-        codes, ends = characters(data, offsets)
-        places = np.flatnonzero(codes != EDGE)
-        counts = np.diff(ends) - (ORDER - 1)
-        counts[counts < 0] = 0
+        counts = np.zeros(len(offsets) - 1, dtype=np.int64)
         out = np.zeros((len(counts), len(self.languages)))
-        full = np.flatnonzero(counts)
-        if full.size and self.languages:
-            wide = codes.astype(np.uint64)
-            costs = self.costs([wide[places - k] for k in range(ORDER)])
-            starts = np.concatenate(([0], np.cumsum(counts)))[:-1][full]
-            out[full] = np.add.reduceat(costs, starts, axis=0, dtype=np.float64) / counts[full, None]
-        return out, counts
+        for columns, own in contexts(data, offsets):
+            full = np.flatnonzero(own)
+            if full.size and self.languages:
+                starts = np.concatenate(([0], np.cumsum(own)))[:-1][full]
+                out[full] += np.add.reduceat(self.costs(columns), starts, axis=0, dtype=np.float64)
+            counts += own
+        return out / np.maximum(counts, 1)[:, None], counts
 
 
 def _columns(grams: np.ndarray) -> list[np.ndarray]:
@@ -186,16 +203,13 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``ORDER``-grams of labelled texts, counted per slice."""
     for batch, data, offsets in text_slices(batches, 1, SLICE_BYTES):
-        codes, ends = characters(data, offsets)
-        places = np.flatnonzero(codes != EDGE)
-        names, label = np.unique(np.array(batch.column(0).to_pylist(), dtype=object).astype(str), return_inverse=True)
-        label = label[np.searchsorted(ends, places, side="right") - 1]
-        wide = codes.astype(np.uint64)
-        columns = [wide[places - k] for k in range(ORDER)]
-        _, first, counts = np.unique(mix(gram_hashes(columns)) + label.astype(np.uint64), return_index=True, return_counts=True)
-        grams = np.stack([c[first] for c in columns[::-1]], axis=1).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, grams.size + 1, ORDER, dtype=np.int32)), pa.array(grams.reshape(-1)))
-        yield pa.RecordBatch.from_arrays([pa.array(names[label[first]], pa.string()), lists, pa.array(counts, pa.int64())], ["language", "gram", "n"])
+        names, labels = np.unique(np.array(batch.column(0).to_pylist(), dtype=object).astype(str), return_inverse=True)
+        for columns, own in contexts(data, offsets):
+            label = np.repeat(labels, own)
+            _, first, counts = np.unique(mix(gram_hashes(columns)) + label.astype(np.uint64), return_index=True, return_counts=True)
+            grams = np.stack([c[first] for c in columns[::-1]], axis=1).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, grams.size + 1, ORDER, dtype=np.int32)), pa.array(grams.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([pa.array(names[label[first]], pa.string()), lists, pa.array(counts, pa.int64())], ["language", "gram", "n"])
 
 
 def length_limits(costs: np.ndarray, counts: np.ndarray) -> np.ndarray:

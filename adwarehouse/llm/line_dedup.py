@@ -11,7 +11,7 @@ in the exact counts, which also settles the filters' few false hits.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import blake2b
 
 import numpy as np
@@ -24,7 +24,7 @@ from adwarehouse.sources.checkpoints import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 MIN_CHARACTERS = 10
-#: References per filter shard, on average over the documents an index starts with.
+#: References per filter shard, on average when keys are dealt to shards; up to twice as many later.
 SHARD_REFERENCES = 50_000
 #: Copies of each filter shard among which the lookups of its lines are spread, so that a line found everywhere is not looked up in one task.
 SPREAD = 8
@@ -106,7 +106,7 @@ def _key_hashes(keys: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``references`` (``key``, ``id``) and ``filters`` (``shard``, ``stored``) over a fixed number of shards.
+    """``references`` (``key``, ``id``) and ``filters`` (``shard``, ``stored``), whose number of shards grows with the references.
 
     Both are checkpointed; write them to tables to keep them.
     """
@@ -144,7 +144,15 @@ def _update(_: tuple, filters: pa.Table, changes: pa.Table) -> pa.Table:
 
 
 def _change(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
-    """The index with other references, of which only the ``touched`` keys have new counts."""
+    """The index with other references, of which only the ``touched`` keys have new counts.
+
+    Once the shards would hold twice their share, all keys are dealt to more of them.
+    """
+    shards = references.count() // SHARD_REFERENCES + 1
+    if shards > 2 * index.shards:
+        nothing = F.lit(False)
+        index = replace(index, references=references.where(nothing), filters=index.filters.where(nothing), shards=shards)
+        touched = references
     count = lambda refs, name: refs.join(touched, "key", "left_semi").groupBy("key").agg((F.count(F.lit(1)) > 1).alias(name))
     changes = (count(references, "now").join(count(index.references, "was"), "key", "full")
                .select("key", F.coalesce("now", F.lit(False)).alias("joins"), F.coalesce("was", F.lit(False)).alias("was"))
@@ -165,8 +173,7 @@ def insert_documents(docs: DataFrame, index: LineIndex | None = None, id_column:
     if index is None:
         none = added.where(F.lit(False))
         filters = added.sparkSession.createDataFrame([], "shard int, stored binary")
-        index = LineIndex(none, filters, added.count() // SHARD_REFERENCES + 1, min_characters)
-        return _change(index, added, added)
+        return _change(LineIndex(none, filters, 0, min_characters), added, added)
     return _change(index, materialize(index.references.union(added).distinct()), added.select("key").distinct())
 
 

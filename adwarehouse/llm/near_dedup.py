@@ -4,11 +4,15 @@ Two permutations of the 32-bit universe make every signature coordinate: the
 first scatters the shingles, the second is applied once per coordinate, each
 time shifted by one more place around the universe. Bands of coordinates put
 similar documents into common buckets, and buckets that share documents form
-families. Families only bound where links can be: inside them, every pair of
-documents is decided on its full shingle sets.
+families. Both only bound where links can be: the documents that meet in one
+are compared pair by pair on their full shingle sets.
+
+A family is compared as a whole where that is the least work. A large one whose
+documents are chained by chance, each bucket joining a few, is compared bucket
+by bucket instead, so that work grows with the documents and not their square.
 
 Rows that carry most of the data meet in no single task. Documents with equal
-shingle sets count as one from the start, and a family with many shingles is
+shingle sets count as one from the start, and a meeting with many shingles is
 cut into blocks of bounded size whose pairs are compared in separate tasks.
 """
 
@@ -142,6 +146,28 @@ def _links(percent: int):
     return run
 
 
+def meetings(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Where documents are compared: ``id``, ``place`` and ``total``, the shingles of all documents there.
+
+    ``members`` has ``id``, ``component`` (its family), ``n_shingles`` and
+    ``buckets``. Every two documents that share a bucket meet in some place.
+    """
+    effort = lambda total: F.ceil(F.col(total) / block_shingles) * F.col(total)
+    families = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    large = members.join(families.where(F.col("total") > block_shingles).select("component"), "component")
+    filed = large.select("component", "id", "n_shingles", F.explode("buckets").alias("place"))
+    # Of the buckets that hold the same documents, one will do.
+    buckets = (filed.groupBy("component", "place")
+               .agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("content"))
+               .where("n > 1").groupBy("component", "n", "total", "content").agg(F.min("place").alias("place")))
+    apart = buckets.groupBy("component").agg(F.sum(effort("total")).alias("effort"))
+    chained = materialize(families.join(apart, "component").where(F.col("effort") < effort("total")).select("component"))
+    whole = (members.join(families, "component").join(chained, "component", "left_anti")
+             .select("id", F.col("component").alias("place"), "total"))
+    return whole.union(filed.join(buckets.join(chained, "component", "left_semi").select("component", "place", "total"), ["component", "place"])
+                       .select("id", "place", "total"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS,
                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -169,21 +195,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = places.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     families = components(places.join(shared, "bucket").select("id", "least"))
 
-    members = materialize(families.join(distinct, families["node"] == distinct["id"]).select("id", "component", "n_shingles"))
-    total = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    members = materialize(families.join(distinct, families["node"] == distinct["id"]).select("id", "component", "n_shingles", "buckets"))
     bins = int(members.agg(F.sum("n_shingles")).first()[0] or 0) // block_shingles + 1
     cuts = F.ceil(F.col("total") / block_shingles).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
-    pair = lambda other: F.struct(F.col("component").alias("family"), F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("family"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    placed = (members.join(total, "component").withColumn("cuts", cuts).withColumn("own", own)
+    pair = lambda other: F.struct("place", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    # Small places share a task.
+    alone = F.array(F.struct(F.pmod(F.xxhash64("place"), F.lit(bins)).alias("place"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
+    placed = (meetings(members, block_shingles).withColumn("cuts", cuts).withColumn("own", own)
               .select("id", F.when(F.col("cuts") == 1, alone)
-                      .otherwise(F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), pair)).alias("blocks")))
+                      .otherwise(F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), pair)).alias("blocks"))
+              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")))
     # The list of members grows with the corpus, so it is never broadcast.
     compared = (texts.join(placed.hint("merge"), "id").select("id", "text", "blocks")
-                .mapInArrow(_set_rows(shingle_words), "id bigint, blocks array<struct<family:bigint,i:int,j:int>>, shingles array<bigint>")
+                .mapInArrow(_set_rows(shingle_words), "id bigint, blocks array<struct<place:bigint,i:int,j:int>>, shingles array<bigint>")
                 .select("id", "shingles", F.explode("blocks").alias("block")).select("id", "shingles", "block.*"))
-    links = compared.groupBy("family", "i", "j").applyInArrow(_links(percent), "a bigint, b bigint")
+    links = compared.groupBy("place", "i", "j").applyInArrow(_links(percent), "a bigint, b bigint")
     same_id = copies.where("id <> first").select("id", "first")
     found = components(links.union(same_id))
     return (sketches.select("id", "n_shingles").join(found, F.col("id") == F.col("node"), "left")

@@ -86,17 +86,31 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, equal for equal words at any place."""
-    sums = np.zeros(data.size + 1, dtype=np.uint64)
-    np.cumsum(byte_values()[data] * _powers(_BASE, data.size), out=sums[1:])
-    # Running sums weigh each byte by its place in the batch; dividing by the weight of a word's start undoes that.
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, data.size)[starts])
+    """A 64-bit hash of each word, equal for equal words at any place.
 
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    """``base`` to the powers 0, 1, ... modulo 2**64."""
+    Running sums weigh each byte by its place; dividing by the weight of a
+    word's start undoes that. They are formed slice by slice and kept only at
+    the ends of words, so that one very long text needs little memory.
+    """
+    values, total = byte_values(), np.uint64(0)
+    before, until, weight = (np.zeros(len(starts), dtype=np.uint64) for _ in range(3))
+    for at in range(0, data.size, SLICE_BYTES):
+        part = data[at:at + SLICE_BYTES]
+        sums = np.full(part.size + 1, total)
+        sums[1:] += np.cumsum(values[part] * _powers(_BASE, part.size, at))
+        for places, out in ((starts, before), (ends, until)):
+            own = slice(*np.searchsorted(places, [at, at + part.size], side="right"))
+            out[own] = sums[places[own] - at]
+        own = slice(*np.searchsorted(starts, [at, at + part.size]))
+        weight[own] = _powers(_INVERSE, part.size, at)[starts[own] - at]
+        total = sums[-1]
+    return mix((until - before) * weight)
+
+
+def _powers(base: np.uint64, count: int, first: int = 0) -> np.ndarray:
+    """``base`` to the powers ``first``, ``first`` + 1, ... modulo 2**64."""
     out = np.full(count, base, dtype=np.uint64)
-    out[:1] = 1
+    out[:1] = pow(int(base), first, 1 << 64)
     return np.cumprod(out, out=out)
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adwarehouse.llm import (
-    decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, warc,
+    decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, sharding, suffix_dedup, textarrays, warc,
 )
 from adwarehouse.llm.components import components
 from adwarehouse.llm.textarrays import text_slices
@@ -55,6 +55,15 @@ def test_lines_are_kept_in_their_first_document_until_it_is_deleted(docs, none):
     assert line_dedup.drop_repeated_lines(none, line_dedup.insert_documents(none)).count() == 0
 
 
+def test_a_line_index_gets_more_shards_as_it_grows(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_REFERENCES", 5)
+    small_part = docs.where("doc_id < 5")
+    index = line_dedup.insert_documents(small_part)
+    grown = line_dedup.insert_documents(docs, index)
+    assert grown.shards > 2 * index.shards
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, grown).collect()} == kept_lines({r[0]: r[1] for r in documents()})
+
+
 def test_cuckoo_filter_knows_its_members_and_forgets_removed_ones():
     hashes = np.random.default_rng(1).integers(0, 2**63, 40_000).astype(np.uint64)
     members = line_dedup.CuckooFilter()
@@ -118,6 +127,33 @@ def test_near_duplicates_match_all_pairs(docs, none, block):
         assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_documents_chained_by_chance_are_compared_by_bucket(spark):
+    def sent(n, buckets):
+        members = spark.createDataFrame([(i, 0, 100, buckets(i)) for i in range(n)], "id bigint, component bigint, n_shingles bigint, buckets array<bigint>")
+        met = near_dedup.meetings(members, 1000).collect()
+        places = {}
+        for id_, place, total in met:
+            places.setdefault(place, []).append((id_, total))
+        assert all(total == 100 * len(ids) for ids in places.values() for _, total in ids)
+        return {frozenset(i for i, _ in ids) for ids in places.values()}
+
+    chain = sent(90, lambda i: [1000 + i, 1001 + i])
+    assert chain == {frozenset({i, i + 1}) for i in range(89)}
+    assert sent(90, lambda i: [1000, 1001, 1002]) == {frozenset(range(90))}  # equal buckets count once
+    assert sent(9, lambda i: [1000 + i, 1001 + i]) == {frozenset(range(9))}  # small enough for one task
+
+
+def test_near_duplicates_linked_through_chance_buckets(spark):
+    """One coordinate per band puts many unlike documents together."""
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choice("abcdefgh") for _ in range(60)) for _ in range(120)]
+    texts += [t[:60] + "z" + t[61:] for t in texts[:40]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole, cut = (sorted(map(tuple, near_dedup.near_duplicates(table, percent=60, bands=24, rows=1, block_shingles=b).collect())) for b in (10 ** 6, 700))
+    assert whole == cut
+    assert sum(not r[3] for r in whole) >= 40
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(1).sample(range(1000), 60)
     links = [(a, b) for a, b in zip(ids, ids[1:])] + [(2000, 2001), (5, 5), (None, 7)]
@@ -226,6 +262,22 @@ def test_one_wrong_label_does_not_let_foreign_texts_pass(spark):
     assert {r.doc_id for r in found if r.rejected} == {k for k, *_ in new if k % 2}
 
 
+def test_a_very_long_text_costs_what_its_parts_do(monkeypatch):
+    text = "  Ein langer Text über Äpfel,  日本語 und 12 Birnen. " * 40
+    data = np.frombuffer(text.encode(), np.uint8)
+    whole = [np.concatenate(c) for c in zip(*[columns for columns, _ in language_id.contexts(data, np.array([0, data.size]))])]
+    words = lambda: textarrays.word_hashes(data, *textarrays.word_spans(data, np.array([0, data.size]), textarrays.SPACED)[:2]).tolist()
+    hashes = words()
+    for size in (5, 7, 64, 1000, data.size - 1):
+        monkeypatch.setattr(language_id, "SLICE_BYTES", size)
+        monkeypatch.setattr(textarrays, "SLICE_BYTES", size)
+        parts = list(language_id.contexts(data, np.array([0, data.size])))
+        assert len(parts) > 1
+        assert all((np.concatenate(c) == w).all() for c, w in zip(zip(*[columns for columns, _ in parts]), whole))
+        assert sum(int(n[0]) for _, n in parts) == len(whole[0])
+        assert words() == hashes
+
+
 def test_character_probabilities_sum_to_one():
     grams = np.array([[0, 0, 0, 0, 97], [0, 0, 0, 97, 98], [0, 0, 97, 98, 97], [0, 97, 98, 97, 97], [0, 0, 0, 0, 98]], np.uint64)
     model = language_id.fit({"xx": (grams, np.array([4, 2, 1, 1, 1]))})
