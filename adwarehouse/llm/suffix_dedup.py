@@ -23,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,14 +132,19 @@ def _anchors(shards: int):
 
 def _shared(table: pa.Table) -> pa.Table:
     """Of one shard's anchors, those that several documents have, for each slice."""
-    lists = [np.frombuffer(x, np.uint32) for x in table.column("marks").to_pylist()]
-    marks = np.sort(np.concatenate(lists))
-    values = marks >> 1
-    again = np.concatenate((values[1:] == values[:-1], [False])) | (marks & 1 == 1)
-    shared = np.unique(values[again])
-    out = [x[np.isin(x >> 1, shared)] >> 1 for x in lists]
-    return pa.table({"slice": table.column("slice"), "shard": table.column("shard"), "marks": pa.array([x.tobytes() for x in out], pa.binary())}).filter(
-        pa.array([x.size > 0 for x in out]))
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32)
+    ends = np.cumsum(pc.binary_length(table.column("marks")).to_numpy() // 4)
+    order = np.argsort(marks, kind="stable")
+    values = marks[order] >> 1
+    new = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    counts = np.diff(np.concatenate((new, [len(values)])))
+    keep = np.empty(len(marks), bool)
+    keep[order] = np.repeat((counts > 1) | np.logical_or.reduceat(marks[order] & 1 == 1, new), counts)
+    kept = np.concatenate(([0], np.cumsum(keep)[ends - 1]))
+    out = (marks[keep] >> 1).tobytes()
+    return pa.table({"slice": table.column("slice"), "shard": table.column("shard"),
+                     "marks": pa.array([out[4 * a:4 * b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())], pa.binary())}).filter(
+        pa.array(kept[1:] > kept[:-1]))
 
 
 def row_hashes(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -168,19 +174,19 @@ def _fragments(shards: int):
                 first, last, hashes = anchored_runs(data, offsets, usable)
                 placed = _placed(hashes, shards)
                 keep = shared[np.minimum(np.searchsorted(shared, placed), len(shared) - 1)] == placed
-                order = np.flatnonzero(keep)[np.argsort(placed[keep], kind="stable")]
-                first, lengths, placed = first[order], (last - first)[order] + SPAN, placed[order]
+                first, lengths, placed = first[keep], (last - first)[keep] + SPAN, placed[keep]
                 owner = ids[np.searchsorted(offsets, first, side="right") - 1]
-                padded = np.concatenate((data, np.zeros(WIDTH, np.uint8)))
+                text = _fragment_rows(np.concatenate((data, np.zeros(WIDTH, np.uint8))), first, lengths)
+                key, home = row_hashes(text, lengths), placed >> np.uint64(31)
+                order = np.lexsort((key, home))
+                new = np.flatnonzero(np.concatenate(([True], (key[order][1:] != key[order][:-1]) | (home[order][1:] != home[order][:-1]))))
+                least, most = np.minimum.reduceat(owner[order], new), np.maximum.reduceat(owner[order], new)
+                kept, several = order[new], least < most
+                text, lengths, marks = text[kept], lengths[kept].astype(np.uint8), (placed[kept] & np.uint64(0x7FFFFFFF)).astype(np.uint32)
                 rows = []
-                for shard, a, b in _by_shard(placed >> np.uint64(31)):
-                    text = _fragment_rows(padded, first[a:b], lengths[a:b])
-                    _, kept, which = np.unique(row_hashes(text, lengths[a:b]), return_index=True, return_inverse=True)
-                    least, most = owner[a:b][kept], owner[a:b][kept]
-                    np.minimum.at(least, which, owner[a:b])
-                    np.maximum.at(most, which, owner[a:b])
-                    rows.append((shard, batch.column(0)[i].as_py(), pack(text[kept]), lengths[a:b][kept].astype(np.uint8).tobytes(),
-                                 pack(least), pack(least < most), (placed[a:b][kept] & np.uint64(0x7FFFFFFF)).astype(np.uint32).tobytes()))
+                for shard, a, b in _by_shard(home[kept]):
+                    rows.append((shard, batch.column(0)[i].as_py(), pack(text[a:b]), lengths[a:b].tobytes(),
+                                 pack(least[a:b]), pack(several[a:b]), marks[a:b].tobytes()))
                     if len(rows) == 500:
                         yield _batch(rows, FRAGMENTS)
                         rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -92,6 +93,20 @@ def test_passages_are_removed_from_all_but_the_first_document(docs, none):
     assert suffix_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_anchors_of_many_slices_are_compared_in_one_pass():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**31, 60_000)
+    slices = [np.unique(rng.choice(pool, 80)) << 1 | (rng.random() < 0.1) for _ in range(1500)]
+    table = pa.table({"shard": [7] * len(slices), "slice": range(len(slices)), "marks": [x.astype(np.uint32).tobytes() for x in slices]})
+    began = time.process_time()
+    found = suffix_dedup._shared(table)
+    assert time.process_time() - began < 1  # several seconds when each slice is compared with all shared anchors
+    holders = Counter(v for x in slices for v in (x >> 1).tolist())
+    several = {v for x in slices for v in (x[x & 1 == 1] >> 1).tolist()}
+    expected = {i: own for i, x in enumerate(slices) if (own := [v for v in (x >> 1).tolist() if holders[v] > 1 or v in several])}
+    assert {r["slice"]: np.frombuffer(r["marks"], np.uint32).tolist() for r in found.to_pylist()} == expected
+
+
 def test_copies_of_a_passage_travel_once_per_slice():
     text, shards = documents()[0][1], 3
 
