@@ -29,6 +29,9 @@ from adwarehouse.schema import (
     SOURCE_MART_COLUMNS, TRAFFIC_DIMS,
 )
 
+#: The mart dimension with by far the most values.
+AREA = "area_code"
+
 
 def count_distinct_devices(device: str = DEVICE) -> Column:
     """``user_count``: exact distinct non-NULL devices."""
@@ -109,23 +112,39 @@ class CustomerMarts:
         self.unpersist()
 
 
-def dm_customer_rollup(customer: DataFrame) -> DataFrame:
+def _subset_counts(dev: DataFrame, dims: list[str], kept: list[str]) -> DataFrame:
+    """Counts for every subset of ``dims`` that holds all of ``kept``, from device-level rows."""
+    bit = {dim: 1 << (len(CUBE_DIMS) - 1 - i) for i, dim in enumerate(CUBE_DIMS)}
+    always = sum(bit[dim] for dim in CUBE_DIMS if dim not in dims)
+    masks = [always]
+    for dim in dims:
+        if dim not in kept:
+            masks += [mask | bit[dim] for mask in masks]
+    subsets = dev.withColumn("grouping_id", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))))
+    shown = subsets.select(DAY, DEVICE, "events", "grouping_id", *kept, *(
+        F.when(F.col("grouping_id").bitwiseAND(bit[dim]) == 0, F.col(dim)).alias(dim) for dim in dims if dim not in kept))
+    groups = [DAY, "grouping_id", *dims]
+    return (shown.groupBy(*groups, DEVICE).agg(F.sum("events").alias("events"))
+            .groupBy(*groups).agg(F.count(DEVICE).cast("bigint").alias("user_count"), F.sum("events").cast("bigint").alias("total_count")))
+
+
+def dm_customer_rollup(customer: DataFrame, task_rows: int = 20_000) -> DataFrame:
     """Customer mart with every subset of the six dimensions rolled up, per day.
 
     ``grouping_id`` has bit 2^(5-i) set when dimension i is rolled up (and
-    shown as NULL). Rows are first reduced to device level and brought together
-    by day and device. All 64 subsets of a device are then formed and reduced
-    where they lie, so only counts per group are shuffled, not expanded rows.
+    shown as NULL). Nearly every row has an area of its own, so subsets with the
+    area have about as many groups as there are rows. They are counted where
+    the rows of a day's area lie, and nothing of them is shuffled. The other
+    subsets have few groups. They are formed where a day's device lies, and
+    only their counts are shuffled. A task gets about ``task_rows`` rows, as
+    each becomes 32, which should fit in memory.
     """
-    dev = device_level(with_age_range(customer), CUBE_DIMS).repartition(DAY, DEVICE)
-    subsets = dev.withColumn("grouping_id", F.explode(F.sequence(F.lit(0), F.lit((1 << len(CUBE_DIMS)) - 1))))
-    rolled = lambda i: F.col("grouping_id").bitwiseAND(1 << (len(CUBE_DIMS) - 1 - i)) != 0
-    shown = subsets.select(DAY, DEVICE, "events", F.col("grouping_id").cast("bigint").alias("grouping_id"),
-                           *[F.when(~rolled(i), F.col(dim)).alias(dim) for i, dim in enumerate(CUBE_DIMS)])
-    groups = [DAY, "grouping_id", *CUBE_DIMS]
-    return (shown.groupBy(*groups, DEVICE).agg(F.sum("events").alias("events"))
-            .groupBy(*groups).agg(F.count(DEVICE).cast("bigint").alias("user_count"), F.sum("events").cast("bigint").alias("total_count"))
-            .select(*CUBE_DIMS, "grouping_id", "user_count", "total_count", DAY))
+    tasks = max(customer.count() // task_rows + 1, int(customer.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = with_age_range(customer).select(DAY, *CUBE_DIMS, DEVICE).repartition(tasks, DAY, AREA)
+    by_area = _subset_counts(device_level(rows, CUBE_DIMS), CUBE_DIMS, [AREA])
+    others = [dim for dim in CUBE_DIMS if dim != AREA]
+    by_device = _subset_counts(device_level(rows, others).repartition(tasks, DAY, DEVICE), others, []).withColumn(AREA, F.lit(None).cast("string"))
+    return by_area.unionByName(by_device).select(*CUBE_DIMS, "grouping_id", "user_count", "total_count", DAY)
 
 
 def dm_exposure_sources(log: DataFrame) -> DataFrame:

@@ -33,3 +33,9 @@ def test_no_python_udf_in_core_queries(spark):
                tasks.stage_funnel_daily, tasks.session_summary, tasks.sql_age_band):
         plan = _plan(fn(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, fn.__name__
+
+
+def test_rollup_shuffles_no_counts_by_area(spark):
+    plan = _plan(tasks.dm_customer_rollup(spark, data("sf0.001")))
+    counts = [line for line in plan.split("\n") if "Exchange" in line and "grouping_id" in line]
+    assert counts and not any("area_code" in line for line in counts)
