@@ -24,14 +24,19 @@ def _hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour", F.floor(F.col("ct") / HOUR_MS).cast("bigint"))
 
 
-def write_for_lookups(log: DataFrame, folder: str, files: int = 64) -> None:
+def in_strips(log: DataFrame, strips: int) -> DataFrame:
+    """The rows with the number of their ``strip`` by device. A strip is dealt over as many tasks as there are strips."""
+    return log.repartitionByRange(strips * strips, DEVICE, "ct").withColumn(STRIP, F.floor(F.spark_partition_id() / strips).cast("int"))
+
+
+def write_for_lookups(log: DataFrame, folder: str, files: int = 64, file_rows: int = 1_000_000) -> None:
     """Write every row of ``log`` to at least ``files`` new files below ``folder`` (fewer when there are too few rows).
 
-    Choose ``files`` so that a file has about 128 to 256 MB.
+    A long log gets more files, of about ``file_rows`` rows each, so that no
+    task has to take more than that.
     """
-    strips = math.isqrt(max(files - 1, 0)) + 1
-    cut = log.repartitionByRange(strips, DEVICE, "ct").withColumn(STRIP, F.spark_partition_id())
-    cut.repartitionByRange(strips * strips, STRIP, "ct").write.mode("error").partitionBy(STRIP).parquet(folder)
+    strips = math.isqrt(max(files, log.count() // file_rows + 1) - 1) + 1
+    in_strips(log, strips).repartitionByRange(strips * strips, STRIP, "ct").write.mode("error").partitionBy(STRIP).parquet(folder)
 
 
 def file_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +68,11 @@ def lookup_costs(spark: SparkSession, folder: str, bounds: DataFrame) -> DataFra
     rows, total = _hour(spark.read.parquet(folder)), bounds.count()
     # Strips don't overlap, so only the files of a device's own strips can enclose it.
     devices = rows.where(F.col(DEVICE).isNotNull()).groupBy(STRIP, DEVICE).agg(F.count(F.lit(1)).alias("n"))
-    near = devices.join(bounds.drop("rows"), STRIP).where(F.col(DEVICE).between(F.col("first_device"), F.col("last_device")))
+    near = devices.join(F.broadcast(bounds.drop("rows")), STRIP).where(F.col(DEVICE).between(F.col("first_device"), F.col("last_device")))
     near = near.groupBy(STRIP, DEVICE, "n").agg(F.count(F.lit(1)).alias("files")).groupBy(DEVICE).agg(F.sum("n").alias("rows"), F.sum("files").alias("files_read"))
     # There are few distinct hours, however long the log is.
     hours = rows.where("hour is not null").groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
-    read = hours.join(bounds.drop("rows"), F.col("hour").between(F.col("first_hour"), F.col("last_hour")))
+    read = hours.join(F.broadcast(bounds.drop("rows")), F.col("hour").between(F.col("first_hour"), F.col("last_hour")))
     read = read.groupBy("hour", "n").agg(F.count(F.lit(1)).alias("files_read"))
     return (near.select(F.lit("device").alias("kind"), F.col(DEVICE).alias("value"), "rows", "files_read")
             .union(read.select(F.lit("hour"), F.col("hour").cast("string"), "n", "files_read"))

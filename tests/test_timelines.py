@@ -126,6 +126,17 @@ def test_reach_days_are_added_in_order(spark, scratch_dir):
     assert found == {r[0]: r[1] for r in rows.groupBy("sources").agg(F.count_distinct("device_num")).where("count(DISTINCT device_num) > 0").collect()}
 
 
+def test_a_long_log_is_cut_by_many_tasks_into_more_files(spark, scratch_dir):
+    log = spark.range(20_000).selectExpr("concat('d', id % 900) AS device_num", "id * 1000 AS ct")
+    cut = lookup.in_strips(log, 8).groupBy("strip", F.spark_partition_id()).count().collect()
+    assert {r.strip for r in cut} == set(range(8)) and max(r["count"] for r in cut) < 0.05 * 20_000
+    lookup.write_for_lookups(log, f"{scratch_dir}/short", files=4)
+    lookup.write_for_lookups(log, f"{scratch_dir}/long", files=4, file_rows=500)
+    short, long = ([r.rows for r in lookup.file_bounds(spark, f"{scratch_dir}/{name}").collect()] for name in ("short", "long"))
+    assert sum(short) == sum(long) == 20_000
+    assert len(short) < 20 and len(long) >= 40 and max(long) < 1500
+
+
 def test_lookups_open_few_files_and_find_every_row(spark, scratch_dir):
     log = read_log(spark, data("sf0.01/delivery_log.parquet"))
     folder = f"{scratch_dir}/by_device_and_time"
