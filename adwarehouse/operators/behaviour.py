@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adwarehouse.functions.payload import payload_field
 from adwarehouse.schema import CLICK, CUSTOMER, DAY, DEVICE, EXPOSURE, REGISTER, SESSION, STATUS
+from adwarehouse.sources.checkpoints import materialize
 
 
 def _stage_rows(code: str) -> F.Column:
@@ -42,7 +43,11 @@ SEGMENT_INPUTS = ["l_rows", "l_days", "l_sessions", "click_rate", "register_rate
 
 
 def device_segments(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """K-means segments of devices on scaled, log-damped activity and demographics."""
+    """K-means segments of devices on scaled, log-damped activity and demographics.
+
+    Scaling, clustering and the result each go through all devices, so their
+    features are computed once and stored.
+    """
     f = features.select(
         "*",
         F.log1p("rows").alias("l_rows"), F.log1p("days").alias("l_days"),
@@ -52,6 +57,7 @@ def device_segments(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame
     ).drop("gender_share").withColumnRenamed("gender_share_f", "gender_share")
     f = f.select(*[c for c in f.columns if c not in SEGMENT_INPUTS],
                  *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SEGMENT_INPUTS])
+    f = materialize(f)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

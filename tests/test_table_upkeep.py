@@ -146,3 +146,18 @@ def test_busy_devices_score_as_automated_and_segments_part_them(spark):
     assert scores["bot"] > 0.99 > 0.6 > max(s for d, s in scores.items() if d != "bot")
     segments = {r.device_num: r.segment for r in behaviour.device_segments(behaviour.device_features(log, subjects.dw_customer(log, 2024)), k=2).collect()}
     assert len(segments) == 41 and [d for d in segments if segments[d] == segments["bot"]] == ["bot"]
+
+
+def test_segments_compute_the_features_of_a_device_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(rows):
+        seen.add(1)
+        return rows
+
+    features = spark.range(1, 41).selectExpr(
+        "concat('d', id) AS device_num", "id AS rows", "id % 5 + 1 AS days", "id % 7 + 1 AS sessions", "id % 3 AS clicks", "0L AS registrations",
+        "id % 3 / 4 AS click_rate", "0D AS register_rate", "20D + id AS mean_age", "id % 2 / 1 AS gender_share")
+    features = features.withColumn("rows", F.udf(noted, "bigint").asNondeterministic()("rows"))
+    assert len(behaviour.device_segments(features, k=2).collect()) == 40
+    assert seen.value == 40
