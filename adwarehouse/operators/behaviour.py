@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adwarehouse.functions.payload import payload_field
 from adwarehouse.schema import CLICK, CUSTOMER, DAY, DEVICE, EXPOSURE, REGISTER, SESSION, STATUS
-from adwarehouse.sources.checkpoints import materialize
+from adwarehouse.sources.checkpoints import require_checkpoint_dir
 
 
 def _stage_rows(code: str) -> F.Column:
@@ -57,7 +57,8 @@ def device_segments(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame
     ).drop("gender_share").withColumnRenamed("gender_share_f", "gender_share")
     f = f.select(*[c for c in f.columns if c not in SEGMENT_INPUTS],
                  *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SEGMENT_INPUTS])
-    f = materialize(f)
+    require_checkpoint_dir(f.sparkSession)
+    f = f.checkpoint()  # not by way of a cache, which deals rows anew: the first centres depend on where rows lie
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
