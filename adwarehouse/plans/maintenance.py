@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from adwarehouse.operators.devices import canonical_device
 from adwarehouse.plans import jobs
 from adwarehouse.plans.warehouse import SUBJECT_TABLES, Warehouse
 from adwarehouse.sources import tables
-from adwarehouse.sources.log import split_valid
+from adwarehouse.sources.log import is_load_day, split_valid
 
 
 def load_raw_log(wh: Warehouse, log: DataFrame, quarantine_key: str = "quarantine") -> DataFrame:
@@ -23,11 +23,12 @@ def load_raw_log(wh: Warehouse, log: DataFrame, quarantine_key: str = "quarantin
     00..06) or else 'day' (load day not a calendar yyyyMMdd). Accepted rows
     go on unchanged. Returns rejected and loaded counts per (day, reason).
     """
-    accepted, rejected = split_valid(log)
+    found = log.select(S.DAY).distinct().select(S.DAY, is_load_day()).collect()
+    days = [day for day, _ in found]
+    accepted, rejected = split_valid(log, [day for day, valid in found if valid])
     q_schema = T.StructType(S.LOG_SCHEMA.fields[:-1] + [T.StructField("reason", T.StringType()),
                                                         S.LOG_SCHEMA.fields[-1]])
     qname = wh.table(quarantine_key, q_schema)
-    days = [r[0] for r in log.select(S.DAY).distinct().collect()]
     tables.overwrite_days(rejected, qname, days)
     tables.overwrite_days(accepted, wh.table("raw_log"), days)
     rej_counts = rejected.groupBy(S.DAY, "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rejected"))
@@ -57,6 +58,16 @@ def restate_redelivered_days(wh: Warehouse, redelivery: DataFrame,
     return wh.read("customer_sources")
 
 
+def is_device_among(devices: list[str]) -> Column:
+    """Whether a row's device is one of ``devices``, by :func:`canonical_device`; blank ids never are.
+
+    Small letters of any script are compared first, as that is much cheaper and rules out nearly every row.
+    """
+    small = lambda device: F.lower(F.btrim(device, F.lit(" \t\n\v\f\r")))
+    given, own = [F.lit(d) for d in devices if d], canonical_device(S.DEVICE)
+    return F.coalesce(small(F.col(S.DEVICE)).isin([small(d) for d in given]) & (own != "") & own.isin([canonical_device(d) for d in given]), F.lit(False))
+
+
 def erase_devices(wh: Warehouse, devices: list[str]) -> DataFrame:
     """Erase devices from every table of the warehouse that names devices; returns the source mart.
 
@@ -67,8 +78,7 @@ def erase_devices(wh: Warehouse, devices: list[str]) -> DataFrame:
     concerned, so a run that stopped part way can simply be repeated.
     """
     spark = wh.spark
-    own, given = canonical_device(S.DEVICE), [canonical_device(F.lit(d)) for d in devices if d]
-    listed = F.coalesce((own != "") & own.isin(given), F.lit(False))
+    listed = is_device_among(devices)
     days_of = lambda rows: sorted(r[0] for r in rows.where(listed).select(S.DAY).distinct().collect())
     raw = wh.read("raw_log")
     days = days_of(raw)
@@ -83,11 +93,11 @@ def erase_devices(wh: Warehouse, devices: list[str]) -> DataFrame:
             if not rows.where(listed).isEmpty():
                 tables.write_version(tables.read_latest(spark, name).where(~listed), name, keep_previous=False)
         elif held := days_of(rows):
-            tables.overwrite_days(rows.where(F.col(S.DAY).isin(held) & ~listed), name, held)
+            tables.overwrite_days(rows.where(F.col(S.DAY).isin(held) & ~listed), name, held, spread=False)
     if days:
         dayset = jobs.DaySet(days=days)
         jobs.refresh_marts(wh, dayset)
-        tables.overwrite_days(dayset.apply(raw).where(~listed), wh.table("raw_log"), days)
+        tables.overwrite_days(dayset.apply(raw).where(~listed), wh.table("raw_log"), days, spread=False)
     return wh.read("customer_sources")
 
 

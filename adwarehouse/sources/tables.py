@@ -102,18 +102,24 @@ def clear_partitions(spark: SparkSession, name: str, values: list[str], column:
         spark.catalog.dropTempView(view)
 
 
-def overwrite_days(df: DataFrame, name: str, requested_days: list[str] | None = None, partitions: int | None = None) -> None:
+def overwrite_days(df: DataFrame, name: str, requested_days: list[str] | None = None, partitions: int | None = None,
+                   spread: bool = True) -> None:
     """Replace the days ``df`` carries in table ``name``; other days keep their rows.
 
     ``requested_days`` that end up without rows are cleared; which days got
     rows is observed during the write. Rows are spread over tasks by size, or
-    over ``partitions`` tasks when a number is given.
+    over ``partitions`` tasks when a number is given. Unset ``spread`` for rows
+    read from a table like this one: its files have a good size, so each task
+    writes what it read and nothing is shuffled.
     """
     out = df.select(*table_columns(df.sparkSession, name))
     seen = Observation()
     if requested_days:
         out = out.observe(seen, F.collect_set(DAY).alias("days"))
-    out = out.repartition(partitions) if partitions else rebalance_days(out)
+    if partitions:
+        out = out.repartition(partitions)
+    elif spread:
+        out = rebalance_days(out)
     out.write.insertInto(name, overwrite=True)
     if requested_days:
         try:

@@ -158,6 +158,24 @@ def test_segments_compute_the_features_of_a_device_once(spark):
     features = spark.range(1, 41).selectExpr(
         "concat('d', id) AS device_num", "id AS rows", "id % 5 + 1 AS days", "id % 7 + 1 AS sessions", "id % 3 AS clicks", "0L AS registrations",
         "id % 3 / 4 AS click_rate", "0D AS register_rate", "20D + id AS mean_age", "id % 2 / 1 AS gender_share")
-    features = features.withColumn("rows", F.udf(noted, "bigint").asNondeterministic()("rows"))
+    features = features.withColumn("rows", F.udf(noted, "bigint").asNondeterministic()("rows")).repartition(3)
     assert len(behaviour.device_segments(features, k=2).collect()) == 40
     assert seen.value == 40
+
+
+def test_listed_devices_match_but_for_ascii_case_and_white_space(spark):
+    ids = ["k1", " K1\t", "K1\r\n", "\u212a1", "k1\u0085", "k 1", "k12", "", " ", None, "\u00c4", "\u00e4"]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(ids)], "i int, device_num string")
+    found = rows.where(maintenance.is_device_among(["K1 ", "", " ", "\u00c4"])).collect()
+    assert sorted(r.i for r in found) == [0, 1, 2, 10]
+    assert rows.where(maintenance.is_device_among([])).isEmpty()
+
+
+def test_erasure_leaves_rows_in_the_tasks_that_read_them(spark, scratch_dir):
+    wh = Warehouse(spark, "erased_in_place", f"{scratch_dir}/erased_in_place")
+    name = wh.table("raw_log")
+    log = small_log(spark).where("bdp_day = '20240101'")
+    log.repartition(3).write.insertInto(name, overwrite=True)
+    tables.overwrite_days(spark.table(name).where("device_num is null or device_num <> 'd2'"), name, ["20240101"], spread=False)
+    assert len(spark.table(name).inputFiles()) > 1
+    assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, log.where("device_num is null or device_num <> 'd2'").collect()))
